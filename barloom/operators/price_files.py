@@ -32,8 +32,8 @@ LINE_PRECEDENCE = ("saved_at", "file_id", "line_no")
 def parse_lines(files: DataFrame, headers: Headers = HEADERS) -> DataFrame:
     """One typed row per non-blank line after the header. Unreadable values are null.
 
-    ``line_no`` counts from 1, the header included. ``sources`` says which header name served as
-    each column, null if none did.
+    ``line_no`` counts from 1, the header included. ``<column>_header`` is the header name that
+    served as the column, null if none did.
     """
     lines = _all_lines(files, headers).where(_is_data_line())
     return _parsed(lines, headers)
@@ -69,8 +69,8 @@ def audit_files(files: DataFrame) -> DataFrame:
         .groupBy(
             "file_id",
             "symbol",
-            F.col("sources.bar_date").alias("date_column"),
-            F.col("sources.close_price").alias("close_column"),
+            F.col("bar_date_header").alias("date_column"),
+            F.col("close_price_header").alias("close_column"),
         )
         .agg(
             F.count_if(is_data).alias("n_lines"),
@@ -98,9 +98,7 @@ def ohlcv_points(files: DataFrame) -> DataFrame:
     An adjusted close never stands in here: it would not fit between the raw high and low.
     """
     points = [
-        F.struct(
-            F.initcap(F.col("sources")[name]).alias("field"), F.col(name).alias("value")
-        )
+        F.struct(F.initcap(f"{name}_header").alias("field"), F.col(name).alias("value"))
         for name in OHLCV
     ]
     return (
@@ -119,31 +117,29 @@ def _all_lines(files: DataFrame, headers: Headers) -> DataFrame:
     """Every line with its file's layout. Even a null or empty text has one, its header."""
     text = F.regexp_replace(F.coalesce("csv_text", F.lit("")), "^\ufeff", "")
     header = split_fields(F.substring_index("text", "\n", 1))
-    sources = [
-        F.coalesce(*(F.when(F.array_contains("names", name), name) for name in names)).alias(column)
+    served = {
+        f"{column}_header": F.coalesce(
+            *(F.when(F.array_contains("names", name), name) for name in names)
+        )
         for column, names in headers.items()
-    ]
-    positions = [
-        (F.array_position("names", F.col("sources")[column]) - 1).cast("int").alias(column)
+    }
+    positions = {
+        f"{column}_position": (F.array_position("names", F.col(f"{column}_header")) - 1).cast("int")
         for column in headers
-    ]
+    }
+    lines = F.posexplode(F.split("text", "\n")).alias("line_index", "line")
     return (
         files.withColumn("text", text)
         .withColumn("names", F.transform(header, lambda name: F.lower(unquote(name))))
-        .withColumn("sources", F.struct(*sources))
-        .withColumn("positions", F.struct(*positions))
-        .select(
-            *FILE_COLUMNS,
-            "sources",
-            "positions",
-            F.posexplode(F.split("text", "\n")).alias("line_no", "line"),
-        )
-        .withColumn("line_no", F.col("line_no") + 1)
+        .withColumns(served)
+        .withColumns(positions)
+        .select(*FILE_COLUMNS, *served, *positions, lines)
+        .withColumn("line_no", F.col("line_index") + 1)
     )
 
 
 def _parsed(lines: DataFrame, headers: Headers) -> DataFrame:
-    texts = {name: unquote(F.get("fields", F.col("positions")[name])) for name in headers}
+    texts = {name: unquote(F.get("fields", F.col(f"{name}_position"))) for name in headers}
     values = [
         (parse_date if name == "bar_date" else parse_number)(F.col(name)).alias(name)
         for name in headers
@@ -153,5 +149,5 @@ def _parsed(lines: DataFrame, headers: Headers) -> DataFrame:
     return (
         lines.withColumn("fields", split_fields(F.col("line")))
         .withColumns(texts)
-        .select(*FILE_COLUMNS, "sources", "line_no", "line", parsed)
+        .select(*FILE_COLUMNS, *(f"{name}_header" for name in headers), "line_no", "line", parsed)
     )

@@ -63,10 +63,13 @@ def to_predictions(
     """One row per score of ``models``, with its ``model_name``, its fields and its ``prediction``."""
     kept = [name for name in sheet.columns if name not in MODELS]
     prediction = likeliest_class([F.col(name) for name in PROBABILITIES], tolerance)
+    scores = [
+        F.struct(F.lit(model).alias("model_name"), *(f"{model}.{name}" for name in SCORE_FIELDS))
+        for model in models
+    ]
     return (
-        sheet.unpivot(kept, list(models), "model_name", "score")
-        .where(F.col("score").isNotNull())
-        .select(*kept, "model_name", "score.*")
+        sheet.select(*kept, F.inline(F.array(*scores)))
+        .where(F.col("held_out").isNotNull())
         .withColumn("prediction", prediction)
     )
 
