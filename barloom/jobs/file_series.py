@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.columns import BAR_KEY
 from barloom.operators.price_files import newest_lines, parse_lines, unusable_lines, usable_lines
 from barloom.sources.store import StoredTable, by_symbol
 from barloom.sources.tables import PRICE_FIELDS
@@ -36,8 +37,8 @@ class FileSeries:
         """Take in more files. Neither their order nor repetition matters."""
         with cached(parse_lines(files)) as lines:
             usable, dropped = usable_lines(lines), unusable_lines(lines)
-            self.series.update(
-                self.series.partitions_of(usable),
+            self.series.merge(
+                usable.select(*BAR_KEY).distinct(),
                 lambda stored: newest_lines(stored.unionByName(usable.select(*stored.columns))),
             )
             self.quarantine.replace(dropped.select("symbol", "file_id").distinct(), dropped)

@@ -39,4 +39,4 @@ class PriceHistory:
             versions = old.drop("outcome").unionByName(new)
             return latest(versions, BAR_KEY, "fetched_at", outcome=outcome)
 
-        self.table.update(self.table.partitions_of(load), upsert)
+        self.table.merge(load.select(*BAR_KEY).distinct(), upsert)

@@ -23,6 +23,7 @@ NEIGHBOUR_KEY = ("neighbour_symbol", "neighbour_date")
 NEIGHBOUR = (*NEIGHBOUR_KEY, "neighbour_target")
 # Rows of either side that one task compares. A fuller cell is searched in several blocks.
 BLOCK_ROWS = 16384
+MAX_BROADCAST_CELLS = 100_000
 SAMPLE_PER_CENTRE = 40
 K_MEANS_PASSES = 10
 
@@ -56,7 +57,7 @@ def similar_days(
         near = _search_cells(visits, BAR_KEY, centres, beam)
         followed = _first_per(near, BAR_KEY, ["distance", "child"], beam)
         followed = materialize(followed.select(*BAR_KEY, F.col("child").alias("cell")))
-        visits = queries.join(followed, list(BAR_KEY))
+        visits = queries.join(followed.hint("merge"), list(BAR_KEY))
 
     found = _search_cells(visits, BAR_KEY, points, k)
     ranked = _first_per(found, BAR_KEY, ["distance", *NEIGHBOUR_KEY], k)
@@ -91,7 +92,7 @@ def _fit_centres(points: DataFrame, child_rows: float, most: int) -> DataFrame:
 
     children = F.least(F.ceil(F.col("count") / child_rows), F.lit(min(most, BLOCK_ROWS)))
     sample = (
-        points.join(points.groupBy("cell").count(), "cell")
+        points.join(_as_lookup(points.groupBy("cell").count()), "cell")
         .withColumns({"children": children, "draw": uniform(SEED, "cell", "cell", *NEIGHBOUR_KEY)})
         .where(F.col("draw") * F.col("count") < F.col("children") * SAMPLE_PER_CENTRE)
         .select("cell", "children", "draw", "vector")
@@ -114,7 +115,9 @@ def _search_cells(queries: DataFrame, kept: Sequence[str], points: DataFrame, k:
     def block_counts(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(name))
 
-    layout = block_counts(queries, "query_block").join(block_counts(points, "point_block"), "cell")
+    layout = _as_lookup(
+        block_counts(queries, "query_block").join(block_counts(points, "point_block"), "cell")
+    )
 
     def in_blocks(side: DataFrame, identity: Sequence[str], own: str, other: str) -> DataFrame:
         return (
@@ -133,5 +136,11 @@ def _search_cells(queries: DataFrame, kept: Sequence[str], points: DataFrame, k:
     )
 
 
+def _as_lookup(per_cell: DataFrame) -> DataFrame:
+    """Broadcast a table of cells if it has few rows; with many, a join by cell spreads well."""
+    per_cell = materialize(per_cell)
+    return per_cell.hint("broadcast" if per_cell.count() <= MAX_BROADCAST_CELLS else "shuffle_hash")
+
+
 def _matrix(table: pa.Table) -> np.ndarray:
     return table["vector"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))

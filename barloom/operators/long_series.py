@@ -42,7 +42,8 @@ def in_segments(
 def number_rows(bars: DataFrame, series: Series, name: str) -> DataFrame:
     """Number each series from 0 without sorting it in one place.
 
-    Bars are ranked within their day; only the daily counts are accumulated along the series.
+    Bars are ranked within their day; only the daily counts are accumulated along the series. They
+    are joined to the bars where the ranking left them.
     """
     days = Series(series.keys, "_day")
     in_day = series.within("_day")
@@ -54,7 +55,7 @@ def number_rows(bars: DataFrame, series: Series, name: str) -> DataFrame:
     )
     return (
         bars.withColumn("_in_day", in_day.row_no() - 1)
-        .join(offsets, list(in_day.keys))
+        .join(offsets.hint("shuffle_hash"), list(in_day.keys))
         .withColumn(name, F.col("_before") + F.col("_in_day"))
         .drop("_day", "_before", "_in_day")
     )

@@ -96,15 +96,20 @@ class StoredTable:
         self._note_pending(partitions)
         self._publish()
 
-    def replace(self, scope: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in the place of everything that matches ``scope``."""
+    def merge(self, scope: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows that match ``scope`` by ``change`` of them."""
 
         def swap(stored: DataFrame) -> DataFrame:
+            changed = change(stored.join(scope, scope.columns, "left_semi"))
             others = stored.join(scope, scope.columns, "left_anti")
-            return others.unionByName(rows.select(*stored.columns))
+            return others.unionByName(changed.select(*stored.columns))
 
         self.update(self.partitions_of(scope), swap)
 
+    def replace(self, scope: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of everything that matches ``scope``."""
+        self.merge(scope, lambda _: rows)
+
     @property
     def _staged(self) -> str:
         return f"{self.path}.staged"
