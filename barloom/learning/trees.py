@@ -188,5 +188,7 @@ def _best_splits(left: np.ndarray, growth: Growth) -> tuple[np.ndarray, np.ndarr
     to_beat = 0.0 if growth.to_purity else score[:, 0, -1] * (1 + NOISE)
     score += quality(right)
     score *= np.minimum(left[0], right[0]) > growth.min_weight
-    feature, cut = np.divmod(score.reshape(nodes, tried * bins).argmax(axis=1), bins)
-    return np.where(score[np.arange(nodes), feature, cut] > to_beat, feature, LEAF), cut
+    score = score.reshape(nodes, tried * bins)
+    best = score.max(axis=1)
+    feature, cut = np.divmod((score >= best[:, None] * (1 - NOISE)).argmax(axis=1), bins)
+    return np.where(best > to_beat, feature, LEAF), cut

@@ -1,5 +1,7 @@
 """Labels, the feature table and the design matrix."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +25,15 @@ def label_bars(
 
 
 def feature_table(
-    bars: DataFrame, buy_below: float = BUY_BELOW, sell_above: float = SELL_ABOVE
+    bars: DataFrame,
+    buy_below: float = BUY_BELOW,
+    sell_above: float = SELL_ABOVE,
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """Every valid daily bar with its price metrics, indicators and label, in one shuffle."""
+    """Every valid daily bar with its price metrics, indicators and label, in one shuffle.
+
+    Of the bars' other columns, those in ``also`` are kept.
+    """
     described = add_indicators(
         smoothed_indicators(bars),
         formulas.price_shape(),
@@ -39,7 +47,7 @@ def feature_table(
         formulas.bollinger(),
         formulas.ichimoku(),
     )
-    return _label(described, buy_below, sell_above).select(*FEATURE_TABLE_COLUMNS)
+    return _label(described, buy_below, sell_above).select(*FEATURE_TABLE_COLUMNS, *also)
 
 
 def _label(changes: DataFrame, buy_below: float, sell_above: float) -> DataFrame:
@@ -49,7 +57,7 @@ def _label(changes: DataFrame, buy_below: float, sell_above: float) -> DataFrame
 
 def complete_rows(features: DataFrame) -> DataFrame:
     """The rows without any null: past the warm-up, not flat, and with known volumes."""
-    return features.dropna("any")
+    return features.dropna(subset=FEATURE_TABLE_COLUMNS)
 
 
 def design_matrix(features: DataFrame, *also: str) -> DataFrame:

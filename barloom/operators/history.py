@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.columns import BAR_KEY
@@ -38,10 +38,12 @@ def audit_downloads(downloads: DataFrame) -> DataFrame:
     valid, day = F.col("is_valid"), F.col("bar_date")
     body = ("open_price", "close_price")
     outside_range = (F.greatest(*body) > F.col("high_price")) | (F.least(*body) < F.col("low_price"))
+    earlier = DAILY.window.rowsBetween(Window.unboundedPreceding, -1)
+    previous_valid_day = F.max(F.when(valid, day)).over(earlier)
     return (
         latest(downloads, BAR_KEY, "fetched_at", deliveries=F.count("*"))
         .withColumn("is_valid", has_valid_prices())
-        .withColumn("gap", F.datediff(day, DAILY.within("is_valid").previous(day)))
+        .withColumn("gap", F.datediff(day, previous_valid_day))
         .groupBy("symbol")
         .agg(
             F.sum("deliveries").alias("n_delivered"),

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from barloom.functions import formulas
 from barloom.functions.series import INTRADAY, Series
 from barloom.operators.indicators import Periods, add_indicators, smoothed_indicators
+from barloom.sources.workspace import materialize
 
-MIN_SEGMENT_ROWS = 4096
+# With a short look-back this stays below the 4,096 rows that a window buffers in plain memory.
+MIN_SEGMENT_ROWS = 4000
 # Segments are at least this many times their look-back, which limits the repeated work.
 SEGMENT_TO_LOOK_BACK = 4
 
@@ -43,11 +45,11 @@ def number_rows(bars: DataFrame, series: Series, name: str) -> DataFrame:
     """Number each series from 0 without sorting it in one place.
 
     Bars are ranked within their day; only the daily counts are accumulated along the series. They
-    are joined to the bars where the ranking left them.
+    are joined to the bars where the ranking left them. Both steps read one checkpoint.
     """
     days = Series(series.keys, "_day")
     in_day = series.within("_day")
-    bars = bars.withColumn("_day", F.col(series.order).cast("date"))
+    bars = materialize(bars).withColumn("_day", F.col(series.order).cast("date"))
     offsets = (
         bars.groupBy(*in_day.keys)
         .count()

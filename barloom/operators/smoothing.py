@@ -86,21 +86,19 @@ def _smooth_blocks(
 ) -> DataFrame:
     in_block = series.within("_block").so_far
     by_block = Window.partitionBy(*series.keys).orderBy("_block")
-    scales, terms, sums, results = {}, {}, {}, {}
+    scales, own_parts, results = {}, {}, {}
     for name, smoothing in stage.items():
-        scale, term, total = f"_scale_{name}", f"_term_{name}", f"_sum_{name}"
-        scales[scale] = F.pow(smoothing.decay, "_step")
-        terms[term] = smoothing.contribution(row_no) / F.col(scale)
-        sums[total] = F.sum(term).over(in_block)
-        result = F.col(total) * F.col(scale)
-        # A block's decay is applied in two halves, because as one factor it may underflow.
-        half_decay = smoothing.decay ** (length // 2)
-        since_block_start = F.col(scale) * half_decay
+        scale, own_part = F.col(f"_scale_{name}"), F.col(f"_own_{name}")
+        scales[f"_scale_{name}"] = F.pow(smoothing.decay, "_step")
+        scaled_sum = F.sum(smoothing.contribution(row_no) / scale).over(in_block)
+        own_parts[f"_own_{name}"] = scaled_sum * scale
+        since_block_start = scale * smoothing.decay ** (length // 2 + 1)
+        result = own_part
         for back in range(1, math.ceil(horizon(smoothing.alpha) / length) + 1):
-            earlier = F.sum(term).over(by_block.rangeBetween(-back, -back))
-            at_block_end = F.coalesce(earlier, F.lit(0.0)) * half_decay
-            result += at_block_end * smoothing.decay ** (length * (back - 1)) * since_block_start
+            block_end = F.max_by(own_part, "_step").over(by_block.rangeBetween(-back, -back))
+            passed_on = F.coalesce(block_end, F.lit(0.0)) * smoothing.decay ** (length * (back - 1))
+            result += passed_on * since_block_start
         results[name] = F.when(row_no >= smoothing.seeded_on, result)
-    for step in (scales, terms, sums, results):
+    for step in (scales, own_parts, results):
         rows = rows.withColumns(step)
-    return rows.drop(*scales, *terms, *sums)
+    return rows.drop(*scales, *own_parts)

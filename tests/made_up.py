@@ -118,8 +118,18 @@ def clusters(symbol: str, sizes: Sequence[int], centres: Sequence[float], seed:
     random = np.random.default_rng(seed)
     target = random.permutation(np.repeat(np.arange(3, dtype=np.int32), sizes))
     values = np.take(centres, target)[:, None] + random.uniform(-1, 1, (len(target), len(FEATURES)))
-    keys = pd.DataFrame({"symbol": symbol, "bar_date": [day(i) for i in range(len(target))]})
-    return keys.join(pd.DataFrame(values, columns=FEATURES)).assign(target=target)
+    return design_rows(symbol, values, target)
+
+
+def design_rows(symbol: str, values: np.ndarray, target: np.ndarray | int) -> pd.DataFrame:
+    """A design matrix with the given features and classes, on consecutive days."""
+    keys = pd.DataFrame({"symbol": symbol, "bar_date": [day(i) for i in range(len(values))]})
+    return keys.join(pd.DataFrame(values, columns=FEATURES)).assign(target=np.int32(target))
+
+
+def design_frame(spark: SparkSession, *parts: pd.DataFrame) -> DataFrame:
+    """Design matrices as one DataFrame."""
+    return spark.createDataFrame(pa.Table.from_pandas(pd.concat(parts), preserve_index=False))
 
 
 def odd_tables() -> dict[InputTable, list[tuple]]:
