@@ -44,7 +44,8 @@ def run_analysis(spark: SparkSession, args: Namespace) -> None:
 
 def run_quote_export(spark: SparkSession, args: Namespace) -> None:
     """Export the watchlist's unadjusted quotes as CSV, per symbol and combined."""
-    quotes, watchlist = (each.read(spark, args.data) for each in (tables.RAW_QUOTES, tables.WATCHLIST))
+    quotes = tables.RAW_QUOTES.read(spark, args.data)
+    watchlist = tables.WATCHLIST.read(spark, args.data)
     export_quotes(quotes, watchlist, args.output, args.as_of, args.days or EXPORT_DAYS)
     summarize_export(read_export(spark, args.output, COMBINED), watchlist).show()
 

@@ -18,7 +18,7 @@ QUARANTINE_SCHEMA = (
 
 
 class FileSeries:
-    """The merged ``series``, in which the newest file wins, and a ``quarantine`` of dropped lines."""
+    """The merged ``series``, where the newest file wins, and a ``quarantine`` of dropped lines."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         buckets = by_symbol(spark)

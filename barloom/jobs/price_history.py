@@ -26,9 +26,11 @@ class PriceHistory:
         self.table.overwrite(current.withColumn("outcome", F.lit("kept")))
 
     def merge(self, load: DataFrame) -> None:
-        """Upsert a load into the months it touches. Neither order nor repetition of loads matters."""
+        """Upsert a load into the months it touches. Loads may come in any order, and twice."""
         outcome = (
-            F.when(~F.max("at_start"), "inserted").when(F.max("loaded"), "updated").otherwise("kept")
+            F.when(~F.max("at_start"), "inserted")
+            .when(F.max("loaded"), "updated")
+            .otherwise("kept")
         )
         new = null_non_finite(load).withColumns({"at_start": F.lit(False), "loaded": F.lit(True)})
 

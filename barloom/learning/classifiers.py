@@ -101,7 +101,8 @@ def grow_forest(x: np.ndarray, y: np.ndarray, how: Settings) -> Iterator[Trees]:
         return random.random((nodes, x.shape[1])).argsort(axis=1)[:, : how.features_per_split]
 
     for grown in range(0, how.forest_size, TREES_PER_BATCH):
-        picks = random.integers(len(y), size=(min(TREES_PER_BATCH, how.forest_size - grown), len(y)))
+        batch_size = min(TREES_PER_BATCH, how.forest_size - grown)
+        picks = random.integers(len(y), size=(batch_size, len(y)))
         copies = np.array([np.bincount(sample, minlength=len(y)) for sample in picks], float)
         yield grow(data, copies, classes * copies, growth, draw_features)
 

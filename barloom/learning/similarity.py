@@ -32,7 +32,7 @@ def similar_days(
     queries: DataFrame,
     searched: DataFrame,
     k: int = NEIGHBOURS,
-    probes: int = 10,
+    probes: int = 8,
     cell_rows: int = 1024,
     max_branching: int = 512,
 ) -> DataFrame:
@@ -43,9 +43,9 @@ def similar_days(
     """
     vector = F.array(*FEATURES).alias("vector")
     queries = queries.select(*BAR_KEY, vector)
-    points = searched.select(*BAR_KEY, "target", vector).toDF(*NEIGHBOUR, "vector")
     # Of identical rows only the first k can be anyone's neighbours, and no cell could part them.
-    points = _first_per(points, ["vector"], NEIGHBOUR_KEY, k).drop("neighbour_rank")
+    distinct = _first_per(searched, FEATURES, BAR_KEY, k)
+    points = distinct.select(*BAR_KEY, "target", vector).toDF(*NEIGHBOUR, "vector")
     points = materialize(points.withColumn("cell", F.lit("")))
     visits = queries.withColumn("cell", F.lit(""))
     beam = max(probes, k)
@@ -97,11 +97,12 @@ def _fit_centres(points: DataFrame, child_rows: float, most: int) -> DataFrame:
         .where(F.col("draw") * F.col("count") < F.col("children") * SAMPLE_PER_CENTRE)
         .select("cell", "children", "draw", "vector")
     )
-    return apply_to_groups(sample, ["cell"], k_means, "cell string, child string, vector array<double>")
+    schema = "cell string, child string, vector array<double>"
+    return apply_to_groups(sample, ["cell"], k_means, schema)
 
 
 def _search_cells(queries: DataFrame, kept: Sequence[str], points: DataFrame, k: int) -> DataFrame:
-    """Pair the ``kept`` columns of each query with its ``k`` nearest points per block of its cell."""
+    """Pair each query's ``kept`` columns with its ``k`` nearest points per block of its cell."""
     labels = [name for name in points.columns if name not in ("cell", "vector")]
 
     def search(queries: pa.Table, points: pa.Table) -> pa.Table:

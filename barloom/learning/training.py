@@ -37,7 +37,8 @@ class TrainingData(NamedTuple):
 def prepare(split: DataFrame, how: Settings = Settings()) -> TrainingData:
     """Scale a split design matrix and balance its training rows. Test rows affect neither."""
     scaled = materialize(standardize(split))
-    return TrainingData(scaled, balance_classes(scaled.where("NOT is_test"), how.neighbours, how.seed))
+    balanced = balance_classes(scaled.where("NOT is_test"), how.neighbours, how.seed)
+    return TrainingData(scaled, balanced)
 
 
 def fit_and_score(

@@ -27,7 +27,7 @@ def feature_cut_points(scaled: DataFrame, bins: int = 32) -> DataFrame:
 def yearly_change_quantiles(
     changes: DataFrame, percent_levels: Sequence[int] = PERCENT_LEVELS
 ) -> DataFrame:
-    """The spread of ``daily_change_percent`` per year, by which to judge the label thresholds."""
+    """The spread of ``daily_change_percent`` per year, to hold against the label thresholds."""
     values = changes.select(
         F.year("bar_date").alias("year"), F.col("daily_change_percent").alias("value")
     )

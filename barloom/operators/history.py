@@ -37,7 +37,8 @@ def audit_downloads(downloads: DataFrame) -> DataFrame:
     """Per symbol: how many rows were superseded, invalid or doubtful, and its longest gap."""
     valid, day = F.col("is_valid"), F.col("bar_date")
     body = ("open_price", "close_price")
-    outside_range = (F.greatest(*body) > F.col("high_price")) | (F.least(*body) < F.col("low_price"))
+    high, low = F.col("high_price"), F.col("low_price")
+    outside_range = (F.greatest(*body) > high) | (F.least(*body) < low)
     earlier = DAILY.window.rowsBetween(Window.unboundedPreceding, -1)
     previous_valid_day = F.max(F.when(valid, day)).over(earlier)
     return (

@@ -64,7 +64,7 @@ def number_rows(bars: DataFrame, series: Series, name: str) -> DataFrame:
 
 
 def long_window_indicators(bars: DataFrame, segment_rows: int | None = None) -> DataFrame:
-    """Add averages, price channel, Bollinger bands, stochastic and volume ratio to intraday bars."""
+    """Add averages, channel, Bollinger bands, stochastic and volume ratio to intraday bars."""
     longest = 50
 
     def compute(segments: DataFrame, series: Series) -> DataFrame:

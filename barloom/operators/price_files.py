@@ -39,6 +39,25 @@ def parse_lines(files: DataFrame, headers: Headers = HEADERS) -> DataFrame:
     return _parsed(lines, headers)
 
 
+def conform(rows: DataFrame, headers: Headers = HEADERS, keep: Sequence[str] = ()) -> DataFrame:
+    """Apply the same header and value rules to a frame that already has columns.
+
+    This is the way for files too large to be one row: Spark's CSV reader splits them, one layout
+    at a time. The results share a schema, led by the columns in ``keep``, and can be united.
+    """
+    names = [name.lstrip("\ufeff").strip().lower() for name in rows.columns]
+    numbered = [f"_{position}" for position in range(len(names))]
+
+    def text(candidates: Sequence[str]) -> Column:
+        present = (F.col(numbered[names.index(name)]) for name in candidates if name in names)
+        return strip(next(present, F.lit(None)).cast("string"))
+
+    return rows.toDF(*numbered).select(
+        *(F.col(numbered[rows.columns.index(name)]).alias(name) for name in keep),
+        *(_typed(name, text(candidates)) for name, candidates in headers.items()),
+    )
+
+
 def usable_lines(lines: DataFrame) -> DataFrame:
     """The lines that have both a date and a close."""
     return lines.dropna(subset=["bar_date", "close_price"])
@@ -109,6 +128,10 @@ def ohlcv_points(files: DataFrame) -> DataFrame:
     )
 
 
+def _typed(name: str, text: Column) -> Column:
+    return (parse_date(text) if name == "bar_date" else parse_number(text)).alias(name)
+
+
 def _is_data_line() -> Column:
     return (F.col("line_no") > 1) & (strip(F.col("line")) != "")
 
@@ -140,10 +163,7 @@ def _all_lines(files: DataFrame, headers: Headers) -> DataFrame:
 
 def _parsed(lines: DataFrame, headers: Headers) -> DataFrame:
     texts = {name: unquote(F.get("fields", F.col(f"{name}_position"))) for name in headers}
-    values = [
-        (parse_date if name == "bar_date" else parse_number)(F.col(name)).alias(name)
-        for name in headers
-    ]
+    values = [_typed(name, F.col(name)) for name in headers]
     # Filters cannot pass a generator, so later ones do not repeat the parsing to test its result.
     parsed = F.inline(F.array(F.struct(*values)))
     return (

@@ -21,7 +21,7 @@ def current_quotes(downloads: DataFrame) -> DataFrame:
 def watchlist_quotes(
     downloads: DataFrame, watchlist: DataFrame, as_of: date, days: int = EXPORT_DAYS
 ) -> DataFrame:
-    """The quotes of the ``days`` days before ``as_of``, under every symbol that has their ticker."""
+    """The quotes of the ``days`` days before ``as_of``, under every symbol with their ticker."""
     recent = current_quotes(downloads.where(in_look_back(F.col("bar_date"), as_of, days)))
     return recent.join(watchlist, "ticker").select(*BAR_KEY, *OHLCV)
 

@@ -53,7 +53,8 @@ def describe_scaling(scaling: DataFrame) -> DataFrame:
 
 def _with_statistics(rows: DataFrame, is_training: str) -> DataFrame:
     def per_feature(aggregate: str) -> Column:
-        terms = (f"{aggregate}(if({is_training}, {name}, NULL)) {SYMBOL_WINDOW}" for name in FEATURES)
+        values = (f"if({is_training}, {name}, NULL)" for name in FEATURES)
+        terms = (f"{aggregate}({value}) {SYMBOL_WINDOW}" for value in values)
         return F.expr(f"array({', '.join(terms)})")
 
     return rows.withColumns(

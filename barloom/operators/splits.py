@@ -1,4 +1,4 @@
-"""Train and test splits per symbol. Both add ``is_test`` and need no shuffle beyond the symbol's."""
+"""Train and test splits per symbol. Both add ``is_test``, and reuse the shuffle by symbol."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

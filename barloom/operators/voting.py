@@ -51,7 +51,10 @@ def with_vote(sheet: DataFrame) -> DataFrame:
     """Add the ensemble: the plain mean of the five base models, on the days that all scored."""
     scores = [F.col(model) for model in BASE_MODELS]
     vote = F.struct(
-        *((add_all(score[name] for score in scores) / len(scores)).alias(name) for name in PROBABILITIES),
+        *(
+            (add_all(score[name] for score in scores) / len(scores)).alias(name)
+            for name in PROBABILITIES
+        ),
         all_of(score["held_out"] for score in scores).alias("held_out"),
     )
     return sheet.withColumn(ENSEMBLE, F.when(all_of(score.isNotNull() for score in scores), vote))
@@ -60,7 +63,7 @@ def with_vote(sheet: DataFrame) -> DataFrame:
 def to_predictions(
     sheet: DataFrame, models: Sequence[str] = MODELS, tolerance: float = 0.0
 ) -> DataFrame:
-    """One row per score of ``models``, with its ``model_name``, its fields and its ``prediction``."""
+    """One row per score of ``models``, with ``model_name``, its fields and ``prediction``."""
     kept = [name for name in sheet.columns if name not in MODELS]
     prediction = likeliest_class([F.col(name) for name in PROBABILITIES], tolerance)
     scores = [

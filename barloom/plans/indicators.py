@@ -118,7 +118,10 @@ def refresh_indicator_table(
 
 
 def _windowed(
-    spark: SparkSession, data_dir: str, *indicators: formulas.Indicator, beside: tuple[str, ...] = ()
+    spark: SparkSession,
+    data_dir: str,
+    *indicators: formulas.Indicator,
+    beside: tuple[str, ...] = (),
 ) -> DataFrame:
     columns = [name for indicator in indicators for name in indicator.columns]
     described = add_indicators(daily_bars(spark, data_dir), *indicators)

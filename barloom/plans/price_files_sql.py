@@ -17,7 +17,9 @@ FROM (
     FROM (
         SELECT file_id, symbol, saved_at, unnest(lines) AS line,
             generate_subscripts(lines, 1)::INT AS line_no
-        FROM (SELECT *, string_split(ltrim(csv_text, chr(65279)), chr(10)) AS lines FROM price_files)
+        FROM (
+            SELECT *, string_split(ltrim(csv_text, chr(65279)), chr(10)) AS lines FROM price_files
+        )
     )
 )
 """

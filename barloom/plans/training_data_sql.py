@@ -31,14 +31,16 @@ WITH design AS MATERIALIZED ({MODEL_ROWS}), sizes AS (
     FROM sizes
 )
 SELECT design.*, row_number() OVER (
-    PARTITION BY symbol, target ORDER BY md5('42|' || symbol || '|' || bar_date)) <= quota AS is_test
+    PARTITION BY symbol, target ORDER BY md5('42|' || symbol || '|' || bar_date)
+) <= quota AS is_test
 FROM design JOIN quotas USING (symbol, target)
 """
 
 STRATIFIED_SPLIT = f"SELECT symbol, bar_date, target, is_test FROM ({SPLIT_ROWS})"
 
 CHRONOLOGICAL_SPLIT = f"""
-SELECT symbol, bar_date, row_number() OVER (PARTITION BY symbol ORDER BY bar_date) AS row_no, target,
+SELECT symbol, bar_date,
+    row_number() OVER (PARTITION BY symbol ORDER BY bar_date) AS row_no, target,
     row_number() OVER (PARTITION BY symbol ORDER BY bar_date DESC)
         <= (count(*) OVER (PARTITION BY symbol) + 4) // 5 AS is_test
 FROM ({MODEL_ROWS})

@@ -69,7 +69,8 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that rows fall into: at most all buckets, or all days of the calendar."""
-        return {row[0] for row in rows.selectExpr(self.partitioning.expression).distinct().collect()}
+        values = rows.selectExpr(self.partitioning.expression).distinct()
+        return {row[0] for row in values.collect()}
 
     def matching(self, scope: DataFrame) -> DataFrame:
         """The rows that agree with some row of ``scope`` in all its columns."""
@@ -155,7 +156,8 @@ class StoredTable:
     ) -> None:
         partition = self.partitioning.name
         rows = rows.select(
-            *StructType.fromDDL(self.schema).names, F.expr(self.partitioning.expression).alias(partition)
+            *StructType.fromDDL(self.schema).names,
+            F.expr(self.partitioning.expression).alias(partition),
         )
         if self.rebalance and not grouped:
             rows = rows.hint("rebalance", partition)

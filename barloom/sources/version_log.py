@@ -5,8 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from barloom.operators.versions import latest
+from barloom.sources import files
 from barloom.sources.store import StoredTable
 
+COMPACT_EVERY = 50
+
 
 @dataclass(frozen=True)
 class VersionLog:
@@ -25,16 +28,17 @@ class VersionLog:
         self.table.overwrite(self._latest(rows))
 
     def record(self, rows: DataFrame) -> None:
-        """Add a load."""
+        """Add a load, and now and then merge the files of the partitions that it falls into."""
         self.table.append(self._latest(rows))
+        counter = f"{self.table.path}.loads"
+        loads = int(files.read_text(self.table.spark, counter) or 0) + 1
+        if loads % COMPACT_EVERY == 0:
+            self.table.update(self.table.partitions_of(rows), self._latest)
+        files.write_text(self.table.spark, counter, str(loads))
 
     def current(self, scope: DataFrame) -> DataFrame:
         """The latest version of every row that matches ``scope``."""
         return self._latest(self.table.matching(scope))
 
-    def compact(self, near: DataFrame) -> None:
-        """Drop superseded rows from the partitions that ``near`` falls into, and merge their files."""
-        self.table.update(self.table.partitions_of(near), self._latest)
-
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.keys, self.version)

@@ -37,8 +37,8 @@ class DailyRollup(RecomputedTable):
         super().__init__(folder, "daily_rollup", log, BAR_KEY)
         self.table = StoredTable(spark, folder, "daily_rollup", ROLLUP_SCHEMA, BY_MONTH)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        super().apply(with_bar_date(batch), batch_id)
+    def apply(self, batch: DataFrame) -> None:
+        super().apply(with_bar_date(batch))
 
     def recompute(self, touched: DataFrame, current: DataFrame) -> None:
         self.table.replace(touched, roll_up_to_days(current.where(has_valid_prices())))
@@ -66,9 +66,9 @@ class ModelAccuracy(RecomputedTable):
             spark, folder, "model_accuracy", ACCURACY_SCHEMA, years, ("month_start",)
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         scores = unpack_scores(batch).withColumn("month_start", F.trunc("bar_date", "month"))
-        super().apply(scores, batch_id)
+        super().apply(scores)
 
     def recompute(self, touched: DataFrame, current: DataFrame) -> None:
         prediction = likeliest_class([F.col(name) for name in PROBABILITIES], LOGGED_TOLERANCE)

@@ -14,7 +14,7 @@ class LiveBars(LiveTable):
         super().__init__(folder, "bars")
         self.store = BarStore(spark, folder)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         self.store.merge(batch)
 
     def read(self) -> DataFrame:
@@ -28,7 +28,7 @@ class LiveFileSeries(LiveTable):
         super().__init__(folder, "file_series")
         self.store = FileSeries(spark, folder)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         self.store.merge(batch)
 
     def read(self) -> DataFrame:

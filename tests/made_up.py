@@ -38,7 +38,8 @@ DAMAGED_FILES = (
     "<html>try later</html>\n<p>sorry</p>",
     "\ufeff Timestamp ,Open,HIGH,low,Adj Close,Volume\r\n,aaa,aaa,aaa,aaa,aaa\r\n"
     "2024-01-04,11,12,10,11.5,1200.0\r\n \t\r\n2024-01-02,10,11,9,10.5,1000,surplus\r\n"
-    "not-a-date,1,1,1,1,1\r\n2024-01-03,10.5,11,10,NaN,900\r\n2024-01-05,12d,13,11,12.5,\r\n,,,\r\n",
+    "not-a-date,1,1,1,1,1\r\n2024-01-03,10.5,11,10,NaN,900\r\n"
+    "2024-01-05,12d,13,11,12.5,\r\n,,,\r\n",
     'note,"Date",adjclose,adj_close,volume\n"a, ""b"", c","01/02/2024",1," 2.5 ","1,200"\n'
     ",02/30/2024,1,2,3\n,2024-01-02 23:00:00-09:00,1,+.5e1,1e999\n,2024-01-031,1,2\n"
     ',0000-01-01,1,2\n5" disk,2024-01-08,1,-0x1F\n,2024-01-09T16:00:00,1,-3.\n,2024-01-10',
@@ -113,7 +114,9 @@ def write_rows(data_dir: Path, table: InputTable, rows: Sequence[tuple]) -> Path
     return folder
 
 
-def clusters(symbol: str, sizes: Sequence[int], centres: Sequence[float], seed: int) -> pd.DataFrame:
+def clusters(
+    symbol: str, sizes: Sequence[int], centres: Sequence[float], seed: int
+) -> pd.DataFrame:
     """A design matrix in which every feature of class i lies within 1 of ``centres[i]``."""
     random = np.random.default_rng(seed)
     target = random.permutation(np.repeat(np.arange(3, dtype=np.int32), sizes))
@@ -156,7 +159,8 @@ def _odd_daily_bars() -> list[tuple]:
     rows += rows[:5]
     rows += [bar("WALK", day(60 + i), bad, LATER) for i, bad in enumerate((None, NAN, INF, 0, -1))]
     rows += [bar("WALK", day(70), NAN, evening(day(0))), bar("WALK", day(3), 99, LATER)]
-    rows += [row for count in (1, 49, 50, 51, 53) for row in bars(f"BARS{count}", walk(count, count))]
+    for count in (1, 49, 50, 51, 53):
+        rows += bars(f"BARS{count}", walk(count, count))
     rows += bars("CALM", walk(140, 3, step=0.001))
     rows += bars("NEWCOMER", walk(60, 4), [day(120 + i) for i in range(60)])
     rows += bars("HALTED", walk(60, 5)) + [bar("HALTED", day(i), 90.1) for i in range(70, 100)]
@@ -192,8 +196,12 @@ def _odd_quotes() -> list[tuple]:
 
 def _odd_scores() -> list[tuple]:
     random = np.random.default_rng(8)
+
+    def chances() -> list[float]:
+        return random.dirichlet([1, 1, 1]).round(1).tolist()
+
     rows = [
-        ("WALK", day(i), model, random.dirichlet([1] * 3).round(1).tolist(), i % 3 == 0, evening(day(i)))
+        ("WALK", day(i), model, chances(), i % 3 == 0, evening(day(i)))
         for i in range(45, 110)
         for model in (*BASE_MODELS, "KNN")
     ]

@@ -41,7 +41,7 @@ def test_scaling_the_closes_changes_only_the_holdings(spark):
 
 
 def test_trades_compound_to_the_total_return(spark):
-    closed, still_open = round_trips(frame(spark, TRADE_SIGNALS, calls())).orderBy("trade_no").collect()
+    closed, still_open = sorted(round_trips(frame(spark, TRADE_SIGNALS, calls())).collect())
     assert (closed.is_open, closed.bars_held, closed.exit_date) == (False, 3, day(4))
     assert (still_open.is_open, still_open.bars_held, still_open.exit_price) == (True, 1, 15)
     assert (1 + closed.trade_return) * (1 + still_open.trade_return) == pytest.approx(1.65)

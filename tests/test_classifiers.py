@@ -34,7 +34,8 @@ def exhaustive_tree(x, weight, target, depth, l2, min_weight) -> np.ndarray:
     answers = np.tile(target.sum(axis=0) / (weight.sum() + l2), (len(x), 1))
     if depth and sides and quality(best) + quality(~best) > quality(best | ~best) + 1e-12:
         for side in (best, ~best):
-            answers[side] = exhaustive_tree(x[side], weight[side], target[side], depth - 1, l2, min_weight)
+            rows = (x[side], weight[side], target[side])
+            answers[side] = exhaustive_tree(*rows, depth - 1, l2, min_weight)
     return answers
 
 
@@ -147,6 +148,6 @@ def test_nearest_equals_brute_force_despite_ties_and_cancellation(points, offset
     found, distances = nearest(x, x, 5, own if leave_out else None)
     for row in own:
         others = [other for other in own if not (leave_out and other == row)]
-        expected = sorted(others, key=lambda other: np.square(points[row] - points[other]).sum())[:5]
+        expected = sorted(others, key=np.square(points - points[row]).sum(axis=1).item)[:5]
         assert found[row].tolist() == expected
         assert distances[row] == pytest.approx([math.dist(x[row], x[other]) for other in expected])

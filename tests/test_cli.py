@@ -25,7 +25,8 @@ def test_an_out_of_time_analysis_into_a_single_file(odd_dir, tmp_path):
     report = pd.read_csv(file)
     assert report.set_index(["symbol", "bar_date"]).index.is_monotonic_increasing
     assert report["predicted_signal"].notna().all()
-    assert report.groupby("symbol")["portfolio_value"].first().to_dict() == {"CALM": 500, "WALK": 500}
+    first_values = report.groupby("symbol")["portfolio_value"].first()
+    assert first_values.to_dict() == {"CALM": 500, "WALK": 500}
 
 
 def test_streamed_signals_follow_corrections_like_a_fresh_scoring(tmp_path):

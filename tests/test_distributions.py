@@ -1,5 +1,7 @@
 """Sketched quantiles against the exact ranks of their values."""
 
+from itertools import product
+
 from barloom.columns import FEATURES
 from barloom.operators.distributions import PERCENT_LEVELS
 from barloom.plans import indicators, indicators_sql, training_data, training_data_sql
@@ -27,7 +29,7 @@ def test_feature_cut_points(spark, supplied):
     data = str(supplied / "sf0.01")
     training = run_sql(training_data_sql.SCALED_FEATURES, data).to_pandas().query("not is_test")
     cuts = training_data.feature_quantile_bins(spark, data).collect()
-    assert sorted(row[:2] for row in cuts) == [(f, no) for f in sorted(FEATURES) for no in range(1, 32)]
+    assert sorted(row[:2] for row in cuts) == sorted(product(FEATURES, range(1, 32)))
     for row in cuts:
         assert row.n_rows == len(training)
         assert_is_quantile(training[row.feature], row.cut_value, row.cut_no / 32, 0.001)

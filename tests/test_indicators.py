@@ -66,7 +66,8 @@ def worked_bars() -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def features(spark):
-    rows = worked_bars() + [bar("FLAT", day(i), 0.1) for i in range(60)] + bars("SHORT", walk(49, 1))
+    flat = [bar("FLAT", day(i), 0.1) for i in range(60)]
+    rows = worked_bars() + flat + bars("SHORT", walk(49, 1))
     return materialize(feature_table(frame(spark, DAILY_BARS, rows[::-1])))
 
 

@@ -25,7 +25,8 @@ def recursion(values: pd.Series, alpha: float, warm_up: int = 0) -> pd.Series:
 
 def test_smoothing_equals_the_recursion_over_many_blocks(spark):
     values = pd.Series(walk(9000, 1, step=0.05))
-    rows = frame(spark, "symbol string, n int, x double", [("A", n + 1, x) for n, x in values.items()])
+    numbered = [("A", n + 1, x) for n, x in values.items()]
+    rows = frame(spark, "symbol string, n int, x double", numbered)
     alphas = {"quick": 0.6, "usual": 2 / 13, "slow": 0.05}
     stage = {name: Smoothing(F.col("x"), alpha) for name, alpha in alphas.items()}
     result = smooth(rows, Series(order="n"), F.col("n"), stage).orderBy("n").toPandas()
@@ -88,7 +89,8 @@ def test_chained_days_equal_one_backtest(ragged, threshold):
     previous = INTRADAY.previous("open_price")
     change = (F.col("open_price") - previous) / previous * 100
     signal = F.when(change > threshold, 1).when(change < -threshold, 2)
-    curve = with_drawdowns(with_equity(ragged.withColumn("signal_code", signal), INTRADAY), INTRADAY)
+    equity = with_equity(ragged.withColumn("signal_code", signal), INTRADAY)
+    curve = with_drawdowns(equity, INTRADAY)
     expected = (
         with_bar_date(curve)
         .groupBy("symbol", "bar_date")

@@ -96,7 +96,7 @@ def test_the_best_base_model_signals_every_day(comparison, best_signals, scaled)
     assert list(best_signals["model_name"]) == list(best[scaled.index.get_level_values("symbol")])
 
 
-def test_the_trained_report_trades_the_best_signals(spark, odd_dir, ensemble, comparison, best_signals):
+def test_the_report_trades_the_best_signals(spark, odd_dir, ensemble, comparison, best_signals):
     report = reports.trained_report(spark, odd_dir).toPandas()
     assert len(report.columns) == 134
     report = by_key(report)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from barloom.columns import OHLCV
 from barloom.functions.parsing import parse_date, parse_number, split_fields, unquote
-from barloom.operators.price_files import parse_lines, unusable_lines
-from barloom.sources.csv_files import read_price_folder
+from barloom.operators.price_files import parse_lines, unusable_lines, usable_lines
+from barloom.sources.csv_files import read_large_price_files, read_price_folder
 from barloom.sources.tables import PRICE_FILES
+from tests.comparing import assert_same_rows
 from tests.made_up import DAMAGED_FILES, LATER, frame
 
 
@@ -28,7 +29,8 @@ def fields_of(line):
 def test_numbers(spark):
     numbers = {"8.5": 8.5, "+1.2e+02": 120, "-.5": -0.5, "3.": 3, "007": 7}
     junk = [None, "", "NaN", "inf", "Infinity", "37d", "1f", "0x1F", "1,200", "1.2.3", "1e999", "-"]
-    assert parsed(spark, parse_number, [*numbers, *junk]) == [*numbers.values()] + [None] * len(junk)
+    assert parsed(spark, parse_number, numbers) == list(numbers.values())
+    assert parsed(spark, parse_number, junk) == [None] * len(junk)
 
 
 def test_dates_are_taken_as_written(spark):
@@ -74,6 +76,16 @@ def test_a_file_with_aliases_padding_and_bad_lines(spark):
     }
 
 
+def test_large_files_are_read_by_the_same_rules(spark, tmp_path):
+    paths = {f"S{number}": tmp_path / f"S{number}.csv" for number in range(3)}
+    for path, text in zip(paths.values(), DAMAGED_FILES[-3:]):
+        path.write_bytes(text.encode())
+    split = usable_lines(read_large_price_files(spark, paths))
+    whole = usable_lines(parse_lines(read_price_folder(spark, tmp_path)))
+    assert split.count() == 8
+    assert_same_rows(split, whole.select(*split.columns))
+
+
 def test_a_folder_of_files_with_different_layouts(spark, tmp_path):
     (tmp_path / "old").mkdir()
     (tmp_path / "OIL_2y_daily.csv").write_text("Date,Close\n2024-01-02,70.5\n")

@@ -26,7 +26,9 @@ STREAMS = [
 ]
 
 
-@pytest.mark.parametrize(("kind", "source", "sql"), STREAMS, ids=[row[0].__name__ for row in STREAMS])
+@pytest.mark.parametrize(
+    ("kind", "source", "sql"), STREAMS, ids=[row[0].__name__ for row in STREAMS]
+)
 def test_a_stop_before_the_commit_neither_loses_nor_doubles(spark, tmp_path, kind, source, sql):
     data, folder, made_up = tmp_path / "data", str(tmp_path / "live"), odd_tables()
     arguments = ()
@@ -38,9 +40,12 @@ def test_a_stop_before_the_commit_neither_loses_nor_doubles(spark, tmp_path, kin
     write_rows(data, source, rows[1::2])
 
     class Interrupted(kind):
-        def apply(self, batch, batch_id):
-            super().apply(batch, batch_id)
-            if batch_id == 1:
+        applied = 0
+
+        def apply(self, batch):
+            super().apply(batch)
+            self.applied += 1
+            if self.applied == 2:
                 raise InterruptedError
 
     arrivals = source.stream(spark, str(data), files_per_batch=1)
@@ -51,15 +56,16 @@ def test_a_stop_before_the_commit_neither_loses_nor_doubles(spark, tmp_path, kin
 
 def test_an_invalid_correction_outranks_a_valid_version_that_arrives_later(spark, tmp_path):
     live = LiveBars(spark, str(tmp_path))
-    arrivals = [bar("A", day(0), 1), bar("A", day(0), NAN, LATER), bar("A", day(0), 2, evening(day(1)))]
-    for batch_id, row in enumerate(arrivals):
-        live.apply(frame(spark, tables.DAILY_BARS, [row]), batch_id)
+    versions = [(1, evening(day(0))), (NAN, LATER), (2, evening(day(1)))]
+    arrivals = [bar("A", day(0), *version) for version in versions]
+    for row in arrivals:
+        live.apply(frame(spark, tables.DAILY_BARS, [row]))
     assert live.read().count() == 0
     assert [row.fetched_at for row in live.store.quarantine.read().collect()] == [LATER]
 
 
 def test_a_late_bar_withdraws_an_alert_and_the_log_is_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("barloom.streaming.runner.COMPACT_EVERY", 2)
+    monkeypatch.setattr("barloom.sources.version_log.COMPACT_EVERY", 2)
     live = SignalAlerts(spark, str(tmp_path / "live"))
 
     def alerts_after(*rows):

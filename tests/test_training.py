@@ -1,4 +1,4 @@
-"""Splitting, scaling, balancing and fitting as Spark jobs, on classes that are easy to tell apart."""
+"""Splitting, scaling, balancing and fitting in Spark, on classes that are easy to tell apart."""
 
 import math
 
