@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from barloom.columns import BAR_KEY
+from barloom.columns import BAR_KEY, MODELS
 from barloom.jobs.analysis import Analysis, analyse, export_report
 from barloom.jobs.bar_store import BarStore
 from barloom.jobs.feature_store import FeatureStore
@@ -39,7 +39,10 @@ def run_analysis(spark: SparkSession, args: Namespace) -> None:
         held_out_only=args.out_of_time,
         capital=args.capital,
     )
-    preview(export_report(analyse(bars, analysis), args.output, args.single_file)).show()
+    report = export_report(analyse(bars, analysis), args.output, args.single_file)
+    results = [name for name in report.columns if name.startswith("backtest_")]
+    report.select("symbol", *(f"{model}_accuracy" for model in MODELS), *results).distinct().show()
+    preview(report).show()
 
 
 def run_quote_export(spark: SparkSession, args: Namespace) -> None:

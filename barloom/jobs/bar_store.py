@@ -34,19 +34,16 @@ class BarStore:
         A day's winning row is either in the load or stays in its table, so a merge that stopped
         between the two tables can simply be repeated.
         """
-        months = self.bars.partitions_of(load)
+        days = load.select(*BAR_KEY).distinct()
 
         def current(bars: DataFrame, quarantined: DataFrame) -> DataFrame:
             versions = bars.unionByName(quarantined.drop("reason")).unionByName(load)
             return latest(versions, BAR_KEY, "fetched_at")
 
-        self.quarantine.update(
-            months, lambda stored: rejected_bars(current(self.bars.read(months), stored))
-        )
-        self.bars.update(
-            months,
-            lambda stored: current(stored, self.quarantine.read(months)).where(has_valid_prices()),
-        )
+        bars = self.bars.matching(days)
+        self.quarantine.merge(days, lambda stored: rejected_bars(current(bars, stored)))
+        rejected = self.quarantine.matching(days)
+        self.bars.merge(days, lambda stored: current(stored, rejected).where(has_valid_prices()))
 
     def read_range(self, symbols: Collection[str], first: date, last: date) -> DataFrame:
         """The bars of some symbols between two days, both included. Other months are not opened."""

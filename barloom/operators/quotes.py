@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.columns import BAR_KEY, OHLCV, PRICES
 from barloom.functions.dates import in_look_back
-from barloom.operators.versions import latest, null_non_finite
+from barloom.operators.versions import has_valid_prices, latest, null_non_finite
 
 EXPORT_DAYS = 2 * 365
 
@@ -37,3 +37,9 @@ def adjust(quotes: DataFrame) -> DataFrame:
         F.col("adj_close").alias("close_price"),
         "volume",
     )
+
+
+def adjusted_bars(downloads: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Valid, adjusted bars under their watchlist symbols, which any analysis can start from."""
+    bars = adjust(current_quotes(downloads)).where(has_valid_prices())
+    return bars.join(watchlist, "ticker").select(*BAR_KEY, *OHLCV)

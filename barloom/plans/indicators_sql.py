@@ -92,6 +92,14 @@ FROM steps JOIN state USING (symbol, n)
 """
 
 
+def features(bars: str) -> str:
+    """The feature table of daily ``bars``."""
+    return f"""
+SELECT {", ".join((*BAR_KEY, *OHLCV, *PRICE_METRICS, *INDICATORS))}, target, target_label
+FROM ({windowed(bars, "bar_date")}) JOIN ({smoothed(bars, "bar_date")}) USING (symbol, bar_date)
+"""
+
+
 WINDOWED_BARS = windowed(VALID_BARS, "bar_date")
 SMOOTHED_BARS = smoothed(VALID_BARS, "bar_date")
 
@@ -119,10 +127,7 @@ MACD_LINES = _columns(SMOOTHED_BARS, "macd, macd_signal, macd_histogram")
 RELATIVE_STRENGTH_INDEX = _columns(SMOOTHED_BARS, "rsi")
 AVERAGE_TRUE_RANGE = _columns(SMOOTHED_BARS, "true_range, atr")
 
-INDICATOR_TABLE = f"""
-SELECT {", ".join((*BAR_KEY, *OHLCV, *PRICE_METRICS, *INDICATORS))}, target, target_label
-FROM ({WINDOWED_BARS}) JOIN ({SMOOTHED_BARS}) USING (symbol, bar_date)
-"""
+INDICATOR_TABLE = features(VALID_BARS)
 
 REFRESH_INDICATOR_TABLE = INDICATOR_TABLE
 

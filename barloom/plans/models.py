@@ -12,7 +12,7 @@ from barloom.learning.pooled import apply_pooled_forest, fit_pooled_forest
 from barloom.learning.similarity import similar_days
 from barloom.learning.training import TrainingData, fit_and_score, prepare
 from barloom.operators import evaluation
-from barloom.operators.backtest import with_equity
+from barloom.operators.backtest import summarize_backtest, with_equity
 from barloom.operators.splits import split_by_class, split_by_time
 from barloom.operators.voting import to_predictions, with_vote
 from barloom.plans.inputs import FIRST_SCORED_DAY, design_rows
@@ -80,6 +80,11 @@ def best_model_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def best_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The return and risk of trading each symbol's best base model on all its days."""
+    return summarize_backtest(best_model_signals(spark, data_dir), signal="prediction")
+
+
 def out_of_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on each symbol's earlier days, and trade the ensemble's signals on the later ones."""
     data = prepare(split_by_time(design_rows(spark, data_dir, "close_price")))

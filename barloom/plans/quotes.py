@@ -11,7 +11,8 @@ from barloom.jobs.quote_export import (
     read_export,
     summarize_export,
 )
-from barloom.operators.quotes import adjust, current_quotes
+from barloom.operators.features import feature_table
+from barloom.operators.quotes import adjust, adjusted_bars, current_quotes
 from barloom.plans.inputs import AS_OF
 from barloom.sources.tables import RAW_QUOTES, WATCHLIST
 from barloom.sources.workspace import run_folder
@@ -34,3 +35,9 @@ def export_quotes_combined(spark: SparkSession, data_dir: str, as_of: date = AS_
 def adjust_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes as bars that are adjusted for splits and dividends."""
     return adjust(current_quotes(RAW_QUOTES.read(spark, data_dir)))
+
+
+def adjusted_quote_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table of the watchlist's quotes, adjusted so that a split is not a crash."""
+    quotes, watchlist = RAW_QUOTES.read(spark, data_dir), WATCHLIST.read(spark, data_dir)
+    return feature_table(adjusted_bars(quotes, watchlist))

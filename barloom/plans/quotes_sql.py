@@ -1,6 +1,7 @@
 """The quote queries in DuckDB SQL."""
 
-from barloom.plans.inputs_sql import FINITE_PRICES
+from barloom.plans.indicators_sql import features
+from barloom.plans.inputs_sql import FINITE_PRICES, HAS_VALID_PRICES
 
 CURRENT_QUOTES = f"""
 SELECT ticker, bar_date, {FINITE_PRICES}, if(isfinite(adj_close), adj_close, NULL) AS adj_close,
@@ -29,3 +30,7 @@ SELECT ticker, bar_date, factor, open_price * factor AS open_price,
     volume
 FROM (SELECT *, adj_close / nullif(close_price, 0) AS factor FROM ({CURRENT_QUOTES}))
 """
+
+ADJUSTED_QUOTE_INDICATORS = features(
+    f"SELECT * FROM ({ADJUST_PRICES}) JOIN watchlist USING (ticker) WHERE {HAS_VALID_PRICES}"
+)

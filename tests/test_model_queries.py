@@ -110,6 +110,15 @@ def test_the_report_trades_the_best_signals(spark, odd_dir, ensemble, comparison
         np.testing.assert_allclose(report.loc[symbol, "backtest_final_value"], expected)
 
 
+def test_the_best_model_backtest_follows_a_ledger(spark, odd_dir, best_signals):
+    summary = models.best_model_backtest(spark, odd_dir).select("symbol", "final_value")
+    expected = {
+        symbol: final_value(rows["close_price"], rows["prediction"])
+        for symbol, rows in best_signals.groupby("symbol")
+    }
+    assert dict(summary.collect()) == pytest.approx(expected)
+
+
 def test_the_out_of_time_backtest_trades_only_the_last_days(spark, odd_dir):
     result = by_key(models.out_of_time_backtest(spark, odd_dir).toPandas())
     split = by_key(run_sql(training_data_sql.CHRONOLOGICAL_SPLIT, odd_dir).to_pandas())
