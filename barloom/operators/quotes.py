@@ -10,6 +10,7 @@ from barloom.functions.dates import in_look_back
 from barloom.operators.versions import has_valid_prices, latest, null_non_finite
 
 EXPORT_DAYS = 2 * 365
+SYMBOLS_PER_SHARD = 200
 
 
 def current_quotes(downloads: DataFrame) -> DataFrame:
@@ -18,12 +19,28 @@ def current_quotes(downloads: DataFrame) -> DataFrame:
     return null_non_finite(quotes, (*PRICES, "adj_close"))
 
 
+def under_symbols(quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Give each quote to every watchlist symbol with its ticker; unlisted tickers drop out.
+
+    A ticker with many symbols is small going into the join and huge coming out, which adaptive
+    execution cannot see. Its symbols are therefore divided into shards that are joined apart.
+    """
+    shards = watchlist.groupBy("ticker").agg(
+        F.ceil(F.count("*") / SYMBOLS_PER_SHARD).alias("shards")
+    )
+    own_shard = F.pmod(F.xxhash64("symbol"), F.col("shards"))
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    symbols = watchlist.join(shards, "ticker").withColumn("shard", own_shard)
+    copies = quotes.join(shards, "ticker").withColumn("shard", every_shard)
+    return copies.join(symbols, ["ticker", "shard"]).select(*BAR_KEY, *OHLCV)
+
+
 def watchlist_quotes(
     downloads: DataFrame, watchlist: DataFrame, as_of: date, days: int = EXPORT_DAYS
 ) -> DataFrame:
-    """The quotes of the ``days`` days before ``as_of``, under every symbol with their ticker."""
+    """The quotes of the ``days`` days before ``as_of``, under their watchlist symbols."""
     recent = current_quotes(downloads.where(in_look_back(F.col("bar_date"), as_of, days)))
-    return recent.join(watchlist, "ticker").select(*BAR_KEY, *OHLCV)
+    return under_symbols(recent, watchlist)
 
 
 def adjust(quotes: DataFrame) -> DataFrame:
@@ -42,4 +59,4 @@ def adjust(quotes: DataFrame) -> DataFrame:
 def adjusted_bars(downloads: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Valid, adjusted bars under their watchlist symbols, which any analysis can start from."""
     bars = adjust(current_quotes(downloads)).where(has_valid_prices())
-    return bars.join(watchlist, "ticker").select(*BAR_KEY, *OHLCV)
+    return under_symbols(bars, watchlist)

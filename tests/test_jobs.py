@@ -89,7 +89,8 @@ def test_the_newest_usable_line_wins_and_a_rerun_doubles_nothing(spark, tmp_path
     ]
 
 
-def test_each_symbol_gets_one_ordered_file_and_a_rerun_replaces_them(spark, tmp_path):
+def test_each_symbol_gets_one_ordered_file_and_a_rerun_replaces_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("barloom.operators.quotes.SYMBOLS_PER_SHARD", 3)
     rows = [("T", day(i), 1, 2, NAN, 1.5, 1, 7, LATER) for i in (2, 0, 1)]
     quotes = frame(spark, RAW_QUOTES, rows)
     folder = str(tmp_path / "not" / "there" / "yet")
