@@ -14,7 +14,7 @@ from barloom.columns import CLASSES, SEED
 from barloom.learning.trees import NOISE, Growth, Trees, bin_features, grow
 from barloom.learning.vectors import NEIGHBOURS, nearest
 
-TREES_PER_BATCH = 10
+TREES_PER_BATCH = 20
 
 
 class Settings(NamedTuple):
