@@ -34,6 +34,11 @@ class Series:
         """The rows up to and including the current one."""
         return self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+    @cached_property
+    def earlier(self) -> WindowSpec:
+        """The rows before the current one."""
+        return self.window.rowsBetween(Window.unboundedPreceding, -1)
+
     @cached_property
     def whole(self) -> WindowSpec:
         """All rows. They are visited in time order, so sums repeat to the last bit."""

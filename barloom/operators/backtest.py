@@ -36,14 +36,7 @@ def with_positions(
     signals: DataFrame, series: Series = DAILY, signal: str = "signal_code"
 ) -> DataFrame:
     """Add the ``position`` after each row, and the ``trading_action`` that led to it."""
-    position, before = F.col("position"), F.col("previous_position")
-    last_wanted = F.last(wanted_position(F.col(signal)), ignorenulls=True).over(series.so_far)
-    action = F.when(position > before, "Buy").when(position < before, "Sell").otherwise("Hold")
-    return (
-        signals.withColumn("position", F.coalesce(last_wanted, F.lit(0)))
-        .withColumn("previous_position", series.previous(position, 0))
-        .withColumn("trading_action", action)
-    )
+    return signals.withColumns(_positions(series, signal)).withColumn("trading_action", _action())
 
 
 def with_equity(
@@ -62,10 +55,11 @@ def with_equity(
     )
     growth = F.when(F.col("previous_position") == 1, F.col("_move")).otherwise(1.0)
     return (
-        with_positions(signals.withColumn("_move", move), series, signal)
+        signals.withColumns({"_move": move, **_positions(series, signal)})
         .withColumn("portfolio_value", capital * F.product(growth).over(series.so_far))
         .withColumns(
             {
+                "trading_action": _action(),
                 "cash": value * (1 - position),
                 "holdings": value * position / close,
                 "strategy_return": growth - 1,
@@ -153,3 +147,16 @@ def sweep_thresholds(
         F.count_if(signal == SELL).alias("n_sell_signals"),
     ]
     return summarize_backtest(signals, DAILY.within("buy_threshold", "sell_threshold"), also=counts)
+
+
+def _positions(series: Series, signal: str) -> dict[str, Column]:
+    last_wanted = F.last(wanted_position(F.col(signal)), ignorenulls=True)
+    return {
+        "position": F.coalesce(last_wanted.over(series.so_far), F.lit(0)),
+        "previous_position": F.coalesce(last_wanted.over(series.earlier), F.lit(0)),
+    }
+
+
+def _action() -> Column:
+    position, before = F.col("position"), F.col("previous_position")
+    return F.when(position > before, "Buy").when(position < before, "Sell").otherwise("Hold")

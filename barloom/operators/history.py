@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.columns import BAR_KEY
@@ -39,8 +39,7 @@ def audit_downloads(downloads: DataFrame) -> DataFrame:
     body = ("open_price", "close_price")
     high, low = F.col("high_price"), F.col("low_price")
     outside_range = (F.greatest(*body) > high) | (F.least(*body) < low)
-    earlier = DAILY.window.rowsBetween(Window.unboundedPreceding, -1)
-    previous_valid_day = F.max(F.when(valid, day)).over(earlier)
+    previous_valid_day = F.max(F.when(valid, day)).over(DAILY.earlier)
     return (
         latest(downloads, BAR_KEY, "fetched_at", deliveries=F.count("*"))
         .withColumn("is_valid", has_valid_prices())

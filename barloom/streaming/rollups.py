@@ -28,11 +28,15 @@ ACCURACY_SCHEMA = (
 
 
 class DailyRollup(RecomputedTable):
-    """Daily bars from a stream of intraday bars. A batch recomputes only its symbols' days."""
+    """Daily bars from a stream of intraday bars. A batch recomputes only its symbols' days.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    A log divided ``BY_DAY`` suits a live feed, whose batches touch few days. ``BY_MONTH`` suits a
+    backfill, whose batches span years and would otherwise write thousands of small files.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, log_by: Partitioning = BY_DAY) -> None:
         schema = f"{INTRADAY_BARS.schema}, bar_date date"
-        seconds = StoredTable(spark, folder, "daily_rollup_log", schema, BY_DAY)
+        seconds = StoredTable(spark, folder, "daily_rollup_log", schema, log_by)
         log = VersionLog(seconds, (*BAR_KEY, "bar_time"), "fetched_at")
         super().__init__(folder, "daily_rollup", log, BAR_KEY)
         self.table = StoredTable(spark, folder, "daily_rollup", ROLLUP_SCHEMA, BY_MONTH)
