@@ -1,5 +1,6 @@
 """The moving-window indicators. ``operators.indicators.add_indicators`` applies them to bars."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -20,6 +21,31 @@ class Indicator:
     columns: dict[str, Column]
 
 
+class _Windows(dict[str, Column]):
+    """The windows of one indicator, collected as its formula asks for them."""
+
+    def __init__(self, series: Series) -> None:
+        super().__init__()
+        self.series = series
+
+    def named(self, name: str, window: Column) -> Column:
+        self[name] = window
+        return F.col(name)
+
+    def previous(self, price: str) -> Column:
+        return self.named(f"_previous_{price}", self.series.previous(price))
+
+    def up_to(self, aggregate: Callable[[str], Column], price: str, length: int) -> Column:
+        """An aggregate of the last ``length`` prices, or of as many as there are."""
+        window = aggregate(price).over(self.series.last(length))
+        return self.named(f"_{aggregate.__name__}_{price}_{length}", window)
+
+    def full(self, aggregate: Callable[[str], Column], price: str, length: int) -> Column:
+        """The same, but null until there are enough. Valid bars have all their prices."""
+        bar_no = self.named("_bar_no", self.series.row_no())
+        return F.when(bar_no >= length, self.up_to(aggregate, price, length))
+
+
 def price_shape() -> Indicator:
     """A bar's range, its typical price and two ratios."""
     high, low, close = F.col("high_price"), F.col("low_price"), F.col("close_price")
@@ -36,55 +62,46 @@ def price_shape() -> Indicator:
 
 def price_channel(series: Series = DAILY, length: int = 20) -> Indicator:
     """The highest high and the lowest low of the last ``length`` bars."""
-    windows = _extremes(series, length)
-    highest, lowest = map(F.col, windows)
+    windows = _Windows(series)
+    highest = windows.full(F.max, "high_price", length)
+    lowest = windows.full(F.min, "low_price", length)
     return Indicator(windows, {"highest_price_period": highest, "lowest_price_period": lowest})
 
 
 def price_changes(series: Series = DAILY) -> Indicator:
     """The close-to-close return as a fraction, and the open-to-open change in percent."""
-    windows = {
-        "_previous_open": series.previous("open_price"),
-        "_previous_close": series.previous("close_price"),
-    }
-    previous_open, previous_close = map(F.col, windows)
-    return Indicator(
-        windows,
-        {
-            "daily_return": F.try_divide("close_price", previous_close) - 1,
-            "daily_change_percent": percent_change(F.col("open_price"), previous_open),
-        },
-    )
+    windows = _Windows(series)
+    growth = F.try_divide("close_price", windows.previous("close_price"))
+    change = percent_change(F.col("open_price"), windows.previous("open_price"))
+    return Indicator(windows, {"daily_return": growth - 1, "daily_change_percent": change})
 
 
 def simple_average(series: Series = DAILY, length: int = 20) -> Indicator:
     """The mean of the last ``length`` closes, as ``sma_<length>``."""
-    windows = _mean_close(series, length)
-    (mean,) = map(F.col, windows)
+    windows = _Windows(series)
+    mean = windows.full(F.sum, "close_price", length) / length
     return Indicator(windows, {f"sma_{length}": mean})
 
 
 def volatility(series: Series = DAILY, length: int = 20) -> Indicator:
     """The sample standard deviation of the last ``length`` closes."""
-    name = f"_sample_deviation_{length}"
-    return Indicator(
-        {name: series.rolling(F.stddev_samp, "close_price", length)}, {"stddev": F.col(name)}
-    )
+    windows = _Windows(series)
+    squares = windows.full(F.var_pop, "close_price", length) * length
+    return Indicator(windows, {"stddev": F.sqrt(F.try_divide(squares, F.lit(length - 1)))})
 
 
 def volume_ratio(series: Series = DAILY, length: int = 20) -> Indicator:
-    """The mean volume, and the bar's volume relative to it."""
-    name = f"_mean_volume_{length}"
-    return Indicator(
-        {name: series.rolling(F.avg, "volume", length)},
-        {"volume_sma": F.col(name), "volume_ratio": F.try_divide("volume", name)},
-    )
+    """The mean volume, null if any is missing, and the bar's volume relative to it."""
+    windows = _Windows(series)
+    mean = windows.named(f"_mean_volume_{length}", series.rolling(F.avg, "volume", length))
+    return Indicator(windows, {"volume_sma": mean, "volume_ratio": F.try_divide("volume", mean)})
 
 
 def stochastic(series: Series = DAILY, length: int = 14, signal_length: int = 3) -> Indicator:
     """%K, the close's place in its recent range (null if that is flat), and its mean, %D."""
-    windows = _extremes(series, length)
-    highest, lowest = map(F.col, windows)
+    windows = _Windows(series)
+    highest = windows.full(F.max, "high_price", length)
+    lowest = windows.full(F.min, "low_price", length)
     place = F.try_divide(100 * (F.col("close_price") - lowest), highest - lowest)
     return Indicator(
         windows, {"stoch_k": place, "stoch_d": series.rolling(F.avg, place, signal_length)}
@@ -93,12 +110,10 @@ def stochastic(series: Series = DAILY, length: int = 14, signal_length: int = 3)
 
 def bollinger(series: Series = DAILY, length: int = 20, deviations: float = 2.0) -> Indicator:
     """Bands at ``deviations`` population deviations, their width, and the close's place in them."""
-    windows = {
-        **_mean_close(series, length),
-        f"_deviation_{length}": series.rolling(F.stddev_pop, "close_price", length),
-    }
-    middle, deviation = map(F.col, windows)
-    upper, lower = middle + deviations * deviation, middle - deviations * deviation
+    windows = _Windows(series)
+    middle = windows.full(F.sum, "close_price", length) / length
+    reach = deviations * F.sqrt(windows.full(F.var_pop, "close_price", length))
+    upper, lower = middle + reach, middle - reach
     return Indicator(
         windows,
         {
@@ -116,22 +131,18 @@ def ichimoku(series: Series = DAILY, fast: int = 9, slow: int = 26, span: int =
 
     Span B uses the bars there are until its window is full.
     """
-
-    def midpoint(length: int) -> Column:
-        frame = series.last(length)
-        return (F.max("high_price").over(frame) + F.min("low_price").over(frame)) / 2
-
-    conversion, base = (
-        F.when(F.col("_bar_no") >= length, F.col(f"_midpoint_{length}")) for length in (fast, slow)
+    windows = _Windows(series)
+    conversion, base, span_b = (
+        (last(F.max, "high_price", length) + last(F.min, "low_price", length)) / 2
+        for last, length in ((windows.full, fast), (windows.full, slow), (windows.up_to, span))
     )
-    midpoints = {f"_midpoint_{length}": midpoint(length) for length in (fast, slow, span)}
     return Indicator(
-        {"_bar_no": series.row_no(), **midpoints},
+        windows,
         {
             "ichimoku_tenkan": conversion,
             "ichimoku_kijun": base,
             "ichimoku_senkou_a": (conversion + base) / 2,
-            "ichimoku_senkou_b": F.col(f"_midpoint_{span}"),
+            "ichimoku_senkou_b": span_b,
         },
     )
 
@@ -140,14 +151,3 @@ def true_range(previous_close: Column) -> Column:
     """The bar's range, stretched to the previous close if there is one."""
     high, low = F.col("high_price"), F.col("low_price")
     return F.greatest(high - low, F.abs(high - previous_close), F.abs(low - previous_close))
-
-
-def _extremes(series: Series, length: int) -> dict[str, Column]:
-    return {
-        f"_highest_{length}": series.rolling(F.max, "high_price", length),
-        f"_lowest_{length}": series.rolling(F.min, "low_price", length),
-    }
-
-
-def _mean_close(series: Series, length: int) -> dict[str, Column]:
-    return {f"_mean_close_{length}": series.rolling(F.avg, "close_price", length)}

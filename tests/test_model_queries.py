@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from barloom.columns import BASE_MODELS, CLASSES, MODELS, PROBABILITIES
-from barloom.plans import models, reports, streams, training_data_sql
+from barloom.plans import models, reports, streams, training_data, training_data_sql
 from barloom.plans.catalogue import QUERIES
 from tests.comparing import assert_same_rows, run_sql
 
@@ -134,6 +134,33 @@ def test_streamed_signals_equal_those_of_the_batch_job(spark, odd_dir):
     assert_same_rows(streams.stream_model_signals(spark, odd_dir), batch)
 
 
+def test_the_loss_curve_is_fitted_on_the_balanced_rows(spark, odd_dir, ensemble, scaled):
+    classes = scaled[~scaled["is_test"]].groupby(["symbol", "target"]).size()
+    evened_out = classes.groupby("symbol").transform("max")
+    balanced = training_data.smote_balance(spark, odd_dir).toPandas()
+    assert balanced.groupby(["symbol", "target"]).size().equals(evened_out)
+
+    ends = models.boosting_loss_curve(spark, odd_dir).where("round_no = 100").toPandas()
+    ends = ends.set_index("symbol").sort_index()
+    boosted = ensemble[ensemble["model_name"] == "gradient_boosting"]
+    losses = -np.log(boosted.apply(lambda row: row[PROBABILITIES[row["target"]]], axis=1))
+    assert ends["n_train"].equals(evened_out.groupby("symbol").sum())
+    np.testing.assert_allclose(ends["test_loss"], losses.groupby(boosted["symbol"]).mean())
+
+
+def test_the_boosted_rules_replay_on_independently_computed_features(spark, odd_dir):
+    rules = models.adaboost_rounds(spark, odd_dir).orderBy("round_no").collect()
+    training = run_sql(training_data_sql.SPLIT_ROWS, odd_dir).to_pandas().query("not is_test")
+    assert {rule.symbol for rule in rules} == set(training["symbol"])
+    for symbol, rows in training.groupby("symbol"):
+        weight = np.ones(len(rows))
+        for rule in (rule for rule in rules if rule.symbol == symbol):
+            goes_left = rows[rule.feature] <= rule.threshold if rule.feature else True
+            wrong = np.where(goes_left, rule.left_class, rule.right_class) != rows["target"].values
+            assert rule.error == pytest.approx(np.average(wrong, weights=weight))
+            weight *= np.exp(rule.vote_weight * wrong)
+
+
 def test_the_pooled_forest_beats_guessing(spark, odd_dir, scaled):
     signals = by_key(models.pooled_forest_signals(spark, odd_dir).toPandas())
     assert signals.index.equals(scaled[scaled["is_test"]].index)

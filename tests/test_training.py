@@ -141,19 +141,9 @@ def test_the_loss_starts_at_chance_and_falls(data):
     assert max(last["train_loss"], last["test_loss"]) < 0.1
 
 
-def test_replaying_the_rules_gives_their_errors(split):
-    training = split.where("NOT is_test")
-    rules, rows = stump_rules(training).orderBy("round_no").collect(), training.toPandas()
-    assert [rule[1:] for rule in rules if rule.symbol == "PAIR"] == [(1, 1, None, None, 2, 2, 0, 1)]
-
-    rules, rows = [rule for rule in rules if rule.symbol == "UP"], rows[rows["symbol"] == "UP"]
-    weight = np.ones(len(rows))
-    assert [rule.round_no for rule in rules] == list(range(1, 51))
-    for rule in rules:
-        answer = np.where(rows[rule.feature] <= rule.threshold, rule.left_class, rule.right_class)
-        wrong = answer != rows["target"].to_numpy()
-        assert rule.error == pytest.approx(np.average(wrong, weights=weight))
-        weight *= np.exp(rule.vote_weight * wrong)
+def test_a_single_class_gives_one_rule_without_a_feature(split):
+    rules = stump_rules(split.where("symbol = 'PAIR' AND NOT is_test"))
+    assert rules.collect() == [("PAIR", 1, 1, None, None, 2, 2, 0, 1)]
 
 
 def test_the_pooled_forest_serves_a_symbol_it_never_saw(data):
