@@ -1,6 +1,6 @@
 """Run the jobs and queries from a command line."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Sequence
 from datetime import date
 
@@ -119,7 +119,7 @@ STREAMS = {
 }
 
 ARGUMENTS = {
-    "query": {"choices": QUERIES, "metavar": "QUERY", "help": ", ".join(QUERIES)},
+    "query": {"choices": QUERIES, "metavar": "QUERY", "help": "one of those below"},
     "stream": {"choices": STREAMS},
     "--data": {"required": True, "help": "folder of the input"},
     "--conf": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "Spark setting"},
@@ -164,5 +164,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.set_defaults(run=run)
         for argument in ("--data", *arguments.split(), "--conf"):
             command.add_argument(argument, **ARGUMENTS[argument])
+    query = commands.choices["query"]
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(
+        f"{name}\n    {function.__doc__.splitlines()[0]}" for name, function in QUERIES.items()
+    )
     args = parser.parse_args(argv)
     args.run(create_session(dict(setting.split("=", 1) for setting in args.conf)), args)

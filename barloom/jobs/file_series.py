@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.columns import BAR_KEY
 from barloom.operators.price_files import newest_lines, parse_lines, unusable_lines, usable_lines
-from barloom.sources.store import StoredTable, by_symbol
+from barloom.sources.store import StoredTable
 from barloom.sources.tables import PRICE_FIELDS
 from barloom.sources.workspace import cached
 
@@ -21,10 +21,9 @@ class FileSeries:
     """The merged ``series``, where the newest file wins, and a ``quarantine`` of dropped lines."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        buckets = by_symbol(spark)
-        self.series = StoredTable(spark, folder, "file_series", SERIES_SCHEMA, buckets)
-        self.quarantine = StoredTable(
-            spark, folder, "line_quarantine", QUARANTINE_SCHEMA, buckets, ("file_id", "line_no")
+        self.series = StoredTable.by_symbol(spark, folder, "file_series", SERIES_SCHEMA)
+        self.quarantine = StoredTable.by_symbol(
+            spark, folder, "line_quarantine", QUARANTINE_SCHEMA, ("file_id", "line_no")
         )
 
     def rebuild(self, files: DataFrame) -> None:

@@ -16,6 +16,8 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The feature table alone compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Only CSV headers change case here, which is not worth loading the Unicode tables for.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Lets Python workers reuse NumPy's temporary memory rather than hand it back each time.
     "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 * 2**20),

@@ -1,5 +1,6 @@
 """Partitioned Parquet tables that jobs update in place."""
 
+import re
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
@@ -7,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barloom.columns import BAR_KEY
 from barloom.sources import files
 
 BUCKETS_SETTING = "spark.barloom.symbolBuckets"
-DEFAULT_BUCKETS = 16
+MIN_DEFAULT_BUCKETS = 16
+# What is appended to a table's path for its staged partitions, and for the note that lists them.
+STAGED, PENDING = ".staged", ".pending"
 
 
 @dataclass(frozen=True)
@@ -25,12 +29,6 @@ BY_MONTH = Partitioning("bar_month", "year(bar_date) * 100 + month(bar_date)")
 BY_DAY = Partitioning("bar_day", f"({BY_MONTH.expression}) * 100 + day(bar_date)")
 
 
-def by_symbol(spark: SparkSession) -> Partitioning:
-    """Hash buckets of symbols, as many as ``spark.barloom.symbolBuckets`` says."""
-    buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-    return Partitioning(f"symbol_bucket_of_{buckets}", f"pmod(hash(symbol), {buckets})")
-
-
 @dataclass(frozen=True)
 class StoredTable:
     """A plain partitioned Parquet folder, ``<folder>/<name>``, with one writer at a time.
@@ -40,8 +38,7 @@ class StoredTable:
     the table and listed in a note. While the note stands, ``read`` takes them from there, and the
     next update finishes copying them in.
 
-    ``order`` sorts the rows in each file, so that readers can skip row groups. Turn ``rebalance``
-    off for rows that arrive grouped by partition, to save the shuffle that sizes the files.
+    ``order`` sorts the rows in each file, so that readers can skip row groups.
     """
 
     spark: SparkSession
@@ -49,8 +46,29 @@ class StoredTable:
     name: str
     schema: str
     partitioning: Partitioning
-    order: tuple[str, ...] = ("symbol", "bar_date")
-    rebalance: bool = True
+    order: tuple[str, ...] = BAR_KEY
+
+    @classmethod
+    def by_symbol(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        schema: str,
+        order: tuple[str, ...] = BAR_KEY,
+    ) -> "StoredTable":
+        """A table in hash buckets of symbols, which keeps the number it was first written with.
+
+        For a new table that is ``spark.barloom.symbolBuckets``, or else one bucket per core.
+        """
+        cores = max(MIN_DEFAULT_BUCKETS, spark.sparkContext.defaultParallelism)
+        buckets = int(spark.conf.get(BUCKETS_SETTING, str(cores)))
+        for root in (f"{folder}/{name}{STAGED}", f"{folder}/{name}"):
+            for entry in files.list_names(spark, root):
+                if stored := re.match(r"symbol_bucket_of_(\d+)=", entry):
+                    buckets = int(stored[1])
+        partitioning = Partitioning(f"symbol_bucket_of_{buckets}", f"pmod(hash(symbol), {buckets})")
+        return cls(spark, folder, name, schema, partitioning, order)
 
     @property
     def path(self) -> str:
@@ -113,15 +131,15 @@ class StoredTable:
 
     @property
     def _staged(self) -> str:
-        return f"{self.path}.staged"
+        return self.path + STAGED
 
     def _pending(self) -> set[int]:
-        listed, complete, _ = files.read_text(self.spark, f"{self.path}.pending").partition("\n")
+        listed, complete, _ = files.read_text(self.spark, self.path + PENDING).partition("\n")
         return set(map(int, listed.split())) if complete else set()
 
     def _note_pending(self, partitions: Collection[int]) -> None:
         note = " ".join(map(str, sorted(partitions))) + "\n"
-        files.write_text(self.spark, f"{self.path}.pending", note)
+        files.write_text(self.spark, self.path + PENDING, note)
 
     def _publish(self) -> None:
         """Copy the pending partitions into the table. This can be repeated any number of times."""
@@ -159,7 +177,8 @@ class StoredTable:
             *StructType.fromDDL(self.schema).names,
             F.expr(self.partitioning.expression).alias(partition),
         )
-        if self.rebalance and not grouped:
+        if not grouped:
+            # Gives a small partition one file, and spreads a large one over many tasks.
             rows = rows.hint("rebalance", partition)
         writer = rows.sortWithinPartitions(partition, *self.order).write.partitionBy(partition)
         writer.mode(mode).option("partitionOverwriteMode", replacing).parquet(path)

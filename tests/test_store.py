@@ -78,6 +78,15 @@ def test_another_partitioning_is_refused(table):
         replace(table, partitioning=BY_DAY).read()
 
 
+def test_a_table_keeps_its_buckets_when_the_setting_changes(spark, tmp_path, monkeypatch):
+    StoredTable.by_symbol(spark, tmp_path, "values", SCHEMA).overwrite(frame(spark, SCHEMA, BEFORE))
+    monkeypatch.setattr("barloom.sources.store.BUCKETS_SETTING", "spark.barloom.unset")
+    old, new = (StoredTable.by_symbol(spark, tmp_path, name, SCHEMA) for name in ("values", "new"))
+    correct_january_and_empty_february(old)
+    assert sorted(old.read().collect()) == AFTER
+    assert old.partitioning != new.partitioning
+
+
 def test_overwriting_spares_the_rest_of_the_folder(spark, table, tmp_path):
     (tmp_path / "mine.txt").write_text("keep")
     table.overwrite(frame(spark, SCHEMA, []))
