@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from barloom.columns import BASE_MODELS, FEATURES, MODELS, PROBABILITIES
@@ -111,6 +112,18 @@ def test_fits_ignore_test_rows_other_symbols_and_row_order(split, predictions):
     pd.testing.assert_frame_equal(again, expected.reset_index(drop=True), check_exact=True)
 
 
+def test_tasks_that_die_after_their_work_give_the_same_result_on_retry(data, predictions):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up loss of an executor")
+
+    balanced = data.balanced.mapInArrow(die_once, data.balanced.schema)
+    sheet = fit_and_score(balanced, data.scaled)
+    retried = in_order(to_predictions(with_vote(sheet.mapInArrow(die_once, sheet.schema))))
+    pd.testing.assert_frame_equal(retried, predictions, check_exact=True)
+
+
 def test_a_symbol_on_one_side_only_gives_no_prediction(data):
     sheet = fit_and_score(data.balanced.where("symbol = 'UP'"), data.test.where("symbol = 'DOWN'"))
     assert sheet.select("symbol", "knn").distinct().collect() == [("DOWN", None)]
