@@ -150,8 +150,12 @@ class StoredTable:
         self._write(self._load(staged.values()), self.path, "overwrite", "dynamic", grouped=True)
         for value, path in self._partition_folders(self.path).items():
             if value in pending and value not in staged:
-                self._load([]).write.mode("overwrite").parquet(path)
+                self._write_no_rows(path)
         self._note_pending(())
+        self._write_no_rows(self._staged)
+
+    def _write_no_rows(self, path: str) -> None:
+        self._load([]).write.mode("overwrite").parquet(path)
 
     def _partition_folders(self, root: str) -> dict[int, str]:
         folders = {}

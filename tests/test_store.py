@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from barloom.sources.store import BY_DAY, BY_MONTH, StoredTable
+from barloom.sources.store import BY_DAY, BY_MONTH, STAGED, StoredTable
 from barloom.sources.workspace import materialize, run_folder, shared_folder
 from tests.made_up import day, frame
 
@@ -44,6 +44,7 @@ def test_an_update_rewrites_only_the_partitions_it_touches(table):
     correct_january_and_empty_february(table)
     assert sorted(table.read().collect()) == as_other_tools_see_it(table) == AFTER
     assert set(december.iterdir()) == files
+    assert table.spark.read.parquet(table.path + STAGED).isEmpty()
 
 
 def test_a_stop_while_staging_leaves_the_old_table(table):
