@@ -21,6 +21,9 @@ from barloom.operators.scaling import standardize
 from barloom.operators.voting import SCORE_TYPE
 from barloom.sources.workspace import materialize
 
+# Each real row, then those made from it. Unlike ``row_no``, this order costs no extra shuffle.
+EXAMPLE_ORDER = ("base_date", "step")
+
 
 class TrainingData(NamedTuple):
     """All ``scaled`` rows with their ``is_test`` flag, and the ``balanced`` training rows."""
@@ -76,12 +79,14 @@ def fit_and_score(
 
 def as_examples(training: DataFrame) -> DataFrame:
     """What a fit needs from balanced or unbalanced training rows, with keys that order them."""
-    if "base_date" in training.columns:
-        return training.select("symbol", "base_date", "row_no", "target", *FEATURES)
-    return as_examples(training.withColumns({"base_date": F.col("bar_date"), "row_no": F.lit(0)}))
+    if "step" not in training.columns:
+        no_step = F.lit(None).cast("double")
+        training = training.withColumns({"base_date": F.col("bar_date"), "step": no_step})
+    return training.select("symbol", *EXAMPLE_ORDER, "target", *FEATURES)
 
 
 def features_and_classes(examples: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """One symbol's examples in date order, so that a fit never depends on their arrival."""
-    examples = examples.sort_by([("base_date", "ascending"), ("row_no", "ascending")])
+    order = [(name, "ascending") for name in EXAMPLE_ORDER]
+    examples = examples.sort_by(order, null_placement="at_start")
     return feature_matrix(examples), examples["target"].to_numpy()

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from barloom.columns import BAR_KEY, CLASSES, FEATURES, INDICATORS, OHLCV, PRICE_METRICS
 from barloom.functions import formulas
 from barloom.functions.numbers import add_all
+from barloom.functions.series import DAILY
 from barloom.functions.signals import BUY_BELOW, SELL_ABOVE, class_label, rule_signal
 from barloom.operators.indicators import add_indicators, smoothed_indicators
 
 FEATURE_TABLE_COLUMNS = (*BAR_KEY, *OHLCV, *PRICE_METRICS, *INDICATORS, "target", "target_label")
+# The most bars that a moving window of the feature table looks at.
+LONGEST_WINDOW = 52
 
 
 def label_bars(
@@ -34,25 +37,20 @@ def feature_table(
 
     Of the bars' other columns, those in ``also`` are kept.
     """
-    described = add_indicators(
-        smoothed_indicators(bars),
-        formulas.price_shape(),
-        formulas.price_channel(),
-        formulas.price_changes(),
-        formulas.simple_average(length=20),
-        formulas.simple_average(length=50),
-        formulas.volatility(),
-        formulas.volume_ratio(),
-        formulas.stochastic(),
-        formulas.bollinger(),
-        formulas.ichimoku(),
-    )
+    described = _with_window_indicators(smoothed_indicators(bars))
     return _label(described, buy_below, sell_above).select(*FEATURE_TABLE_COLUMNS, *also)
 
 
-def _label(changes: DataFrame, buy_below: float, sell_above: float) -> DataFrame:
-    target = rule_signal(F.col("daily_change_percent"), buy_below, sell_above)
-    return changes.withColumns({"target": target, "target_label": class_label(target)})
+def newest_features(bars: DataFrame) -> DataFrame:
+    """Each symbol's last row of the feature table, followed by its ``n_bars``.
+
+    Only the recursive indicators need the whole history; the windows run on the last bars alone.
+    """
+    n_bars, age = F.count("*").over(DAILY.whole), F.col("n_bars") - F.col("_place")
+    counted = bars.withColumns({"n_bars": n_bars, "_place": DAILY.row_no()})
+    recent = smoothed_indicators(counted).where(age < LONGEST_WINDOW)
+    newest = _with_window_indicators(recent).where(age == 0)
+    return _label(newest, BUY_BELOW, SELL_ABOVE).select(*FEATURE_TABLE_COLUMNS, "n_bars")
 
 
 def complete_rows(features: DataFrame) -> DataFrame:
@@ -79,3 +77,24 @@ def class_shares(rows: DataFrame) -> DataFrame:
         (F.col("n_rows") / add_all(sizes[code] for code in CLASSES)).alias("share"),
         (F.array_max(sizes) - F.col("n_rows")).alias("shortfall"),
     )
+
+
+def _with_window_indicators(bars: DataFrame) -> DataFrame:
+    return add_indicators(
+        bars,
+        formulas.price_shape(),
+        formulas.price_channel(),
+        formulas.price_changes(),
+        formulas.simple_average(length=20),
+        formulas.simple_average(length=50),
+        formulas.volatility(),
+        formulas.volume_ratio(),
+        formulas.stochastic(),
+        formulas.bollinger(),
+        formulas.ichimoku(span=LONGEST_WINDOW),
+    )
+
+
+def _label(changes: DataFrame, buy_below: float, sell_above: float) -> DataFrame:
+    target = rule_signal(F.col("daily_change_percent"), buy_below, sell_above)
+    return changes.withColumns({"target": target, "target_label": class_label(target)})

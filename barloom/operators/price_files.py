@@ -39,11 +39,11 @@ def parse_lines(files: DataFrame, headers: Headers = HEADERS) -> DataFrame:
     return _parsed(lines, headers)
 
 
-def conform(rows: DataFrame, headers: Headers = HEADERS, keep: Sequence[str] = ()) -> DataFrame:
+def conform(rows: DataFrame, headers: Headers = HEADERS) -> DataFrame:
     """Apply the same header and value rules to a frame that already has columns.
 
     This is the way for files too large to be one row: Spark's CSV reader splits them, one layout
-    at a time. The results share a schema, led by the columns in ``keep``, and can be united.
+    at a time. The results share one schema and can be united.
     """
     names = [name.lstrip("\ufeff").strip().lower() for name in rows.columns]
     numbered = [f"_{position}" for position in range(len(names))]
@@ -53,8 +53,7 @@ def conform(rows: DataFrame, headers: Headers = HEADERS, keep: Sequence[str] = (
         return strip(next(present, F.lit(None)).cast("string"))
 
     return rows.toDF(*numbered).select(
-        *(F.col(numbered[rows.columns.index(name)]).alias(name) for name in keep),
-        *(_typed(name, text(candidates)) for name, candidates in headers.items()),
+        *(_typed(name, text(candidates)) for name, candidates in headers.items())
     )
 
 

@@ -43,7 +43,7 @@ DAMAGED_FILES = (
     'note,"Date",adjclose,adj_close,volume\n"a, ""b"", c","01/02/2024",1," 2.5 ","1,200"\n'
     ",02/30/2024,1,2,3\n,2024-01-02 23:00:00-09:00,1,+.5e1,1e999\n,2024-01-031,1,2\n"
     ',0000-01-01,1,2\n5" disk,2024-01-08,1,-0x1F\n,2024-01-09T16:00:00,1,-3.\n,2024-01-10',
-    "timestamp,date,close,close \n2020-01-01,2024-01-02,7,8\n2020-01-01,2024-01-02,0,9\n",
+    "timestamp,date,close,Close\n2020-01-01,2024-01-02,7,8\n2020-01-01,2024-01-02,0,9\n",
 )
 
 

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from barloom.operators.report import build_report
 from barloom.plans.catalogue import QUERIES
+from barloom.plans.inputs import daily_bars
+from barloom.sources.workspace import materialize
 
 # One shuffle picks the latest versions; the others are what the query adds to that.
 SHUFFLES = {
@@ -60,3 +63,19 @@ def test_unused_columns_and_indicators_are_pruned(plan_of):
 
 def test_all_indicators_share_three_sorts(plan_of):
     assert operators(plan_of("model_rows")).count("Sort") == 3
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_the_report_joins_add_no_shuffle_of_the_bars(spark, odd_dir, capsys):
+    predictions = materialize(QUERIES["logged_predictions"](spark, odd_dir))
+    build_report(daily_bars(spark, odd_dir), predictions).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert sum("close_price" in columns for columns in shuffled) == 1
+    assert not any("rsi" in columns for columns in shuffled)
