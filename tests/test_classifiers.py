@@ -1,12 +1,15 @@
 """The numeric steps of the models against brute force. These need no Spark session."""
 
 import math
+import subprocess
+import sys
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark import cloudpickle
 
 from barloom.learning import classifiers
 from barloom.learning.classifiers import CLASSIFIERS, Settings, one_hot
@@ -111,6 +114,16 @@ def test_a_single_training_class_is_always_predicted(name, rows):
     assert (chances.argmax(axis=1) == 2).all()
 
 
+def test_the_classifiers_run_where_the_package_cannot_be_imported():
+    worker = (
+        "import pickle, sys; sys.modules['barloom'] = None;"
+        "models, x, y, how = pickle.load(sys.stdin.buffer);"
+        "[classify(x, y, x, how) for classify in models.values()]"
+    )
+    task = cloudpickle.dumps((CLASSIFIERS, *noisy_classes(20, 1), Settings()))
+    subprocess.run([sys.executable, "-c", worker], input=task, check=True, timeout=120)
+
+
 def test_each_stump_is_the_best_one_for_the_replayed_weights():
     x, y = noisy_classes(60, 6)
     weight = np.full(len(y), 1 / len(y))
