@@ -1,5 +1,7 @@
 """Stored tables stay readable and whole wherever an update stops."""
 
+import subprocess
+import sys
 from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
@@ -110,3 +112,20 @@ def test_a_cluster_must_name_its_shared_folder(master):
     session.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+def test_a_local_session_without_the_setting_gets_a_folder_for_the_life_of_the_process():
+    script = """
+from unittest.mock import Mock
+from barloom.sources.workspace import shared_folder
+session = Mock()
+session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+session.sparkContext.master = "local[2]"
+folder = shared_folder(session)
+session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+open(folder + "/part-0", "w").close()
+print(folder, end="")
+"""
+    root = Path(__file__).parents[1]
+    folder = subprocess.check_output([sys.executable, "-c", script], cwd=root, timeout=120)
+    assert not Path(folder.decode()).exists()
