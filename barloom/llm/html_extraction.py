@@ -21,6 +21,7 @@ from barloom.llm.tree_model import levels_of, marginals
 from barloom.llm.words import slices
 
 BOILERPLATE, FRAME, CONTENT = STATES = range(3)
+TEXT_KINDS = (Kind.TEXT, Kind.TITLE, Kind.HEADING, Kind.PARAGRAPH)
 TRAINING_STEPS = 120
 WEIGHT_DECAY = 1e-4
 # The largest page that is trained on. Extraction reads pages of any size.
@@ -41,10 +42,11 @@ class _Pages:
         self.roots = np.flatnonzero(depths == 0)[self.page]
         self.features = self._features(hints, characters, linked)
 
-    def below(self, values: np.ndarray) -> np.ndarray:
-        """The sum of a value over each node's subtree."""
+    def below(self, values: np.ndarray, cut: np.ndarray | None = None) -> np.ndarray:
+        """The sum of a value over each node's subtree. Nodes that are ``cut`` pass nothing up."""
         sums = values.astype(float)
-        for nodes in reversed(self.levels):
+        for level in reversed(self.levels):
+            nodes = level if cut is None else level[~cut[level]]
             np.add.at(sums, self.parents[nodes], sums[nodes])
         return sums
 
@@ -53,32 +55,39 @@ class _Pages:
         scores = self.features @ weights["nodes"], weights["edges"][self.kinds] + weights["any_edge"]
         return marginals(self.parents, self.levels, *scores)
 
+    def _inside(self, flags: np.ndarray) -> np.ndarray:
+        """Whether a node or one of its ancestors has a flag."""
+        flags = flags.copy()
+        for nodes in self.levels:
+            flags[nodes] |= flags[self.parents[nodes]]
+        return flags
+
     def _features(self, hints: np.ndarray, own: np.ndarray, linked: np.ndarray) -> np.ndarray:
-        size, prose = self.below(own), self.below(own - linked)
         marked = (hints > Hint.CONTENT) | (self.kinds == Kind.MARGIN)
-        # Prose that nothing between it and the node marks as boilerplate.
-        plain = (own - linked).astype(float)
-        for nodes in reversed(self.levels):
-            np.add.at(plain, self.parents[nodes], plain[nodes] * ~marked[nodes])
-        share = np.minimum(plain / (plain[self.roots] + 1), 1)
-        articles = self.below(self.kinds == Kind.ARTICLE)
-        measures = [
+        prose = self.below(own - linked, cut=marked)
+        link_density = 1 - prose / np.maximum(self.below(own, cut=marked), 1)
+        share = np.minimum(prose / (prose[self.roots] + 1), 1)
+        landmark = np.isin(self.kinds, (Kind.ARTICLE, Kind.MAIN)) & ~self._inside(marked)
+        landmarks = self.below(landmark)
+        # How much a wrapper holds tells what it is. The length of a single block says little.
+        wraps = ~np.isin(self.kinds, TEXT_KINDS)
+        of_wrappers = [
             np.log1p(prose) / 4,
-            1 - prose / np.maximum(size, 1),
+            link_density,
             share,
             share > 0.5,
             self.below(self.kinds == Kind.TITLE) > 0,
-            articles > (self.kinds == Kind.ARTICLE),
         ]
-        # How much a wrapper holds tells what it is. The length of a single block says little.
-        wraps = (self.kinds != Kind.TEXT) & ~np.isin(self.kinds, (Kind.HEADING, Kind.PARAGRAPH))
         columns = [
             *(self.kinds == kind for kind in Kind),
+            *(measure * wraps for measure in of_wrappers),
+            link_density * ~wraps,
             hints == Hint.CONTENT,
             hints & Hint.BOILERPLATE > 0,
             hints & Hint.HIDDEN > 0,
-            measures[1] * ~wraps,
-            *(measure * wraps for measure in measures),
+            landmark,
+            landmarks > landmark,
+            (landmarks[self.roots] > 0) & (landmarks == 0) & ~self._inside(landmark),
         ]
         return np.array(columns, float).T
 
@@ -155,6 +164,6 @@ def _states(pages: _Pages, contents: list[set[str]]) -> np.ndarray:
     """Label all nodes from the text blocks. The lowest node above all content is content too."""
     held = pages.below(np.array([text in contents[page] for page, text in zip(pages.page, pages.texts)]))
     states = np.where(held > 0, CONTENT, BOILERPLATE)
-    wraps = ~np.isin(pages.kinds, (Kind.TEXT, Kind.TITLE, Kind.HEADING, Kind.PARAGRAPH, Kind.ROOT))
+    wraps = ~np.isin(pages.kinds, (*TEXT_KINDS, Kind.ROOT))
     states[pages.parents[wraps & (held > 0) & (held == held[pages.roots])]] = FRAME
     return states

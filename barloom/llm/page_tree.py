@@ -130,11 +130,11 @@ class _Reader:
         elif tag == "a":
             self._in_link = True
         elif tag in ("br", "hr"):
-            self._pieces.append(" ")
+            self.end_block()
         elif tag not in VOID_TAGS and tag not in ("html", "body"):
             # An inline element becomes a node only if it may have to be taken out of its block.
             hints = _hints(attributes)
-            if hints > Hint.CONTENT or self._counts[tag] and tag:
+            if hints > Hint.CONTENT or self._counts[tag]:
                 self.end_block()
                 self._push(tag, Kind.CONTAINER, hints)
 
@@ -179,9 +179,8 @@ def _hints(attributes: str) -> int:
     values = {name.lower(): value for name, value in ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     words = {word.lower() for word in NAME_WORD.findall(names)}
+    # The header of a page is boilerplate, but that of an article holds its title.
+    content = not words.isdisjoint(CONTENT_WORDS)
+    boilerplate = not words.isdisjoint(BOILERPLATE_WORDS) or ("header" in words and not content)
     hidden = "hidden" in values or INVISIBLE.search(values.get("style", ""))
-    return (
-        Hint.CONTENT * (not words.isdisjoint(CONTENT_WORDS))
-        + Hint.BOILERPLATE * (not words.isdisjoint(BOILERPLATE_WORDS))
-        + Hint.HIDDEN * bool(hidden)
-    )
+    return Hint.CONTENT * content + Hint.BOILERPLATE * boilerplate + Hint.HIDDEN * bool(hidden)

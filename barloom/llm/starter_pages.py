@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.llm.page_tree import BOILERPLATE_WORDS, CONTENT_WORDS
 
-STYLES = ("elements", "elements", "names", "anonymous")
+# How a page is marked up. A "landmark" page has an article element and no other marks, and a
+# "fragment" is main text and nothing else.
+STYLES = ("elements", "names", "divisions") * 2 + ("elements", "landmark", "table", "fragment")
 
 
-def starter_pages(spark: SparkSession, count: int = 320, seed: int = 42) -> DataFrame:
+def starter_pages(spark: SparkSession, count: int = 500, seed: int = 42) -> DataFrame:
     """``(html, content)`` rows, where ``content`` lists the blocks of the main text."""
     return spark.createDataFrame(made_up_pages(count, seed), "html string, content array<string>")
 
@@ -30,14 +32,27 @@ class _Page:
 
     def __init__(self, random: Random, style: str) -> None:
         self._random, self._style = random, style
+        self._unnamed = style not in ("elements", "names")
+        self._anonymous = style in ("divisions", "table")
         self._content, self._texts = [], 0
 
     def labelled(self) -> tuple[str, list[str]]:
+        html = self._fragment() if self._style == "fragment" else self._whole_page()
+        return html, sorted(self._content, key=lambda text: html.index(text.split()[0]))
+
+    def _fragment(self) -> str:
+        tag, longest = self._random.choice(("p", "span")), self._random.choice((3, 120))
+        blocks = (self._block(tag, 1, longest, True) for _ in range(self._random.randint(1, 2)))
+        return self._wrapped("<br>".join(blocks))
+
+    def _whole_page(self) -> str:
         column = self._maybe(self._advert()) + self._article() + self._maybe(self._comments())
-        if self._random.random() < 0.5:
+        if self._random.random() < 0.4:
             column = self._element("main", CONTENT_WORDS, column)
         columns = [column, self._maybe(self._margin("aside", self._links() + self._blurb()))]
         self._random.shuffle(columns)
+        if self._style == "table":
+            columns = [f"<td>{cell}</td>" for cell in columns]
         name = self._maybe(self._block(self._random.choice(("h1", "div", "p")), 1, 8))
         top = self._margin("header", name + self._maybe(self._margin("nav", self._links()), 0.7))
         body = [
@@ -47,22 +62,27 @@ class _Page:
             self._maybe(self._form(), 0.3),
             self._maybe(self._margin("footer", self._maybe(self._links()) + self._blurb()), 0.9),
         ]
-        return f"<html><body>{self._wrapped(''.join(body))}</body></html>", self._content
+        if self._style == "table":
+            body = ["<table>", *(f"<tr>{row}</tr>" for row in body), "</table>"]
+        return f"<html><body>{self._wrapped(''.join(body))}</body></html>"
 
     def _article(self) -> str:
         # Without marks, only its length tells an article from the rest.
-        anonymous = self._style == "anonymous"
-        longest = 120 if anonymous else self._random.choice((3, 30, 120))
+        longest = 120 if self._anonymous else self._random.choice((3, 30, 120))
         title = self._block("h1", 1, 10, True) if self._random.random() < 0.8 else ""
         if title and self._style == "elements" and self._random.random() < 0.2:
             title = f"<header>{title}</header>"
-        parts = [self._block("p", longest // 2, longest, True) for _ in range(1 + anonymous)]
+        tag, count = self._random.choice(("p", "p", "p", "span")), self._random.randint(1, 2)
+        parts = [self._block(tag, longest // 2, longest, True) + "<br>" for _ in range(count)]
         parts += [self._article_part(longest) for _ in range(self._random.randint(0, 6))]
         self._random.shuffle(parts)
         inside = title + self._wrapped("".join(parts)) + self._maybe(self._comments(), 0.15)
-        if anonymous and self._random.random() < 0.15:
+        if self._anonymous and self._random.random() < (0.5 if self._style == "table" else 0.1):
             return inside
-        return self._element(self._random.choice(("article",) * 3 + ("main",)), CONTENT_WORDS, inside)
+        if self._style == "landmark":
+            return f"<article>{inside}</article>"
+        tag = self._random.choice(("article", "article", "article", "main"))
+        return self._element(tag, CONTENT_WORDS, inside)
 
     def _article_part(self, longest: int) -> str:
         match self._random.randrange(14):
@@ -78,7 +98,7 @@ class _Page:
             case 4:
                 return self._block("div", 1, longest, True)
             case 5:
-                return self._margin("aside", self._links())
+                return self._margin("aside", self._links() if self._unnamed else self._blurb())
             case 6:
                 return self._advert()
             case 7:
@@ -90,7 +110,7 @@ class _Page:
 
     def _comments(self) -> str:
         tag = self._random.choice(("div", "li", "article" if self._style == "elements" else "div"))
-        longest = 25 if self._style == "anonymous" else 150
+        longest = 25 if self._anonymous else 150
         comments = (
             f"<{tag}><a href='/'>{self._text(1, 2)}</a>{self._block('p', 3, longest)}</{tag}>"
             for _ in range(self._random.randint(1, 3))
@@ -98,7 +118,7 @@ class _Page:
         return self._margin("div", self._maybe(self._block("h3", 1, 3)) + "".join(comments))
 
     def _advert(self) -> str:
-        if self._style == "anonymous":
+        if self._unnamed:
             return f"<div><a href='/'>{self._text(2, 12)}</a></div>"
         tag, name = self._random.choice(("div", "div", "p", "span")), self._name(BOILERPLATE_WORDS)
         return f"<{tag} class='{name}'>{self._text(1, 60)}</{tag}>"
@@ -111,14 +131,14 @@ class _Page:
         return self._random.choice((" | ".join(links), f"<ul><li>{'<li>'.join(links)}</ul>"))
 
     def _blurb(self) -> str:
-        longest = 20 if self._style == "anonymous" else 80
+        longest = 20 if self._anonymous else 80
         return self._random.choice((self._text(1, longest), self._block("p", 1, longest)))
 
     def _margin(self, tag: str, inside: str) -> str:
         return self._element(tag, BOILERPLATE_WORDS, inside)
 
     def _element(self, tag: str, names: list[str], inside: str) -> str:
-        if self._style == "anonymous":
+        if self._unnamed:
             return f"<div>{inside}</div>"
         if self._style == "elements" and tag != "div":
             return f"<{tag}>{inside}</{tag}>"
@@ -129,7 +149,10 @@ class _Page:
 
     def _block(self, tag: str, least: int, most: int, content: bool = False) -> str:
         text = self._text(least, most)
-        self._content += [text] * content
+        if content:
+            self._content.append(text)
+        if content and tag in ("h1", "p") and len(text) < 60 and self._random.random() < 0.1:
+            text = f"<a href='/'>{text}</a>"
         return f"<{tag}>{text}</{tag}>"
 
     def _text(self, least: int, most: int) -> str:
