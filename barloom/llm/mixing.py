@@ -42,14 +42,13 @@ def plan_mixture(
 
     Returns per document its ``size`` in words, its source's ``source_size`` and ``target``, the
     words ``taken`` with repeats counted, and its ``source``, ``shard`` and that shard's ``quota``
-    of blocks. The words are taken from ``first_word`` on, going round the document.
+    of blocks.
 
     A null text has size 0. A null source is a source, and sorts last. Rows with the same id,
     source and size are one document; a null id is an id. Other columns are ignored.
     """
-    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(f"[^{SPACES}]+")).cast("long")
     # A struct compares equal to itself even if the source inside is null.
-    sized = docs.select("doc_id", F.struct("source").alias("origin"), size.alias("size"))
+    sized = docs.select("doc_id", F.struct("source").alias("origin"), _size())
     sized = materialize(sized.distinct())
     sources = sized.groupBy("origin").agg(
         F.sum("size").alias("source_size"),
@@ -75,30 +74,28 @@ def mix_documents(
 ) -> DataFrame:
     """The mix itself: a document's row once for each time that ``plan_mixture`` takes it.
 
-    Adds or replaces ``copy`` (from 1) and ``n_words``. Where only a part is taken, ``text`` is cut
-    to those words. Of the rows that count as one document, the one with the first text stands in.
+    Adds or replaces ``copy`` (from 1) and ``n_words``. Where a quota ends inside a document, the
+    ``text`` of its last copy is cut to that many words. Of the rows that count as one document, the
+    one with the first text stands in.
     """
     plan = plan_mixture(docs, weights, mix).where("taken > 0")
-    size, first, end = F.col("size"), F.col("first_word"), F.col("first_word") + F.col("taken")
-    behind = (F.col("copy") - 1) * size
-    parts = plan.withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(end / size)))).select(
+    size, taken = F.col("size"), F.col("taken")
+    copies = plan.withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(taken / size)))).select(
         F.struct("doc_id", "source", "size").alias("key"),
         "copy",
-        F.greatest(first - behind, F.lit(0)).cast("int").alias("start"),
-        F.least(end - behind, size).cast("int").alias("end"),
+        F.least(taken - (F.col("copy") - 1) * size, size).alias("n_words"),
     )
-    words = F.regexp_count("text", F.lit(f"[^{SPACES}]+")).cast("long")
-    key = F.struct("doc_id", "source", words.alias("size"))
+    key = F.struct("doc_id", "source", _size())
     place = F.row_number().over(Window.partitionBy("key").orderBy("row.text"))
     rows = docs.select(key.alias("key"), F.struct("*").alias("row")).withColumn("place", place)
 
-    n_words = F.col("end") - F.col("start")
+    n_words = F.col("n_words")
     spaced_words = F.regexp_extract_all("row.text", F.lit(f"([^{SPACES}]+[{SPACES}]*)"))
-    cut = F.array_join(F.slice(spaced_words, F.col("start") + 1, n_words), "")
+    cut = F.array_join(F.slice(spaced_words, 1, n_words.cast("int")), "")
     text = F.when(n_words < F.col("key.size"), cut).otherwise(F.col("row.text"))
     row = F.col("row").withField("text", text).withField("copy", F.col("copy"))
-    mixed = rows.where("place = 1").join(parts, "key")
-    return mixed.select(F.inline(F.array(row.withField("n_words", n_words))))
+    mixed = rows.where("place = 1").join(copies, "key")
+    return mixed.select(row.withField("n_words", n_words).alias("row")).select("row.*")
 
 
 def apportion(
@@ -132,6 +129,11 @@ def apportion(
     return seated.select(*parties.columns, (F.col("sure") + F.zeroifnull("won")).alias(seats))
 
 
+def _size() -> Column:
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(f"[^{SPACES}]+"))
+    return words.cast("long").alias("size")
+
+
 def _with_weights(sources: DataFrame, weights: DataFrame | Sequence[float]) -> DataFrame:
     if isinstance(weights, DataFrame):
         by_origin = weights.groupBy(F.struct("source").alias("origin"))
@@ -188,5 +190,4 @@ def _select_blocks(dealt: DataFrame, mix: Mix) -> DataFrame:
         "origin.source",
         "shard",
         "quota",
-        F.when(beyond > 0, size - beyond).otherwise(0).alias("first_word"),
     )
