@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.reply_trees import NODE, depth_first_order
+from barloom.llm.tasks import summarise
 from barloom.sources.workspace import materialize
 
 QUOTE_MARKS = r"[ \t]*+>[> \t]*+"
@@ -85,9 +86,7 @@ def _parents(messages: DataFrame) -> DataFrame:
     """The ``parent`` of each message that has one, and the ``quote_level`` that shows it."""
     passages = materialize(_passages(messages))
     # One author per passage, so that a line which everybody repeats joins to a single row.
-    authors = (
-        passages.where("level = 0").groupBy("tree", "hash").agg(F.min("node").alias("parent"))
-    )
+    authors = summarise(passages.where("level = 0"), ["tree", "hash"], parent=F.min("node"))
     strongest = F.max(F.struct(-F.col("level"), "length", "parent", "level"))
     return (
         passages.where("level > 0")

@@ -1,6 +1,6 @@
-"""Ways of moving data between Spark and the numeric code in its tasks."""
+"""Spark steps that several corpus operators share."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,18 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
 
 
+def summarise(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """One row of aggregates per key, to be joined to a table in which a key may be hot.
+
+    Adaptive execution splits a hot key over many tasks only if both sides of the join come straight
+    from a shuffle. Restating the keys makes Spark shuffle the small summary once more, so they do.
+    """
+    restated = {key: F.when(F.col("_rows") > 0, F.col(key)) for key in keys}
+    measures = (measure.alias(name) for name, measure in aggregates.items())
+    summary = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *measures)
+    return summary.withColumns(restated).drop("_rows")
+
+
 def sum_over_tasks(
     rows: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, pa.RecordBatch], None]
 ) -> np.ndarray:
