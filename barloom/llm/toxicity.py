@@ -21,9 +21,11 @@ from barloom.llm.words import slices, unroll
 WINDOW_WORDS = 96
 STRIDE_WORDS = 80
 WINDOWS_PER_PASS = 512
+TERMS_PER_PASS = 2**14
 HIDDEN_UNITS = 8
 EMBEDDING_ROWS = 2**12
 EMBEDDING_SIZE = 2
+INPUTS = 2 * EMBEDDING_SIZE + EVIDENCE_FEATURES
 
 TRAINING_STAGES = 3
 STEPS_PER_STAGE = 80
@@ -61,7 +63,10 @@ class _Windows:
 
     def logits(self, weights: Weights) -> np.ndarray:
         """The network's output for every window."""
-        inputs = self.inputs(weights, np.arange(len(self.word_rows)))
+        terms = np.arange(len(self.word_rows))
+        inputs = np.empty((INPUTS, len(terms)), np.float32)
+        for part in np.array_split(terms, 1 + len(terms) // TERMS_PER_PASS):
+            inputs[:, part] = self.inputs(weights, part)
         logits = np.empty(len(self.texts))
         for start in range(0, len(logits), WINDOWS_PER_PASS):
             part = slice(start, start + WINDOWS_PER_PASS)
@@ -111,7 +116,7 @@ def fit_toxicity(examples: Examples, seed: int = 42) -> ToxicityModel:
     windows = _windows(examples.texts, evidence, examples.labels)
 
     random = np.random.default_rng(seed)
-    weights = initial_weights(2 * EMBEDDING_SIZE + EVIDENCE_FEATURES, HIDDEN_UNITS, random)
+    weights = initial_weights(INPUTS, HIDDEN_UNITS, random)
     for table in ("words", "grams"):
         weights[table] = np.zeros((EMBEDDING_SIZE, EMBEDDING_ROWS), np.float32)
     optimiser = Adam(weights)
