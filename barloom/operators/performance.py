@@ -103,25 +103,36 @@ def best_strategies(summary: DataFrame, count: int = 10) -> DataFrame:
 def combine_portfolios(signals: DataFrame, capital: float = CAPITAL) -> DataFrame:
     """The sum of all symbols' portfolios on every date, each carried over its gaps.
 
-    Only changes are added up per date, so no grid of symbols and dates is built, and the running
-    total that follows has one row per trading day however many symbols there are.
+    A portfolio counts on the calendar days up to its next signal. Those past their last signal are
+    kept in a running total, which has one row per day however many symbols there are. Nothing is
+    ever subtracted, so one absurd close leaves no rounding error behind.
     """
-    calendar = Series(keys=()).so_far
+    days_before = Series(keys=()).earlier
+    is_last, is_own_day = F.col("next_date").isNull(), F.col("day") == F.col("bar_date")
+    until = F.coalesce(F.date_sub("next_date", 1), "bar_date")
+    levels = {
+        "n_symbols": F.lit(1),
+        "n_invested": F.col("position"),
+        "total_value": F.col("portfolio_value"),
+    }
+    totals = {
+        name: F.col(name) + F.zeroifnull(F.sum(f"last_{name}").over(days_before)) for name in levels
+    }
     return (
         with_equity(signals, capital=capital)
-        .groupBy("bar_date")
+        .withColumn("next_date", F.lead("bar_date").over(DAILY.window))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff(until, "bar_date"))))
+        .withColumn("day", F.date_add("bar_date", "offset"))
+        .groupBy("day")
         .agg(
-            F.count_if(F.col("profit_loss").isNull()).alias("joined"),
-            F.sum(F.col("position") - F.col("previous_position")).alias("net_buys"),
-            F.count_if(is_trade()).alias("n_trades"),
-            F.sum(F.coalesce("profit_loss", "portfolio_value")).alias("added_value"),
-        )
-        .select(
-            "bar_date",
-            F.sum("joined").over(calendar).alias("n_symbols"),
-            F.sum("net_buys").over(calendar).alias("n_invested"),
-            "n_trades",
-            F.sum("added_value").over(calendar).alias("total_value"),
+            F.bool_or(is_own_day).alias("has_signal"),
+            F.count_if(is_own_day & is_trade()).alias("n_trades"),
+            *(F.sum(level).alias(name) for name, level in levels.items()),
+            *(F.sum(F.when(is_last, levels[name])).alias(f"last_{name}") for name in levels),
         )
+        .where("has_signal")
+        .withColumnRenamed("day", "bar_date")
+        .withColumns(totals)
+        .select("bar_date", "n_symbols", "n_invested", "n_trades", "total_value")
         .withColumn("total_return", F.col("total_value") / (capital * F.col("n_symbols")) - 1)
     )
