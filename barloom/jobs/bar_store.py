@@ -10,7 +10,7 @@ from barloom.columns import BAR_KEY
 from barloom.operators.versions import has_valid_prices, latest, rejected_bars
 from barloom.sources.store import BY_MONTH, StoredTable
 from barloom.sources.tables import DAILY_BARS
-from barloom.sources.workspace import materialize
+from barloom.sources.workspace import cached, materialize
 
 
 class BarStore:
@@ -24,9 +24,9 @@ class BarStore:
 
     def ingest(self, downloads: DataFrame) -> None:
         """Replace both tables by the content of ``downloads``."""
-        current = materialize(latest(downloads, BAR_KEY, "fetched_at"))
-        self.bars.overwrite(current.where(has_valid_prices()))
-        self.quarantine.overwrite(rejected_bars(current))
+        with cached(latest(downloads, BAR_KEY, "fetched_at")) as current:
+            self.bars.overwrite(current.where(has_valid_prices()))
+            self.quarantine.overwrite(rejected_bars(current))
 
     def merge(self, load: DataFrame) -> None:
         """Take in more downloads, in any order.
@@ -34,16 +34,13 @@ class BarStore:
         A day's winning row is either in the load or stays in its table, so a merge that stopped
         between the two tables can simply be repeated.
         """
-        days = load.select(*BAR_KEY).distinct()
-
-        def current(bars: DataFrame, quarantined: DataFrame) -> DataFrame:
-            versions = bars.unionByName(quarantined.drop("reason")).unionByName(load)
-            return latest(versions, BAR_KEY, "fetched_at")
-
-        bars = self.bars.matching(days)
-        self.quarantine.merge(days, lambda stored: rejected_bars(current(bars, stored)))
-        rejected = self.quarantine.matching(days)
-        self.bars.merge(days, lambda stored: current(stored, rejected).where(has_valid_prices()))
+        with cached(latest(load, BAR_KEY, "fetched_at")) as arrived:
+            months = self.bars.partitions_of(arrived)
+            stored = self.bars.read(months).union(self.quarantine.read(months).drop("reason"))
+            # Fixed in a checkpoint, since the files that it comes from are about to be replaced.
+            current = materialize(latest(stored.unionByName(arrived), BAR_KEY, "fetched_at"))
+        self.quarantine.update(months, lambda _: rejected_bars(current))
+        self.bars.update(months, lambda _: current.where(has_valid_prices()))
 
     def read_range(self, symbols: Collection[str], first: date, last: date) -> DataFrame:
         """The bars of some symbols between two days, both included. Other months are not opened."""

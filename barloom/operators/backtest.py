@@ -20,6 +20,14 @@ CAPITAL = 100.0
 TRADING_DAYS = 252
 # Added to the deviation of returns, so that a strategy that never trades has Sharpe ratio 0.
 DEVIATION_FLOOR = 1e-10
+# All that a backtest remembers of the signals up to one, besides that signal's close.
+PORTFOLIO_STATE = {
+    "position": "int",
+    "n_trades": "bigint",
+    "portfolio_value": "double",
+    "running_peak": "double",
+    "max_drawdown": "double",
+}
 
 
 def wanted_position(signal: Column) -> Column:
@@ -43,7 +51,7 @@ def with_equity(
     signals: DataFrame,
     series: Series = DAILY,
     signal: str = "signal_code",
-    capital: float = CAPITAL,
+    capital: float | Column = CAPITAL,
 ) -> DataFrame:
     """Add the portfolio after each row: position, cash, holdings, value, returns and profit.
 
@@ -86,6 +94,27 @@ def with_drawdowns(equity: DataFrame, series: Series = DAILY) -> DataFrame:
     ).withColumn("max_drawdown", F.max("drawdown").over(series.so_far))
 
 
+def advance_portfolios(signals: DataFrame, capital: float = CAPITAL) -> DataFrame:
+    """Fill in the ``PORTFOLIO_STATE`` after each daily signal.
+
+    If a symbol's first row has its state filled in, the backtest continues from there.
+    """
+    is_new = F.col("_resumed_as").isNull()
+    resumed_as = F.when(F.col("position") == 1, BUY).when(F.col("position") == 0, SELL)
+    start = F.coalesce(F.first("portfolio_value").over(DAILY.so_far), F.lit(capital))
+    trades = F.when(is_new, is_trade().cast("bigint")).otherwise(F.col("n_trades"))
+    peak = F.max(F.greatest("running_peak", "portfolio_value")).over(DAILY.so_far)
+    fall = 1 - F.col("portfolio_value") / F.col("running_peak")
+    return (
+        signals.withColumns({"_resumed_as": resumed_as, "_start": start})
+        .withColumn("_signal", F.coalesce("_resumed_as", "signal_code"))
+        .transform(with_equity, DAILY, "_signal", F.col("_start"))
+        .withColumns({"n_trades": F.sum(trades).over(DAILY.so_far), "running_peak": peak})
+        .withColumn("max_drawdown", F.max(F.greatest("max_drawdown", fall)).over(DAILY.so_far))
+        .select(signals.columns)
+    )
+
+
 def performance_measures(
     series: Series = DAILY, capital: float = CAPITAL, over: WindowSpec | None = None
 ) -> dict[str, Column]:

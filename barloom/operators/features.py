@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from barloom.columns import BAR_KEY, CLASSES, FEATURES, INDICATORS, OHLCV, PRICE_METRICS
 from barloom.functions import formulas
 from barloom.functions.numbers import add_all
-from barloom.functions.series import DAILY
 from barloom.functions.signals import BUY_BELOW, SELL_ABOVE, class_label, rule_signal
-from barloom.operators.indicators import add_indicators, smoothed_indicators
+from barloom.operators.indicators import add_indicators, read_smoothers, smoothed_indicators
 
 FEATURE_TABLE_COLUMNS = (*BAR_KEY, *OHLCV, *PRICE_METRICS, *INDICATORS, "target", "target_label")
 # The most bars that a moving window of the feature table looks at.
@@ -41,16 +40,13 @@ def feature_table(
     return _label(described, buy_below, sell_above).select(*FEATURE_TABLE_COLUMNS, *also)
 
 
-def newest_features(bars: DataFrame) -> DataFrame:
-    """Each symbol's last row of the feature table, followed by its ``n_bars``.
+def features_from_smoothers(bars: DataFrame, *also: str) -> DataFrame:
+    """The feature table of bars that carry their ``SMOOTHER_STATE``, with the columns in ``also``.
 
-    Only the recursive indicators need the whole history; the windows run on the last bars alone.
+    A row is right if the bars of its ``LONGEST_WINDOW`` are there; older ones are not needed.
     """
-    n_bars, age = F.count("*").over(DAILY.whole), F.col("n_bars") - F.col("_place")
-    counted = bars.withColumns({"n_bars": n_bars, "_place": DAILY.row_no()})
-    recent = smoothed_indicators(counted).where(age < LONGEST_WINDOW)
-    newest = _with_window_indicators(recent).where(age == 0)
-    return _label(newest, BUY_BELOW, SELL_ABOVE).select(*FEATURE_TABLE_COLUMNS, "n_bars")
+    described = _with_window_indicators(read_smoothers(bars))
+    return _label(described, BUY_BELOW, SELL_ABOVE).select(*FEATURE_TABLE_COLUMNS, *also)
 
 
 def complete_rows(features: DataFrame) -> DataFrame:

@@ -5,12 +5,16 @@ All windows of a ``Series`` share one shuffle, and Spark drops those that go uns
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.formulas import Indicator, true_range
 from barloom.functions.series import DAILY, Series
-from barloom.operators.smoothing import Smoothing, horizon, smooth
+from barloom.operators.smoothing import Smoothing, smooth
+
+AVERAGES = ("fast_average", "slow_average", "mean_gain", "mean_loss", "mean_range", "macd_average")
+# All that the recursive indicators remember of the bars up to one, besides that bar's close.
+SMOOTHER_STATE = {"bar_no": "bigint", **dict.fromkeys((*AVERAGES, "strength"), "double")}
 
 
 def add_indicators(bars: DataFrame, *indicators: Indicator) -> DataFrame:
@@ -37,13 +41,6 @@ class Periods:
     rsi: int = 14
     atr: int = 14
 
-    @property
-    def memory(self) -> int:
-        """How many earlier bars can still affect a result in double precision."""
-        spans = (self.fast, self.slow, self.signal)
-        slowest = min(span_alpha(max(spans)), 1 / self.rsi, 1 / self.atr)
-        return horizon(slowest) + max(self.slow + self.signal, self.rsi, self.atr)
-
 
 def smoothed_indicators(
     bars: DataFrame, series: Series = DAILY, periods: Periods = Periods()
@@ -53,34 +50,62 @@ def smoothed_indicators(
     They are built together because they share their sorts; select the ones you need. Each is
     null while it warms up, except ATR, which is 0.
     """
-    row_no, close = F.col("_row_no"), F.col("close_price")
-    fast, slow, gain, loss = F.col("_fast"), F.col("_slow"), F.col("_gain"), F.col("_loss")
-    inputs = {"_row_no": series.row_no(), "_previous_close": series.previous(close)}
-    move = close - F.col("_previous_close")
+    unknown = {name: F.lit(None).cast(kind) for name, kind in SMOOTHER_STATE.items()}
+    numbered = bars.withColumns({**unknown, "bar_no": series.row_no()})
+    return read_smoothers(advance_smoothers(numbered, series, periods), periods)
+
+
+def advance_smoothers(
+    bars: DataFrame, series: Series = DAILY, periods: Periods = Periods()
+) -> DataFrame:
+    """Fill in the ``SMOOTHER_STATE`` after each numbered bar, and add its ``true_range``.
+
+    A series that does not begin with bar 1 must begin with a bar whose state is filled in.
+    """
+    close, previous = F.col("close_price"), F.col("_previous_close")
+    move, macd = close - previous, F.col("fast_average") - F.col("slow_average")
+
+    def average(name: str, value: Column, alpha: float, **seed: int) -> dict[str, Smoothing]:
+        return {name: Smoothing(value, alpha, carried=F.col(name), **seed)}
+
     of_prices = {
-        "_fast": Smoothing(close, span_alpha(periods.fast)),
-        "_slow": Smoothing(close, span_alpha(periods.slow)),
-        "_gain": Smoothing(F.greatest(move, F.lit(0.0)), 1 / periods.rsi),
-        "_loss": Smoothing(F.greatest(-move, F.lit(0.0)), 1 / periods.rsi),
-        "_range": Smoothing(F.col("true_range"), 1 / periods.atr, seed_rows=periods.atr),
+        **average("fast_average", close, span_alpha(periods.fast)),
+        **average("slow_average", close, span_alpha(periods.slow)),
+        **average("mean_gain", F.greatest(move, F.lit(0.0)), 1 / periods.rsi),
+        **average("mean_loss", F.greatest(-move, F.lit(0.0)), 1 / periods.rsi),
+        **average("mean_range", F.col("true_range"), 1 / periods.atr, seed_rows=periods.atr),
     }
-    of_macd = {"_signal": Smoothing(fast - slow, span_alpha(periods.signal), periods.slow)}
-    signal = F.when(row_no >= periods.slow + periods.signal - 1, F.col("_signal"))
-    strength = F.when(loss == 0, 100.0).otherwise(100 - 100 / (1 + F.try_divide(gain, loss)))
+    of_macd = average("macd_average", macd, span_alpha(periods.signal), first_row=periods.slow)
+    # While the close stands still, gain and loss shrink alike until both underflow. Their ratio is
+    # therefore taken only where it can change.
+    moved = ~close.eqNullSafe(previous)
+    fresh = F.when(moved, relative_strength(F.col("mean_gain"), F.col("mean_loss")))
+    strength = F.last(F.coalesce("strength", fresh), ignorenulls=True).over(series.so_far)
     return (
-        bars.withColumns(inputs)
-        .withColumn("true_range", true_range(F.col("_previous_close")))
-        .transform(smooth, series, row_no, of_prices, of_macd)
-        .withColumns(
-            {
-                f"ema_{periods.fast}": F.when(row_no >= periods.fast, fast),
-                f"ema_{periods.slow}": F.when(row_no >= periods.slow, slow),
-                "macd": F.when(row_no >= periods.slow, fast - slow),
-                "macd_signal": signal,
-                "macd_histogram": fast - slow - signal,
-                "rsi": F.when(row_no >= periods.rsi, strength),
-                "atr": F.coalesce("_range", F.lit(0.0)),
-            }
-        )
-        .drop(*inputs, *of_prices, *of_macd)
+        bars.withColumn("_previous_close", series.previous(close))
+        .withColumn("true_range", true_range(previous))
+        .transform(smooth, series, F.col("bar_no"), of_prices, of_macd)
+        .withColumn("strength", strength)
+        .drop("_previous_close")
     )
+
+
+def read_smoothers(bars: DataFrame, periods: Periods = Periods()) -> DataFrame:
+    """Replace the ``SMOOTHER_STATE`` by the indicators that it stands for."""
+    bar_no, fast, slow = F.col("bar_no"), F.col("fast_average"), F.col("slow_average")
+    signal = F.when(bar_no >= periods.slow + periods.signal - 1, F.col("macd_average"))
+    indicators = {
+        f"ema_{periods.fast}": F.when(bar_no >= periods.fast, fast),
+        f"ema_{periods.slow}": F.when(bar_no >= periods.slow, slow),
+        "macd": F.when(bar_no >= periods.slow, fast - slow),
+        "macd_signal": signal,
+        "macd_histogram": fast - slow - signal,
+        "rsi": F.when(bar_no >= periods.rsi, F.col("strength")),
+        "atr": F.when(bar_no >= periods.atr, F.col("mean_range")).otherwise(0.0),
+    }
+    return bars.withColumns(indicators).drop(*SMOOTHER_STATE)
+
+
+def relative_strength(gain: Column, loss: Column) -> Column:
+    """The RSI of a smoothed gain and loss; 100 if there is no loss."""
+    return F.when(loss == 0, 100.0).otherwise(100 - 100 / (1 + F.try_divide(gain, loss)))

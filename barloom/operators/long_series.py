@@ -2,12 +2,22 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions import formulas
+from barloom.functions.numbers import add_all
 from barloom.functions.series import INTRADAY, Series
-from barloom.operators.indicators import Periods, add_indicators, smoothed_indicators
+from barloom.operators.indicators import (
+    AVERAGES,
+    Periods,
+    add_indicators,
+    advance_smoothers,
+    read_smoothers,
+    relative_strength,
+    span_alpha,
+)
 from barloom.sources.workspace import materialize
 
 # With a short look-back this stays below the 4,096 rows that a window buffers in plain memory.
@@ -30,15 +40,8 @@ def in_segments(
     the undivided series, provided that no row depends on more than ``look_back`` earlier ones.
     """
     size = segment_rows or max(MIN_SEGMENT_ROWS, SEGMENT_TO_LOOK_BACK * look_back)
-    home = F.floor(F.col("_position") / size)
-    last_reached = F.floor((F.col("_position") + look_back) / size)
-    return (
-        number_rows(bars, series, "_position")
-        .withColumn("_segment", F.explode(F.sequence(home, last_reached)))
-        .transform(compute, series.within("_segment"))
-        .where(F.col("_segment") == home)
-        .drop("_position", "_segment")
-    )
+    segments = _segments(bars, series, size, look_back)
+    return _without_copies(compute(segments, series.within("_segment")))
 
 
 def number_rows(bars: DataFrame, series: Series, name: str) -> DataFrame:
@@ -84,13 +87,79 @@ def long_window_indicators(bars: DataFrame, segment_rows: int | None = None) ->
 def long_smoothed_indicators(
     bars: DataFrame, periods: Periods = Periods(), segment_rows: int | None = None
 ) -> DataFrame:
-    """Add the recursive indicators to intraday bars.
+    """Add the recursive indicators to intraday bars, as one pass over each series would.
 
-    A segment looks back to where a bar's weight has underflowed to exactly zero, about ten
-    thousand bars, so it loses nothing that a single pass over the whole series would keep.
+    The recursions are linear. So each segment first sums up what its own bars add, a pass over
+    these summaries gives the state at every border, and each segment continues from there.
     """
+    size = segment_rows or MIN_SEGMENT_ROWS
+    if size < periods.slow:
+        raise ValueError(f"A segment needs at least {periods.slow} rows")
+    segments, series = _segments(bars, INTRADAY, size, 1), INTRADAY.within("_segment")
+
+    def advance(rows: DataFrame, start: Callable[[str], Column]) -> DataFrame:
+        carried = {name: F.when(F.col("_is_copy"), start(name)) for name in (*AVERAGES, "strength")}
+        numbered = rows.withColumns({"bar_no": F.col("_position") + 1, **carried})
+        return advance_smoothers(numbered, series, periods)
+
+    borders = _border_states(advance(segments, lambda _: F.lit(0.0)), periods, size)
+    continued = advance(segments.join(borders.hint("shuffle_hash"), [*series.keys], "left"), F.col)
+    return read_smoothers(_without_copies(continued), periods)
+
+
+def _segments(bars: DataFrame, series: Series, size: int, look_back: int) -> DataFrame:
+    home = F.floor(F.col("_position") / size)
+    last_reached = F.floor((F.col("_position") + look_back) / size)
+    return (
+        number_rows(bars, series, "_position")
+        .withColumn("_segment", F.explode(F.sequence(home, last_reached)))
+        .withColumn("_is_copy", F.col("_segment") != home)
+    )
+
+
+def _without_copies(segments: DataFrame) -> DataFrame:
+    return segments.where("NOT _is_copy").drop("_position", "_segment", "_is_copy")
+
+
+def _border_states(from_zero: DataFrame, periods: Periods, size: int) -> DataFrame:
+    """The state with which each segment begins, given segments that each began from zero."""
+    chain = Series(INTRADAY.keys, "_segment")
+    close = F.col("close_price")
+    moved = ~close.eqNullSafe(INTRADAY.within("_segment").previous(close)) & ~F.col("_is_copy")
+    ends = (
+        from_zero.withColumn("moved_at", F.when(moved, F.col("_position") % size + 1))
+        .groupBy(*chain.keys, "_segment")
+        .agg(
+            *(F.max_by(name, "bar_no").alias(name) for name in AVERAGES),
+            *(F.max_by(f"mean_{side}", "moved_at").alias(side) for side in ("gain", "loss")),
+            F.max("moved_at").alias("moved_at"),
+        )
+    )
+    terms: dict[str, list[Column]] = {name: [] for name in AVERAGES}
+    passed_on, back = np.eye(len(AVERAGES)), 0
+    while passed_on.any():
+        for to, source in np.argwhere(passed_on):
+            earlier = F.lag(AVERAGES[source], back, 0.0).over(chain.window)
+            terms[AVERAGES[to]].append(earlier * float(passed_on[to, source]))
+        back += 1
+        passed_on = np.linalg.matrix_power(_one_step(periods), back * size)
+
+    fading = F.pow(1 - 1 / periods.rsi, "moved_at")
+    at_last_move = relative_strength(
+        *(F.col(side) + chain.previous(f"mean_{side}", 0.0) * fading for side in ("gain", "loss"))
+    )
+    return ends.withColumns({name: add_all(parts) for name, parts in terms.items()}).select(
+        *chain.keys,
+        *AVERAGES,
+        F.last(at_last_move, ignorenulls=True).over(chain.so_far).alias("strength"),
+        (F.col("_segment") + 1).alias("_segment"),
+    )
 
-    def compute(segments: DataFrame, series: Series) -> DataFrame:
-        return smoothed_indicators(segments, series, periods)
 
-    return in_segments(bars, compute, periods.memory, segment_rows=segment_rows)
+def _one_step(periods: Periods) -> np.ndarray:
+    """What the ``AVERAGES`` pass on to each other from one bar to the next."""
+    fast, slow, signal = map(span_alpha, (periods.fast, periods.slow, periods.signal))
+    alphas = np.array([fast, slow, 1 / periods.rsi, 1 / periods.rsi, 1 / periods.atr, signal])
+    step = np.diag(1 - alphas)
+    step[-1, :2] = signal * (1 - fast), -signal * (1 - slow)
+    return step

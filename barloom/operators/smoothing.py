@@ -26,12 +26,16 @@ SCALE_EXPONENT = 460
 
 @dataclass(frozen=True)
 class Smoothing:
-    """One recursion. It starts as the mean of ``seed_rows`` values, the first on ``first_row``."""
+    """One recursion. It starts as the mean of ``seed_rows`` values, the first on ``first_row``.
+
+    To continue an earlier run, begin with that run's last row, and give its result as ``carried``.
+    """
 
     value: Column
     alpha: float
     first_row: int = 1
     seed_rows: int = 1
+    carried: Column | None = None
 
     def __post_init__(self) -> None:
         if not 0 < self.alpha < 1:
@@ -50,11 +54,12 @@ class Smoothing:
     def contribution(self, row_no: Column) -> Column:
         """What a row adds. Seed rows are weighted to sum to their mean once they have decayed."""
         seed_weight = F.pow(self.decay, row_no - self.seeded_on) / self.seed_rows
-        return (
+        added = (
             F.when(row_no > self.seeded_on, self.value * self.alpha)
             .when(row_no >= self.first_row, self.value * seed_weight)
             .otherwise(0.0)
         )
+        return added if self.carried is None else F.coalesce(self.carried, added)
 
 
 def horizon(alpha: float) -> int:
@@ -65,10 +70,10 @@ def horizon(alpha: float) -> int:
 def smooth(
     rows: DataFrame, series: Series, row_no: Column, *stages: Mapping[str, Smoothing]
 ) -> DataFrame:
-    """Add one column per smoothing, null before its seed is complete.
+    """Add one column per smoothing. Before its seed is complete, it holds only a partial sum.
 
-    ``row_no`` numbers each series from 1, and values must be present from ``first_row`` on. A
-    stage may smooth the results of earlier stages. All share one sort and add no shuffle.
+    ``row_no`` counts from the start of each series, and values must be present from ``first_row``
+    on. A stage may smooth the results of earlier stages. All share one sort and add no shuffle.
     """
     fastest = max(smoothing.alpha for stage in stages for smoothing in stage.values())
     half = max(1, int(SCALE_EXPONENT / -math.log1p(-fastest)))
@@ -98,7 +103,7 @@ def _smooth_blocks(
             block_end = F.max_by(own_part, "_step").over(by_block.rangeBetween(-back, -back))
             passed_on = F.coalesce(block_end, F.lit(0.0)) * smoothing.decay ** (length * (back - 1))
             result += passed_on * since_block_start
-        results[name] = F.when(row_no >= smoothing.seeded_on, result)
+        results[name] = result
     for step in (scales, own_parts, results):
         rows = rows.withColumns(step)
     return rows.drop(*scales, *own_parts)

@@ -4,12 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.columns import BAR_KEY
 from barloom.functions.series import INTRADAY
 from barloom.operators.features import design_matrix, feature_table, label_bars
 from barloom.operators.versions import valid_bars, valid_signals
+from barloom.sources.store import BY_MONTH, StoredTable
 from barloom.sources.tables import DAILY_BARS, INTRADAY_BARS, TRADE_SIGNALS
-from barloom.sources.workspace import materialize
+from barloom.sources.workspace import run_folder
 
 # Look-backs end here unless a caller says otherwise. A fixed day keeps results repeatable.
 AS_OF = date(2025, 6, 30)
@@ -32,9 +32,12 @@ def trade_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_signals(TRADE_SIGNALS.read(spark, data_dir))
 
 
-def fixed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bar's label as it is now, computed once for a stream to join again and again."""
-    return materialize(label_bars(daily_bars(spark, data_dir)).select(*BAR_KEY, "target"))
+def fixed_labels(spark: SparkSession, data_dir: str) -> StoredTable:
+    """Every bar's label as it is now, stored by month for a stream to look up again and again."""
+    schema = "symbol string, bar_date date, target int"
+    labels = StoredTable(spark, run_folder(spark, "labels"), "labels", schema, BY_MONTH)
+    labels.overwrite(label_bars(daily_bars(spark, data_dir)))
+    return labels
 
 
 def design_rows(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:

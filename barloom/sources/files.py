@@ -12,6 +12,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A path the way Spark reports it: absolute, and with its file system."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def read_text(spark: SparkSession, file: str) -> str:
     """The content of a small file; empty if it does not exist."""
     file_system, path = _locate(spark, file)

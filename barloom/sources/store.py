@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +13,22 @@ from barloom.columns import BAR_KEY
 from barloom.sources import files
 
 BUCKETS_SETTING = "spark.barloom.symbolBuckets"
-MIN_DEFAULT_BUCKETS = 16
+# A history has about so many months, so a table by month needs so many times fewer buckets.
+USUAL_MONTHS = 64
 # What is appended to a table's path for its staged partitions, and for the note that lists them.
 STAGED, PENDING = ".staged", ".pending"
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A partition column, and the SQL that derives its integer value from a row."""
+    """A partition column, and the SQL that derives its integer value from a row.
+
+    Where symbols are hashed into ``buckets``, the value's remainder by that number is the bucket.
+    """
 
     name: str
     expression: str
+    buckets: int = 1
 
 
 BY_MONTH = Partitioning("bar_month", "year(bar_date) * 100 + month(bar_date)")
@@ -56,18 +62,24 @@ class StoredTable:
         name: str,
         schema: str,
         order: tuple[str, ...] = BAR_KEY,
+        month_of: str | None = None,
     ) -> "StoredTable":
         """A table in hash buckets of symbols, which keeps the number it was first written with.
 
-        For a new table that is ``spark.barloom.symbolBuckets``, or else one bucket per core.
+        With ``month_of``, each month of that column has its own buckets. A new table has
+        ``spark.barloom.symbolBuckets`` of them, or else about as many partitions as a shuffle.
         """
-        cores = max(MIN_DEFAULT_BUCKETS, spark.sparkContext.defaultParallelism)
-        buckets = int(spark.conf.get(BUCKETS_SETTING, str(cores)))
+        column = "month_bucket_of_" if month_of else "symbol_bucket_of_"
+        usual = ceil(_shuffle_partitions(spark) / (USUAL_MONTHS if month_of else 1))
+        buckets = int(spark.conf.get(BUCKETS_SETTING, str(usual)))
         for root in (f"{folder}/{name}{STAGED}", f"{folder}/{name}"):
             for entry in files.list_names(spark, root):
-                if stored := re.match(r"symbol_bucket_of_(\d+)=", entry):
+                if stored := re.match(rf"{column}(\d+)=", entry):
                     buckets = int(stored[1])
-        partitioning = Partitioning(f"symbol_bucket_of_{buckets}", f"pmod(hash(symbol), {buckets})")
+        value = f"pmod(hash(symbol), {buckets})"
+        if month_of:
+            value += f" + (year({month_of}) * 12L + month({month_of}) - 1) * {buckets}"
+        partitioning = Partitioning(f"{column}{buckets}", value, buckets)
         return cls(spark, folder, name, schema, partitioning, order)
 
     @property
@@ -77,16 +89,21 @@ class StoredTable:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. A table never written is empty."""
+        folders = self.partitions().items()
+        return self._load(
+            [path for value, path in folders if partitions is None or value in partitions]
+        )
+
+    def partitions(self) -> dict[int, str]:
+        """The partitions that exist, and the folders that hold them just now."""
         folders, pending = self._partition_folders(self.path), self._pending()
         if pending:
             folders = {value: path for value, path in folders.items() if value not in pending}
             folders |= self._partition_folders(self._staged)
-        return self._load(
-            [path for value, path in folders.items() if partitions is None or value in partitions]
-        )
+        return folders
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that rows fall into: at most all buckets, or all days of the calendar."""
+        """The partitions that rows fall into: at most all buckets of all calendar months."""
         values = rows.selectExpr(self.partitioning.expression).distinct()
         return {row[0] for row in values.collect()}
 
@@ -94,10 +111,15 @@ class StoredTable:
         """The rows that agree with some row of ``scope`` in all its columns."""
         return self.read(self.partitions_of(scope)).join(scope, scope.columns, "left_semi")
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table. After a stop, run it again."""
+    def lined_up(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows by symbol in such a way that each task holds a part of one bucket only."""
+        buckets = self.partitioning.buckets
+        return rows.repartition(ceil(_shuffle_partitions(self.spark) / buckets) * buckets, "symbol")
+
+    def overwrite(self, rows: DataFrame, lined_up: bool = False) -> None:
+        """Replace the whole table; after a stop, run it again. Rows ``lined_up`` stay in place."""
         self._note_pending(())
-        self._write(rows, self.path, "overwrite", "static")
+        self._write(rows, self.path, "overwrite", "static", grouped=lined_up)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files. Repeating this after a stop can store them twice."""
@@ -186,3 +208,7 @@ class StoredTable:
             rows = rows.hint("rebalance", partition)
         writer = rows.sortWithinPartitions(partition, *self.order).write.partitionBy(partition)
         writer.mode(mode).option("partitionOverwriteMode", replacing).parquet(path)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -6,6 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 PRICE_FIELDS = "open_price double, high_price double, low_price double, close_price double"
+BATCH_BYTES_SETTING = "spark.barloom.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 64 * 2**30
+
+
+def batch_limit(spark: SparkSession, files_per_batch: int | None = None) -> dict[str, int]:
+    """Options that let a file stream work through a backlog in bounded batches, losing nothing."""
+    if files_per_batch is not None:
+        return {"maxFilesPerTrigger": files_per_batch}
+    size = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    return {"maxBytesPerTrigger": int(size)}
 
 
 @dataclass(frozen=True)
@@ -23,9 +33,7 @@ class InputTable:
         self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
     ) -> DataFrame:
         """The table as a stream of its files, both those present and those still to come."""
-        reader = spark.readStream.schema(self.schema)
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = spark.readStream.schema(self.schema).options(**batch_limit(spark, files_per_batch))
         # A file stream refuses the plain path of a single file, but accepts a pattern for it.
         folder = re.sub(r"([*?\[\]{}])", r"\\\1", str(data_dir))
         return reader.parquet(f"{folder}/{{{self.name}.parquet}}")

@@ -1,5 +1,6 @@
 """The history from which incremental jobs recompute whatever a late or corrected row affects."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,10 @@ from barloom.operators.versions import latest
 from barloom.sources import files
 from barloom.sources.store import StoredTable
 
+# A partition's files are merged once they come from so many loads.
 COMPACT_EVERY = 50
+# The files of one write differ in their first number only.
+PART_FILE = re.compile(r"part-\d+-([0-9a-f-]{36})")
 
 
 @dataclass(frozen=True)
@@ -23,18 +27,15 @@ class VersionLog:
     keys: tuple[str, ...]
     version: str
 
-    def reset(self, rows: DataFrame) -> None:
-        """Start again from ``rows``."""
-        self.table.overwrite(self._latest(rows))
-
     def record(self, rows: DataFrame) -> None:
-        """Add a load, and now and then merge the files of the partitions that it falls into."""
+        """Add a load, and merge the files of those of its partitions that have gathered many."""
+        stored = self.table.partitions()
         self.table.append(self._latest(rows))
-        counter = f"{self.table.path}.loads"
-        loads = int(files.read_text(self.table.spark, counter) or 0) + 1
-        if loads % COMPACT_EVERY == 0:
-            self.table.update(self.table.partitions_of(rows), self._latest)
-        files.write_text(self.table.spark, counter, str(loads))
+        grown = self.table.partitions_of(rows) & stored.keys() if stored else set()
+        folders = self.table.partitions()
+        crowded = {value for value in grown if self._loads(folders[value]) >= COMPACT_EVERY}
+        if crowded:
+            self.table.update(crowded, self._latest)
 
     def current(self, scope: DataFrame) -> DataFrame:
         """The latest version of every row that matches ``scope``."""
@@ -42,3 +43,7 @@ class VersionLog:
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.keys, self.version)
+
+    def _loads(self, folder: str) -> int:
+        parts = map(PART_FILE.match, files.list_names(self.table.spark, folder))
+        return len({part[1] for part in parts if part})

@@ -31,12 +31,14 @@ class DailyRollup(RecomputedTable):
     """Daily bars from a stream of intraday bars. A batch recomputes only its symbols' days.
 
     A log divided ``BY_DAY`` suits a live feed, whose batches touch few days. ``BY_MONTH`` suits a
-    backfill, whose batches span years and would otherwise write thousands of small files.
+    backfill, whose batches span years and would otherwise write thousands of small files. Its
+    files are sorted by day, and the scan skips the days that a batch does not touch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, log_by: Partitioning = BY_DAY) -> None:
         schema = f"{INTRADAY_BARS.schema}, bar_date date"
-        seconds = StoredTable(spark, folder, "daily_rollup_log", schema, log_by)
+        by_day = ("bar_date", "symbol")
+        seconds = StoredTable(spark, folder, "daily_rollup_log", schema, log_by, by_day)
         log = VersionLog(seconds, (*BAR_KEY, "bar_time"), "fetched_at")
         super().__init__(folder, "daily_rollup", log, BAR_KEY)
         self.table = StoredTable(spark, folder, "daily_rollup", ROLLUP_SCHEMA, BY_MONTH)
@@ -45,7 +47,9 @@ class DailyRollup(RecomputedTable):
         super().apply(with_bar_date(batch))
 
     def recompute(self, touched: DataFrame, current: DataFrame) -> None:
-        self.table.replace(touched, roll_up_to_days(current.where(has_valid_prices())))
+        days = [row.bar_date for row in touched.select("bar_date").distinct().collect()]
+        bars = current.where(F.col("bar_date").isin(days) & has_valid_prices())
+        self.table.replace(touched, roll_up_to_days(bars))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -54,17 +58,18 @@ class DailyRollup(RecomputedTable):
 class ModelAccuracy(RecomputedTable):
     """Each base model's held-out accuracy by month, from a stream of scores and fixed ``labels``.
 
-    A batch recounts its symbols' months; the figures are then summed from the stored counts.
+    A batch recounts its symbols' months, and opens only those of the labels, which are stored
+    ``BY_MONTH``. The figures are then summed from the stored counts.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, labels: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, folder: str, labels: StoredTable) -> None:
         scope = ("symbol", "month_start")
         months = Partitioning("month", "year(month_start) * 100 + month(month_start)")
         years = Partitioning("year", "year(month_start)")
         scores = StoredTable(spark, folder, "model_accuracy_log", SCORE_SCHEMA, months)
         log = VersionLog(scores, (*scope, "bar_date", "model_name"), "scored_at")
         super().__init__(folder, "model_accuracy", log, scope)
-        self.labels = labels.select(*BAR_KEY, "target")
+        self.labels = labels
         self.tallies = StoredTable(spark, folder, "model_tallies", TALLY_SCHEMA, years, scope)
         self.table = StoredTable(
             spark, folder, "model_accuracy", ACCURACY_SCHEMA, years, ("month_start",)
@@ -76,10 +81,11 @@ class ModelAccuracy(RecomputedTable):
 
     def recompute(self, touched: DataFrame, current: DataFrame) -> None:
         prediction = likeliest_class([F.col(name) for name in PROBABILITIES], LOGGED_TOLERANCE)
+        labels = self.labels.read(self.log.table.partitions_of(touched))
         predictions = (
             current.dropna(subset=list(PROBABILITIES))
             .withColumn("prediction", prediction)
-            .join(self.labels, list(BAR_KEY))
+            .join(labels, list(BAR_KEY))
         )
         self.tallies.replace(touched, monthly_tallies(predictions))
 

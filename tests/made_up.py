@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.columns import BASE_MODELS, FEATURES
@@ -105,6 +106,18 @@ def frame(spark: SparkSession, table: InputTable | str, rows: Sequence[tuple]) -
     return spark.createDataFrame(as_arrow(schema, rows), schema)
 
 
+def counted(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them have been computed so far."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads
+
+
 def write_rows(data_dir: Path, table: InputTable, rows: Sequence[tuple]) -> Path:
     """Add a file with the rows to a table's folder, and return that folder."""
     folder = data_dir / f"{table.name}.parquet"

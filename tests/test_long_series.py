@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.series import INTRADAY, Series
 from barloom.operators.backtest import is_trade, with_drawdowns, with_equity
+from barloom.operators.indicators import smoothed_indicators
 from barloom.operators.intraday import backtest_by_day, with_bar_date
 from barloom.operators.long_series import (
     in_segments,
@@ -103,3 +104,17 @@ def test_chained_days_equal_one_backtest(ragged, threshold):
         )
     )
     assert_same_rows(backtest_by_day(ragged, -threshold, threshold), expected)
+
+
+def test_the_rsi_stands_still_with_the_close_across_many_segments(spark):
+    moving = walk(300, 6, step=0.001)
+    rows = frame(spark, INTRADAY_BARS, bars("A", moving + moving[-1:] * 50_000, seconds([50_300])))
+    rsi = long_smoothed_indicators(rows).select("bar_time", "rsi").toArrow().sort_by("bar_time")
+    move = pd.Series(moving).diff().fillna(0)
+    gain, loss = (recursion(side.clip(lower=0), 1 / 14).iloc[-1] for side in (move, -move))
+    np.testing.assert_allclose(rsi["rsi"][299:], 100 * gain / (gain + loss), rtol=1e-12)
+
+
+def test_segment_size_does_not_change_recursive_indicators(ragged):
+    undivided = smoothed_indicators(ragged, INTRADAY)
+    assert_same_rows(long_smoothed_indicators(ragged, segment_rows=150), undivided)

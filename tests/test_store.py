@@ -9,7 +9,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from barloom.sources.store import BY_DAY, BY_MONTH, STAGED, StoredTable
+from barloom.sources.store import BUCKETS_SETTING, BY_DAY, BY_MONTH, STAGED, StoredTable
 from barloom.sources.workspace import materialize, run_folder, shared_folder
 from tests.made_up import day, frame
 
@@ -81,9 +81,9 @@ def test_another_partitioning_is_refused(table):
         replace(table, partitioning=BY_DAY).read()
 
 
-def test_a_table_keeps_its_buckets_when_the_setting_changes(spark, tmp_path, monkeypatch):
+def test_a_table_keeps_its_buckets_when_the_setting_changes(spark, tmp_path, setting):
     StoredTable.by_symbol(spark, tmp_path, "values", SCHEMA).overwrite(frame(spark, SCHEMA, BEFORE))
-    monkeypatch.setattr("barloom.sources.store.BUCKETS_SETTING", "spark.barloom.unset")
+    setting(BUCKETS_SETTING, 7)
     old, new = (StoredTable.by_symbol(spark, tmp_path, name, SCHEMA) for name in ("values", "new"))
     correct_january_and_empty_february(old)
     assert sorted(old.read().collect()) == AFTER

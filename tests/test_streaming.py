@@ -64,8 +64,7 @@ def test_an_invalid_correction_outranks_a_valid_version_that_arrives_later(spark
     assert [row.fetched_at for row in live.store.quarantine.read().collect()] == [LATER]
 
 
-def test_a_late_bar_withdraws_an_alert_and_the_log_is_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("barloom.sources.version_log.COMPACT_EVERY", 2)
+def test_a_late_bar_withdraws_an_alert_and_a_repeated_one_is_stored_once(spark, tmp_path):
     live = SignalAlerts(spark, str(tmp_path / "live"))
 
     def alerts_after(*rows):
@@ -76,7 +75,7 @@ def test_a_late_bar_withdraws_an_alert_and_the_log_is_compacted(spark, tmp_path,
     first, late, last = bar("A", day(0), 100), bar("A", day(1), 100.7), bar("A", day(2), 101.4)
     assert alerts_after(first, last) == [(day(2), day(0), "Sell")]
     assert alerts_after(late, first) == []
-    assert len(pq.read_table(live.log.table.path)) == 3
+    assert len(pq.read_table(live.ledger.table.path)) == 3
 
 
 def test_a_table_that_is_one_file_can_be_streamed(spark, supplied, tmp_path):
