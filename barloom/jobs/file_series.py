@@ -2,8 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.columns import BAR_KEY
-from barloom.operators.price_files import newest_lines, parse_lines, unusable_lines, usable_lines
+from barloom.operators.price_files import (
+    newest_lines,
+    parse_lines,
+    unlabelled_files,
+    unusable_lines,
+    usable_lines,
+)
 from barloom.sources.store import StoredTable
 from barloom.sources.tables import PRICE_FIELDS
 from barloom.sources.workspace import cached
@@ -13,34 +18,45 @@ SERIES_SCHEMA = (
     " saved_at timestamp_ntz, line_no int"
 )
 QUARANTINE_SCHEMA = (
-    "file_id bigint, file_name string, symbol string, line_no int, line string, reason string"
+    "file_id bigint, file_name string, symbol string, saved_at timestamp_ntz, line_no int,"
+    " line string, reason string"
 )
 
 
 class FileSeries:
-    """The merged ``series``, where the newest file wins, and a ``quarantine`` of dropped lines."""
+    """The merged ``series``, where the newest file wins, and a ``quarantine`` of what is dropped.
+
+    The quarantine has the unusable lines, and one row for each file without a symbol. A new file
+    rewrites only the months that it covers, in its symbol's bucket.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.series = StoredTable.by_symbol(spark, folder, "file_series", SERIES_SCHEMA)
+        self.series = StoredTable.by_symbol(
+            spark, folder, "file_series", SERIES_SCHEMA, month_of="bar_date"
+        )
         self.quarantine = StoredTable.by_symbol(
-            spark, folder, "line_quarantine", QUARANTINE_SCHEMA, ("file_id", "line_no")
+            spark, folder, "line_quarantine", QUARANTINE_SCHEMA, ("file_id", "line_no"), "saved_at"
         )
 
     def rebuild(self, files: DataFrame) -> None:
         """Replace both tables by the content of ``files``."""
-        with cached(parse_lines(files)) as lines:
+        with cached(parse_lines(files.where("symbol IS NOT NULL"))) as lines:
             self.series.overwrite(newest_lines(usable_lines(lines)))
-            self.quarantine.overwrite(unusable_lines(lines))
+            self.quarantine.overwrite(unusable_lines(lines).union(unlabelled_files(files)))
 
     def merge(self, files: DataFrame) -> None:
         """Take in more files. Neither their order nor repetition matters."""
-        with cached(parse_lines(files)) as lines:
-            usable, dropped = usable_lines(lines), unusable_lines(lines)
-            self.series.merge(
-                usable.select(*BAR_KEY).distinct(),
-                lambda stored: newest_lines(stored.unionByName(usable.select(*stored.columns))),
+        with cached(files), cached(parse_lines(files.where("symbol IS NOT NULL"))) as lines:
+            usable = usable_lines(lines)
+            dropped = unusable_lines(lines).union(unlabelled_files(files))
+            self.series.update(
+                self.series.partitions_of(usable),
+                lambda stored: newest_lines(stored.union(usable.select(stored.columns))),
+            )
+            self.quarantine.update(
+                self.quarantine.partitions_of(dropped),
+                lambda stored: stored.unionByName(dropped).distinct(),
             )
-            self.quarantine.replace(dropped.select("symbol", "file_id").distinct(), dropped)
 
     def read(self) -> DataFrame:
         """The merged bars, each with the ``file_id`` that it came from."""

@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 from barloom.columns import BAR_KEY, OHLCV
 from barloom.operators.quotes import EXPORT_DAYS, watchlist_quotes
-from barloom.sources.csv_files import read_csv, write_csv, write_csv_per_symbol
+from barloom.sources.csv_files import (
+    label_written_files,
+    read_csv,
+    read_labels,
+    write_csv,
+    write_csv_per_symbol,
+)
 from barloom.sources.workspace import materialize
 
 PER_SYMBOL = "quotes_per_symbol"
 COMBINED = "quotes_combined"
+LABELS = "quote_labels"
 # The exported columns, in order, and their headers.
 HEADERS = {
     "bar_date": "date",
@@ -44,6 +51,12 @@ def export_quotes(
     write_csv_per_symbol(rows, folder, PER_SYMBOL, "date")
 
 
+def export_labels(watchlist: DataFrame, folder: str) -> DataFrame:
+    """Write ``LABELS``, which names the symbol of each ``PER_SYMBOL`` file, and read it back."""
+    labels = label_written_files(watchlist, f"{folder}/{PER_SYMBOL}")
+    return read_labels(watchlist.sparkSession, write_csv(labels, folder, LABELS, ["file"]))
+
+
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``PER_SYMBOL`` or ``COMBINED`` back as bars."""
     columns = {header: column for column, header in HEADERS.items()}

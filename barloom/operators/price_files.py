@@ -58,8 +58,8 @@ def conform(rows: DataFrame, headers: Headers = HEADERS) -> DataFrame:
 
 
 def usable_lines(lines: DataFrame) -> DataFrame:
-    """The lines that have both a date and a close."""
-    return lines.dropna(subset=["bar_date", "close_price"])
+    """The lines that have a symbol, a date and a close."""
+    return lines.dropna(subset=["symbol", "bar_date", "close_price"])
 
 
 def unusable_lines(lines: DataFrame) -> DataFrame:
@@ -72,6 +72,16 @@ def unusable_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def unlabelled_files(files: DataFrame) -> DataFrame:
+    """The files without a symbol, in the form of ``unusable_lines``: one row each, with no line."""
+    return files.where("symbol IS NULL").select(
+        *FILE_COLUMNS,
+        F.lit(None).cast("int").alias("line_no"),
+        F.lit(None).cast("string").alias("line"),
+        F.lit("the file has no label").alias("reason"),
+    )
+
+
 def newest_lines(lines: DataFrame) -> DataFrame:
     """Per symbol and day, the last line of the newest file, taken as a whole."""
     newest = F.max(F.struct(*LINE_PRECEDENCE, *OHLCV)).alias("newest")
@@ -102,11 +112,11 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
 
 
-def close_points(files: DataFrame) -> DataFrame:
-    """The points of each file's close chart, numbered in date order."""
+def close_points(files: DataFrame, *also: str) -> DataFrame:
+    """The points of each file's close chart, numbered in date order, with the columns ``also``."""
     point_no = F.row_number().over(Window.partitionBy("file_id").orderBy("bar_date", "line_no"))
     return usable_lines(parse_lines(files)).select(
-        "file_id", "symbol", point_no.alias("point_no"), "bar_date", "close_price"
+        "file_id", "symbol", point_no.alias("point_no"), *also, "bar_date", "close_price"
     )
 
 

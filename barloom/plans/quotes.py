@@ -4,9 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.jobs.close_series import read_close_series
 from barloom.jobs.quote_export import (
     COMBINED,
     PER_SYMBOL,
+    export_labels,
     export_quotes,
     read_export,
     summarize_export,
@@ -32,6 +34,13 @@ def export_quotes_combined(spark: SparkSession, data_dir: str, as_of: date = AS_
     return summarize_export(read_export(spark, folder, COMBINED), watchlist)
 
 
+def exported_close_series(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Export the quotes per symbol with a list of labels, and read back their close series."""
+    folder, watchlist = run_folder(spark, "quotes"), WATCHLIST.read(spark, data_dir)
+    export_quotes(RAW_QUOTES.read(spark, data_dir), watchlist, folder, as_of, combined=False)
+    return read_close_series(f"{folder}/{PER_SYMBOL}", export_labels(watchlist, folder), folder)
+
+
 def adjust_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes as bars that are adjusted for splits and dividends."""
     return adjust(current_quotes(RAW_QUOTES.read(spark, data_dir)))

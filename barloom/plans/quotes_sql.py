@@ -24,6 +24,14 @@ FROM watchlist LEFT JOIN ({EXPORT_QUOTES_PER_SYMBOL}) USING (symbol)
 GROUP BY symbol, ticker
 """
 
+EXPORTED_CLOSE_SERIES = f"""
+SELECT symbol, (count(close_price) OVER by_date)::INT AS point_no,
+    (1 + row_number() OVER by_date)::INT AS line_no, bar_date, close_price
+FROM ({EXPORT_QUOTES_PER_SYMBOL})
+WINDOW by_date AS (PARTITION BY symbol ORDER BY bar_date)
+QUALIFY close_price IS NOT NULL
+"""
+
 ADJUST_PRICES = f"""
 SELECT ticker, bar_date, factor, open_price * factor AS open_price,
     high_price * factor AS high_price, low_price * factor AS low_price, adj_close AS close_price,

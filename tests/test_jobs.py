@@ -9,7 +9,7 @@ from barloom.jobs.feature_store import FeatureStore
 from barloom.jobs.file_series import FileSeries
 from barloom.jobs.price_history import PriceHistory
 from barloom.jobs.quote_export import COMBINED, PER_SYMBOL, export_quotes, read_export
-from barloom.operators.features import feature_table
+from barloom.operators.features import feature_table, features_from_smoothers
 from barloom.operators.versions import valid_bars
 from barloom.sources.tables import DAILY_BARS, PRICE_FILES, RAW_QUOTES, WATCHLIST
 from tests.comparing import assert_same_rows
@@ -60,11 +60,11 @@ def test_a_refresh_recomputes_the_loaded_symbols_only(spark, tmp_path, monkeypat
 
     recomputed = set()
 
-    def watched_feature_table(rows):
+    def watched_features(rows, *also):
         recomputed.update(row.symbol for row in rows.collect())
-        return feature_table(rows)
+        return features_from_smoothers(rows, *also)
 
-    monkeypatch.setattr("barloom.jobs.feature_store.feature_table", watched_feature_table)
+    monkeypatch.setattr("barloom.jobs.feature_store.features_from_smoothers", watched_features)
     for _ in range(2):
         store.refresh(frame(spark, DAILY_BARS, load))
     assert recomputed == {"A"}
@@ -85,7 +85,7 @@ def test_the_newest_usable_line_wins_and_a_rerun_doubles_nothing(spark, tmp_path
     merged = store.read().select("close_price", "volume", "file_id")
     assert sorted(merged.collect()) == [(1, 5, 9), (4, None, 2)]
     assert store.quarantine.read().collect() == [
-        (2, "c.csv", "A", 4, "2024-01-03,n/a", "no readable close")
+        (2, "c.csv", "A", LATER, 4, "2024-01-03,n/a", "no readable close")
     ]
 
 

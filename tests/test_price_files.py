@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from barloom.columns import OHLCV
 from barloom.functions.parsing import parse_date, parse_number, split_fields, unquote
+from barloom.jobs.close_series import UNLABELLED, read_close_series
 from barloom.operators.price_files import parse_lines, unusable_lines, usable_lines
-from barloom.sources.csv_files import read_large_price_files, read_price_folder
+from barloom.sources.csv_files import LABEL_SCHEMA, read_large_price_files, read_price_folder
 from barloom.sources.tables import PRICE_FILES
 from tests.comparing import assert_same_rows
 from tests.made_up import DAMAGED_FILES, LATER, frame
@@ -81,7 +82,8 @@ def test_large_files_are_read_by_the_same_rules(spark, tmp_path):
     for path, text in zip(paths.values(), DAMAGED_FILES[-3:]):
         path.write_bytes(text.encode())
     split = usable_lines(read_large_price_files(spark, paths))
-    whole = usable_lines(parse_lines(read_price_folder(spark, tmp_path)))
+    labels = frame(spark, LABEL_SCHEMA, [(path.name, symbol) for symbol, path in paths.items()])
+    whole = usable_lines(parse_lines(read_price_folder(spark, tmp_path, labels)))
     assert split.count() == 8
     assert_same_rows(split, whole.select(*split.columns))
 
@@ -92,8 +94,26 @@ def test_a_folder_of_files_with_different_layouts(spark, tmp_path):
     (tmp_path / "old" / "A B.QX.csv").write_bytes(b"note,adjclose,timestamp\n\xff,3,01/05/2024\n")
     (tmp_path / "EMPTY.csv").write_text("")
     (tmp_path / "notes.txt").write_text("date,close\n2024-01-02,1\n")
-    lines = parse_lines(read_price_folder(spark, tmp_path))
+    names = {"OIL_2y_daily.csv": "OIL", "old/A B.QX.csv": "A B.QX", "notes.txt": "NOTES"}
+    labels = frame(spark, LABEL_SCHEMA, list(names.items()))
+    lines = parse_lines(read_price_folder(spark, tmp_path, labels))
     assert sorted(lines.select("symbol", "bar_date", "close_price").collect()) == [
         ("A B.QX", date(2024, 1, 5), 3),
         ("OIL", date(2024, 1, 2), 70.5),
     ]
+
+
+def test_similar_names_stay_apart_and_a_file_without_a_label_is_set_aside(spark, tmp_path):
+    inbox = tmp_path / "in, box"
+    inbox.mkdir()
+    names = {"BRK_A.csv": "BRK_A", "BRK_B.csv": "BRK_B", "UP.CSV": "007"}
+    for close, name in enumerate([*names, "STRAY.csv"]):
+        (inbox / name).write_text(f"date,close\n2024-01-03,n/a\n2024-01-02,{close}\n")
+    labels = frame(spark, LABEL_SCHEMA, list(names.items()))
+    for _ in range(2):
+        points = read_close_series(str(inbox), labels, str(tmp_path))
+    assert points.orderBy("close_price").collect() == [
+        (symbol, 1, 3, date(2024, 1, 2), close) for close, symbol in enumerate(names.values())
+    ]
+    set_aside = spark.read.csv(str(tmp_path / UNLABELLED), header=True)
+    assert set_aside.collect() == [("STRAY.csv", "the file has no label")]
