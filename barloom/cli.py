@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 from barloom.columns import BAR_KEY, MODELS
 from barloom.jobs.analysis import Analysis, analyse, export_report
 from barloom.jobs.bar_store import BarStore
+from barloom.jobs.close_series import read_close_series
 from barloom.jobs.feature_store import FeatureStore
 from barloom.jobs.price_history import PriceHistory
-from barloom.jobs.quote_export import COMBINED, export_quotes, read_export, summarize_export
+from barloom.jobs.quote_export import (
+    COMBINED,
+    export_labels,
+    export_quotes,
+    read_export,
+    summarize_export,
+)
 from barloom.jobs.saved_models import SavedModels
 from barloom.operators.history import ANALYSIS_DAYS, select_history
 from barloom.operators.quotes import EXPORT_DAYS
@@ -21,7 +28,7 @@ from barloom.plans.catalogue import QUERIES
 from barloom.plans.inputs import design_rows, fixed_labels
 from barloom.session import create_session
 from barloom.sources import tables
-from barloom.sources.csv_files import read_price_folder, write_csv
+from barloom.sources.csv_files import read_labels, read_price_folder, write_csv
 from barloom.streaming.per_symbol import IndicatorBoard, ModelSignals, Portfolios, SignalAlerts
 from barloom.streaming.rollups import DailyRollup, ModelAccuracy
 from barloom.streaming.stores import LiveBars, LiveFileSeries
@@ -50,6 +57,7 @@ def run_quote_export(spark: SparkSession, args: Namespace) -> None:
     quotes = tables.RAW_QUOTES.read(spark, args.data)
     watchlist = tables.WATCHLIST.read(spark, args.data)
     export_quotes(quotes, watchlist, args.output, args.as_of, args.days or EXPORT_DAYS)
+    export_labels(watchlist, args.output)
     summarize_export(read_export(spark, args.output, COMBINED), watchlist).show()
 
 
@@ -70,18 +78,25 @@ def run_refresh(spark: SparkSession, args: Namespace) -> None:
 
 def run_file_merge(spark: SparkSession, args: Namespace) -> None:
     """Merge the CSV files that are new in the data folder into the stored daily series."""
-    arrivals = read_price_folder(spark, args.data, stream=True)
+    arrivals = read_price_folder(spark, args.data, read_labels(spark, args.labels), stream=True)
     LiveFileSeries(spark, args.output).start(arrivals, args.every).awaitTermination()
 
 
+def run_close_series(spark: SparkSession, args: Namespace) -> None:
+    """Write the close chart series of the labelled CSV files in the data folder."""
+    points = read_close_series(args.data, read_labels(spark, args.labels), args.output)
+    write_csv(points, args.output, "close_series", ["symbol", "point_no"])
+
+
 def run_training(spark: SparkSession, args: Namespace) -> None:
-    """Fit and save a forest per symbol on the days before the as-of date."""
+    """Fit and save a model per symbol on the days before the as-of date."""
     rows = design_rows(spark, args.data).where(F.col("bar_date") < args.as_of)
-    SavedModels(spark, args.output).train(rows)
+    saved = SavedModels(spark, args.output)
+    (saved.train_winners if args.best else saved.train)(rows)
 
 
 def run_scoring(spark: SparkSession, args: Namespace) -> None:
-    """Score the days from the as-of date on with the saved forests, and write them as CSV."""
+    """Score the days from the as-of date on with the saved models, and write them as CSV."""
     rows = design_rows(spark, args.data).where(F.col("bar_date") >= args.as_of)
     write_csv(SavedModels(spark, args.output).score(rows), args.output, "signals", BAR_KEY)
 
@@ -124,6 +139,8 @@ ARGUMENTS = {
     "--data": {"required": True, "help": "folder of the input"},
     "--conf": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "Spark setting"},
     "--output": {"required": True, "help": "folder in which the job keeps its results"},
+    "--labels": {"required": True, "help": "CSV list of 'file,symbol', with paths below --data"},
+    "--best": {"action": "store_true", "help": "save the best of five models, not a forest"},
     "--save-as": {"help": "new Parquet folder for the result"},
     "--symbols": {"nargs": "+", "help": "default: the watchlist"},
     "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
@@ -147,8 +164,9 @@ COMMANDS = {
     "ingest": (run_ingest, "--output"),
     "upsert": (run_upsert, "--output"),
     "refresh": (run_refresh, "--output"),
-    "merge-files": (run_file_merge, "--output --every"),
-    "train": (run_training, "--output --as-of"),
+    "merge-files": (run_file_merge, "--labels --output --every"),
+    "close-series": (run_close_series, "--labels --output"),
+    "train": (run_training, "--output --as-of --best"),
     "score": (run_scoring, "--output --as-of"),
     "stream": (run_stream, "stream --output --as-of --every --files-per-batch"),
     "query": (run_query, "query --save-as"),

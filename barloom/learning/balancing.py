@@ -6,13 +6,14 @@ Only the nearest few leave the task; the pairs of a class are never shuffled.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.columns import FEATURES, SEED
+from barloom.columns import CLASSES, FEATURES, SEED
 from barloom.functions.draws import uniform
 from barloom.functions.series import DAILY
-from barloom.learning.groups import apply_to_groups, apply_to_pairs
+from barloom.learning.groups import apply_to_groups
 from barloom.learning.vectors import NEIGHBOURS, feature_matrix, nearest
 
 CLASS_KEY = ("symbol", "target")
@@ -20,6 +21,10 @@ NEIGHBOUR_SCHEMA = (
     "symbol string, bar_date date, target int, neighbour_rank int, neighbour_date date,"
     " distance double"
 )
+BALANCED_SCHEMA = (
+    "symbol string, target int, row_no bigint, is_synthetic boolean, base_date date,"
+    f" neighbour_date date, step double, {', '.join(f'{name} double' for name in FEATURES)}"
+)
 
 
 def class_neighbours(training: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -48,60 +53,73 @@ def balance_classes(training: DataFrame, k: int = NEIGHBOURS, seed: int = SEED)
     A synthetic row lies ``step`` of the way from an original (``base_date``) to one of that row's
     ``k`` class neighbours (``neighbour_date``). A row alone in its class is copied. ``row_no``
     numbers a class's originals by date, and then its synthetic rows.
+
+    Rows that are already partitioned by symbol are read once and not shuffled again.
     """
-    members = training.select(*CLASS_KEY, "bar_date", *FEATURES)
-    originals = members.select(
-        *CLASS_KEY,
-        DAILY.within("target").row_no().cast("bigint").alias("row_no"),
-        F.lit(False).alias("is_synthetic"),
-        F.col("bar_date").alias("base_date"),
-        F.lit(None).cast("date").alias("neighbour_date"),
-        F.lit(None).cast("double").alias("step"),
-        *FEATURES,
-    )
+    members = with_draws(training.select(*CLASS_KEY, "bar_date", *FEATURES), k, seed)
+    return members.groupBy("symbol").applyInArrow(lambda rows: synthesize(rows, k), BALANCED_SCHEMA)
 
-    def interpolate(draws: pa.Table, members: pa.Table) -> pa.Table:
-        members = members.sort_by("bar_date")
-        x = feature_matrix(members)
-        base = partner = draws["base"].to_numpy()
-        if len(x) > 1:
-            drawn, again = np.unique(base, return_inverse=True)
-            neighbours, _ = nearest(x[drawn], x, k, own=drawn)
-            partner = neighbours[again, draws["rank"].to_numpy()]
-        between = x[base] + draws["step"].to_numpy()[:, None] * (x[partner] - x[base])
-        return pa.table(
-            {
-                **{name: draws[name] for name in (*CLASS_KEY, "row_no", "step")},
-                "is_synthetic": np.ones(len(base), bool),
-                "base_date": members["bar_date"].take(base),
-                "neighbour_date": members["bar_date"].take(partner),
-                **dict(zip(FEATURES, between.T)),
-            }
-        )
 
-    draws = _draw_synthetic_rows(members, k, seed)
-    return originals.unionByName(
-        apply_to_pairs(draws, members, CLASS_KEY, interpolate, originals.schema.toNullable())
-    )
+def with_draws(rows: DataFrame, k: int = NEIGHBOURS, seed: int = SEED) -> DataFrame:
+    """Add ``draws`` to one row of each symbol: for each class, what its synthetic rows are made of.
 
+    A draw says which original, which of its neighbours, and how far. Rows that are ``is_test``, if
+    there is such a column, do not count.
+    """
+    is_training = ~F.col("is_test") if "is_test" in rows.columns else F.lit(True)
+    sizes = (F.count_if(is_training & (F.col("target") == code)) for code in CLASSES)
+
+    def of_class(size: Column, code: Column) -> Column:
+        def draw(row_no: Column) -> Column:
+            base, rank, step = (
+                uniform(seed, use, "symbol", code, row_no) for use in ("base", "rank", "step")
+            )
+            return F.struct(
+                F.floor(base * size).alias("base"),
+                F.floor(rank * F.least(size - 1, F.lit(k))).alias("rank"),
+                step.alias("step"),
+            )
+
+        largest = F.array_max("_sizes")
+        missing = F.when(size.between(1, largest - 1), F.sequence(size + 1, largest))
+        return F.transform(missing, draw)
+
+    counted = {"_sizes": F.array(*(n.over(DAILY.whole) for n in sizes)), "_no": DAILY.row_no()}
+    draws = F.when(F.col("_no") == 1, F.transform("_sizes", of_class))
+    return rows.withColumns(counted).withColumn("draws", draws).drop(*counted)
 
-def _draw_synthetic_rows(members: DataFrame, k: int, seed: int) -> DataFrame:
-    """One row per missing class member: which original, which of its neighbours, and how far."""
-    size = F.col("count")
-    base, rank, step = (
-        uniform(seed, purpose, *CLASS_KEY, "row_no") for purpose in ("base", "rank", "step")
+
+def synthesize(rows: pa.Table, k: int = NEIGHBOURS) -> pa.Table:
+    """One symbol's training rows and synthetic rows, from all its rows ``with_draws``."""
+    (draws,) = rows["draws"].drop_null()
+    if "is_test" in rows.column_names:
+        rows = rows.filter(pc.invert(rows["is_test"]))
+    rows = rows.select([*CLASS_KEY, "bar_date", *FEATURES]).sort_by("bar_date")
+    none = pa.array([], draws.type.value_type.value_type)
+    return pa.concat_tables(
+        _grown(rows.filter(pc.equal(rows["target"], code)), draws[code].values or none, k)
+        for code in CLASSES
     )
-    return (
-        members.groupBy(*CLASS_KEY)
-        .count()
-        .withColumn("largest", F.max(size).over(Window.partitionBy("symbol")))
-        .where(size < F.col("largest"))
-        .withColumn("row_no", F.explode(F.sequence(size + 1, "largest")))
-        .select(
-            *CLASS_KEY,
-            "row_no",
-            F.floor(base * size).alias("base"),
-            F.floor(rank * F.least(size - 1, F.lit(k))).alias("rank"),
-            step.alias("step"),
-        )
+
+
+def _grown(members: pa.Table, draws: pa.StructArray, k: int) -> pa.Table:
+    x, own = feature_matrix(members), np.arange(len(members))
+    base, rank, step = (field.to_numpy() for field in draws.flatten())
+    partner = base
+    if len(x) > 1 and len(base):
+        drawn, again = np.unique(base, return_inverse=True)
+        partner = nearest(x[drawn], x, k, own=drawn)[0][again, rank]
+    features = np.vstack([x, x[base] + step[:, None] * (x[partner] - x[base])])
+    is_real = np.arange(len(features)) < len(x)
+    origins = members.select([*CLASS_KEY, "bar_date"]).take(np.concatenate([own, base]))
+    return pa.table(
+        {
+            **{name: origins[name] for name in CLASS_KEY},
+            "row_no": np.arange(1, len(features) + 1),
+            "is_synthetic": ~is_real,
+            "base_date": origins["bar_date"],
+            "neighbour_date": members["bar_date"].take(pa.array(np.r_[own, partner], mask=is_real)),
+            "step": pa.array(np.r_[own, step], pa.float64(), mask=is_real),
+            **dict(zip(FEATURES, features.T)),
+        }
     )

@@ -1,11 +1,11 @@
 """The five classifiers, as they run on one symbol's rows.
 
-Each takes training features ``x``, their classes ``y`` and ``queries``, and returns one row of
-Hold, Sell and Buy probabilities per query.
+Each is fitted on training features ``x`` and their classes ``y``, and answers ``queries`` with one
+row of Hold, Sell and Buy probabilities each. A fitted model is a list of tuples of arrays.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -47,53 +47,40 @@ class Stump(NamedTuple):
         return np.where(x[:, self.feature] <= self.threshold, self.left_class, self.right_class)
 
 
-def decision_tree(x: np.ndarray, y: np.ndarray, queries: np.ndarray, how: Settings) -> np.ndarray:
-    """The class shares in the leaves of one Gini tree."""
-    growth = Growth(how.max_depth, to_purity=True)
-    tree = grow(bin_features(x), np.ones((1, len(y))), one_hot(y).T[:, None], growth)
-    return tree.answers(queries)[0]
-
-
-def random_forest(x: np.ndarray, y: np.ndarray, queries: np.ndarray, how: Settings) -> np.ndarray:
-    """The mean answer of Gini trees on bootstrap samples (Breiman, 2001)."""
-    return forest_probabilities(grow_forest(x, y, how), queries)
+class Memory(NamedTuple):
+    """The training rows themselves, and how many of the nearest ones vote."""
 
+    x: np.ndarray
+    y: np.ndarray
+    neighbours: int
 
-def gradient_boosting(
-    x: np.ndarray, y: np.ndarray, queries: np.ndarray, how: Settings
-) -> np.ndarray:
-    """Second-order boosting on the softmax log loss (Chen and Guestrin, 2016)."""
-    *_, margins = boosted_margins(x, y, queries, how)
-    return softmax(margins[len(x) :])
 
+class Classifier(NamedTuple):
+    """How a kind of model learns its parts, of which type they are, and how they answer."""
 
-def knn(x: np.ndarray, y: np.ndarray, queries: np.ndarray, how: Settings) -> np.ndarray:
-    """The class shares among the nearest training rows."""
-    neighbours, _ = nearest(queries, x, how.neighbours)
-    return one_hot(y[neighbours]).mean(axis=1)
+    learn: Callable[[np.ndarray, np.ndarray, Settings], Iterable[tuple]]
+    part: type
+    answer: Callable[[list, np.ndarray], np.ndarray]
 
+    def fit(self, x: np.ndarray, y: np.ndarray, how: Settings) -> list[tuple]:
+        """The fitted model."""
+        return list(self.learn(x, y, how))
 
-def adaboost(x: np.ndarray, y: np.ndarray, queries: np.ndarray, how: Settings) -> np.ndarray:
-    """The softened weighted vote of boosted stumps (SAMME; Zhu et al., 2009)."""
-    stumps = list(boosted_stumps(x, y, how))
-    total = sum(stump.vote_weight for stump in stumps)
-    shares = np.zeros((len(queries), len(CLASSES)))
-    for stump in stumps:
-        shares += one_hot(stump.classes(queries)) * (stump.vote_weight / total)
-    return softmax(shares * len(CLASSES) / (len(CLASSES) - 1) ** 2)
+    def __call__(
+        self, x: np.ndarray, y: np.ndarray, queries: np.ndarray, how: Settings
+    ) -> np.ndarray:
+        """Fit and answer in one go."""
+        return self.answer(self.fit(x, y, how), queries)
 
 
-CLASSIFIERS = {
-    "random_forest": random_forest,
-    "decision_tree": decision_tree,
-    "gradient_boosting": gradient_boosting,
-    "knn": knn,
-    "adaboost": adaboost,
-}
+def grow_tree(x: np.ndarray, y: np.ndarray, how: Settings) -> Iterator[Trees]:
+    """One Gini tree on all rows and features."""
+    growth = Growth(how.max_depth, to_purity=True)
+    yield grow(bin_features(x), np.ones((1, len(y))), one_hot(y).T[:, None], growth)
 
 
 def grow_forest(x: np.ndarray, y: np.ndarray, how: Settings) -> Iterator[Trees]:
-    """The trees of a random forest, in batches that fit the processor's cache."""
+    """Gini trees on bootstrap samples (Breiman, 2001), in batches that fit the cache."""
     data, classes, random = bin_features(x), one_hot(y).T[:, None], np.random.default_rng(how.seed)
     growth = Growth(how.max_depth, to_purity=True)
 
@@ -112,21 +99,47 @@ def forest_probabilities(forest: Iterable[Trees], queries: np.ndarray) -> np.nda
     return np.concatenate([batch.answers(queries) for batch in forest]).mean(axis=0)
 
 
-def boosted_margins(
-    x: np.ndarray, y: np.ndarray, queries: np.ndarray, how: Settings
-) -> Iterator[np.ndarray]:
-    """Class scores of the training rows, then the queries: at the start and after each step."""
-    data, classes, rows = bin_features(x), one_hot(y).T, np.vstack([x, queries])
+def boosted_trees(x: np.ndarray, y: np.ndarray, how: Settings) -> Iterator[Trees]:
+    """Second-order boosting on the softmax log loss (Chen and Guestrin, 2016): a tree per class."""
+    data, classes = bin_features(x), one_hot(y).T
     growth = Growth(how.boosting_depth, l2=how.leaf_penalty, min_weight=1.0)
-    margins = np.zeros((len(CLASSES), len(rows))).T
-    yield margins
+    margins = np.zeros(classes.shape)
     for _ in range(how.boosting_rounds):
-        chance = softmax(margins[: len(x)]).T
-        trees = grow(data, 2 * chance * (1 - chance), (classes - chance)[None], growth)
-        margins = margins + how.learning_rate * trees.answers(rows)[:, :, 0].T
+        chance, leaves = softmax(margins.T).T, np.zeros(margins.shape, np.intp)
+        curvature, slope = 2 * chance * (1 - chance), classes - chance
+        trees = grow(data, curvature, slope[None], growth, leaves=leaves)
+        trees = trees._replace(value=how.learning_rate * trees.value)
+        margins += trees.value[leaves, 0]
+        yield trees
+
+
+def boosted_margins(steps: Iterable[Trees], queries: np.ndarray) -> Iterator[np.ndarray]:
+    """The class scores of the queries, at the start and after each step of boosting."""
+    margins = np.zeros((len(CLASSES), len(queries))).T
+    yield margins
+    for trees in steps:
+        margins = margins + trees.answers(queries)[:, :, 0].T
         yield margins
 
 
+def boosted_probabilities(steps: Iterable[Trees], queries: np.ndarray) -> np.ndarray:
+    """The answer after the last step."""
+    *_, margins = boosted_margins(steps, queries)
+    return softmax(margins)
+
+
+def memorise(x: np.ndarray, y: np.ndarray, how: Settings) -> Iterator[Memory]:
+    """All that nearest neighbours need."""
+    yield Memory(x, y, how.neighbours)
+
+
+def neighbour_votes(model: list[Memory], queries: np.ndarray) -> np.ndarray:
+    """The class shares among the nearest training rows."""
+    (memory,) = model
+    neighbours, _ = nearest(queries, memory.x, memory.neighbours)
+    return one_hot(memory.y[neighbours]).mean(axis=1)
+
+
 def boosted_stumps(x: np.ndarray, y: np.ndarray, how: Settings) -> Iterator[Stump]:
     """Stumps with exact thresholds, until one is perfect or the next is no better than chance."""
     data, classes, weights = bin_features(x, len(x)), one_hot(y).T[:, None], np.ones((1, len(y)))
@@ -148,6 +161,15 @@ def boosted_stumps(x: np.ndarray, y: np.ndarray, how: Settings) -> Iterator[Stum
         weights[0, wrong] *= boost
 
 
+def stump_votes(stumps: list[Stump], queries: np.ndarray) -> np.ndarray:
+    """The softened weighted vote of boosted stumps (SAMME; Zhu et al., 2009)."""
+    total = math.fsum(stump.vote_weight for stump in stumps)
+    shares = np.zeros((len(queries), len(CLASSES)))
+    for stump in stumps:
+        shares += one_hot(stump.classes(queries)) * (stump.vote_weight / total)
+    return softmax(shares * len(CLASSES) / (len(CLASSES) - 1) ** 2)
+
+
 def one_hot(classes: np.ndarray) -> np.ndarray:
     """Class codes as indicators along a new last axis."""
     return np.eye(len(CLASSES))[classes]
@@ -157,3 +179,18 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     """Each row of scores as probabilities."""
     odds = np.exp(scores - scores.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)
+
+
+random_forest = Classifier(grow_forest, Trees, forest_probabilities)
+decision_tree = Classifier(grow_tree, Trees, forest_probabilities)
+gradient_boosting = Classifier(boosted_trees, Trees, boosted_probabilities)
+knn = Classifier(memorise, Memory, neighbour_votes)
+adaboost = Classifier(boosted_stumps, Stump, stump_votes)
+
+CLASSIFIERS = {
+    "random_forest": random_forest,
+    "decision_tree": decision_tree,
+    "gradient_boosting": gradient_boosting,
+    "knn": knn,
+    "adaboost": adaboost,
+}

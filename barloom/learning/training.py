@@ -4,18 +4,19 @@ A symbol's models see only its own rows: at most one per trading day, and three
 balancing. Each symbol is therefore a small unit of work, and the job scales by their number.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.columns import BASE_MODELS, CLASSES, FEATURES, PROBABILITIES
-from barloom.learning.balancing import balance_classes
+from barloom.learning.balancing import balance_classes, synthesize, with_draws
 from barloom.learning.classifiers import CLASSIFIERS, Settings
-from barloom.learning.groups import FITTING_TASKS_PER_CORE, apply_to_pairs
+from barloom.learning.groups import FITTING_TASKS_PER_CORE, apply_to_groups, apply_to_pairs
 from barloom.learning.vectors import feature_matrix
 from barloom.operators.scaling import standardize
 from barloom.operators.voting import SCORE_TYPE
@@ -25,6 +26,13 @@ from barloom.sources.workspace import materialize
 EXAMPLE_ORDER = ("base_date", "step")
 
 
+class Variant(NamedTuple):
+    """A kind of model with its settings."""
+
+    model: str
+    how: Settings
+
+
 class TrainingData(NamedTuple):
     """All ``scaled`` rows with their ``is_test`` flag, and the ``balanced`` training rows."""
 
@@ -44,6 +52,32 @@ def prepare(split: DataFrame, how: Settings = Settings()) -> TrainingData:
     return TrainingData(scaled, balanced)
 
 
+def train_and_score(
+    split: DataFrame,
+    models: Sequence[str] | Mapping[str, Variant] = BASE_MODELS,
+    how: Settings = Settings(),
+    test_only: bool = False,
+    balanced: bool = True,
+) -> DataFrame:
+    """Scale, balance, fit and score a split design matrix, all in one pass over its rows.
+
+    The result is that of ``prepare`` and ``fit_and_score``, for all rows or for the test rows only.
+    Synthetic rows, unless ``balanced`` is off, are made in the task that learns from them.
+    """
+    variants = _variants(models, how)
+
+    def score(rows: pa.Table) -> pa.Table:
+        wanted = rows.filter(rows["is_test"]) if test_only else rows
+        if not balanced:
+            return _sheet(_real_examples(rows), wanted, variants)
+        return _sheet(synthesize(rows, how.neighbours), wanted.drop_columns("draws"), variants)
+
+    scaled = standardize(split, keep_unfitted=True)
+    rows = with_draws(scaled, how.neighbours, how.seed) if balanced else scaled
+    schema = _sheet_schema(scaled, variants)
+    return apply_to_groups(rows, ["symbol"], score, schema, FITTING_TASKS_PER_CORE)
+
+
 def fit_and_score(
     training: DataFrame,
     rows: DataFrame,
@@ -56,24 +90,14 @@ def fit_and_score(
     one column per model, which is null for a symbol without training rows. Scoring happens in the
     task that fitted the models, because a forest is several times larger than its training rows.
     """
-    classifiers = {name: CLASSIFIERS[name] for name in models}
-
-    def score(examples: pa.Table, rows: pa.Table) -> pa.Table:
-        (x, y), queries = features_and_classes(examples), feature_matrix(rows)
-        sheet, unfitted = rows.drop_columns(FEATURES), pa.repeat(len(y) == 0, len(queries))
-        for name, classify in classifiers.items():
-            chances = np.zeros((len(queries), len(CLASSES)))
-            if len(y) and len(queries):
-                chances = classify(x, y, queries, how)
-            fields = [*chances.T, rows["is_test"].combine_chunks()]
-            scores = pa.StructArray.from_arrays(fields, [*PROBABILITIES, "held_out"], mask=unfitted)
-            sheet = sheet.append_column(name, scores)
-        return sheet
-
-    kept = [f"{name} {kind}" for name, kind in rows.dtypes if name not in FEATURES]
-    schema = ", ".join([*kept, *(f"{name} {SCORE_TYPE}" for name in models)])
+    variants = _variants(models, how)
     return apply_to_pairs(
-        as_examples(training), rows, ["symbol"], score, schema, FITTING_TASKS_PER_CORE
+        as_examples(training),
+        rows,
+        ["symbol"],
+        lambda examples, wanted: _sheet(examples, wanted, variants),
+        _sheet_schema(rows, variants),
+        FITTING_TASKS_PER_CORE,
     )
 
 
@@ -90,3 +114,32 @@ def features_and_classes(examples: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     order = [(name, "ascending") for name in EXAMPLE_ORDER]
     examples = examples.sort_by(order, null_placement="at_start")
     return feature_matrix(examples), examples["target"].to_numpy()
+
+
+def _real_examples(rows: pa.Table) -> pa.Table:
+    training = rows.filter(pc.invert(rows["is_test"])).rename_columns({"bar_date": "base_date"})
+    return training.append_column("step", pa.nulls(len(training), pa.float64()))
+
+
+def _variants(models: Sequence[str] | Mapping[str, Variant], how: Settings) -> dict[str, Variant]:
+    if isinstance(models, Mapping):
+        return dict(models)
+    return {name: Variant(name, how) for name in models}
+
+
+def _sheet(examples: pa.Table, rows: pa.Table, variants: Mapping[str, Variant]) -> pa.Table:
+    (x, y), queries = features_and_classes(examples), feature_matrix(rows)
+    sheet, unfitted = rows.drop_columns(FEATURES), pa.repeat(len(y) == 0, len(queries))
+    for name, (model, how) in variants.items():
+        chances = np.zeros((len(queries), len(CLASSES)))
+        if len(y) and len(queries):
+            chances = CLASSIFIERS[model](x, y, queries, how)
+        fields = [*chances.T, rows["is_test"].combine_chunks()]
+        scores = pa.StructArray.from_arrays(fields, [*PROBABILITIES, "held_out"], mask=unfitted)
+        sheet = sheet.append_column(name, scores)
+    return sheet
+
+
+def _sheet_schema(rows: DataFrame, variants: Mapping[str, Variant]) -> str:
+    kept = [f"{name} {kind}" for name, kind in rows.dtypes if name not in FEATURES]
+    return ", ".join([*kept, *(f"{name} {SCORE_TYPE}" for name in variants)])

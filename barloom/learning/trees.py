@@ -90,16 +90,19 @@ def grow(
     targets: np.ndarray,
     growth: Growth,
     draw_features: Callable[[int], np.ndarray] | None = None,
+    leaves: np.ndarray | None = None,
 ) -> Trees:
     """Grow one tree per row of ``weights``, all of them together and a level at a time.
 
     ``weights`` is shaped (trees, rows) and ``targets`` (targets, trees, rows). If given,
-    ``draw_features(n)`` names the features that each of ``n`` nodes tries first.
+    ``draw_features(n)`` names the features that each of ``n`` nodes tries first, and
+    ``leaves``, shaped like ``weights``, receives the node in which each weighted row ends.
     """
     n_features, bins = data.cuts.shape
     node, row = np.nonzero(weights)
     samples = _Samples(node, row, np.vstack([weights[node, row], targets[:, node, row]]))
     width, levels, parents = len(weights), [], None
+    tree_of_node, nodes_before = np.arange(width), 0
     while width:
         totals = np.array([np.bincount(samples.node, stat, width) for stat in samples.stats])
         feature, cut = np.full(width, LEAF), np.zeros(width, np.intp)
@@ -114,6 +117,9 @@ def grow(
         splits = feature != LEAF
         value = totals[1:] / (totals[0] + growth.l2) * ~splits
         levels.append((feature, data.cuts[feature, cut], value.T))
+        if leaves is not None:
+            leaves[tree_of_node[samples.node], samples.row] = nodes_before + samples.node
+            tree_of_node, nodes_before = tree_of_node[splits].repeat(2), nodes_before + width
 
         node, row, stats = samples.within(splits)
         last_left = (feature * bins + cut)[splits][node]

@@ -16,12 +16,14 @@ SYMBOL_WINDOW = (
 SCALING_SCHEMA = "symbol string, n_train bigint, means array<double>, deviations array<double>"
 
 
-def standardize(split: DataFrame) -> DataFrame:
+def standardize(split: DataFrame, keep_unfitted: bool = False) -> DataFrame:
     """Scale training and test rows by the statistics of the rows that are not ``is_test``.
 
-    Windows do this in one pass, without a join. Symbols without training rows drop out.
+    Windows do this in one pass, without a join. Symbols without training rows drop out, unless
+    ``keep_unfitted`` keeps them with null features.
     """
-    return _scaled(_with_statistics(split, "NOT is_test").where(F.col("n_train") > 0))
+    fitted = _with_statistics(split, "NOT is_test")
+    return _scaled(fitted if keep_unfitted else fitted.where(F.col("n_train") > 0))
 
 
 def fit_scaling(training: DataFrame) -> DataFrame:

@@ -21,8 +21,7 @@ def split_by_class(
     counts = {
         f"_class_{code}": F.count_if(F.col("target") == code).over(DAILY.whole) for code in CLASSES
     }
-    draw = F.md5(F.concat_ws("|", F.lit(str(seed)), "symbol", F.col("bar_date").cast("string")))
-    turn = F.row_number().over(Window.partitionBy("symbol", "target").orderBy(draw))
+    turn = F.row_number().over(Window.partitionBy("symbol", "target").orderBy(split_draw(seed)))
     return (
         rows.withColumns(counts)
         .withColumn("_quota", _class_quota([F.col(name) for name in counts], test_percent))
@@ -37,6 +36,11 @@ def split_by_time(rows: DataFrame, test_percent: int = TEST_PERCENT) -> DataFram
     return rows.withColumn("is_test", DAILY.row_no() > size - _test_size(size, test_percent))
 
 
+def split_draw(seed: int = SEED) -> Column:
+    """What puts a symbol's rows into a random order that is the same in every job."""
+    return F.md5(F.concat_ws("|", F.lit(str(seed)), "symbol", F.col("bar_date").cast("string")))
+
+
 def _test_size(size: Column, test_percent: int) -> Column:
     return F.ceil(size * test_percent / 100)
 

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.columns import BAR_KEY, BASE_MODELS, ENSEMBLE, PROBABILITIES
+from barloom.functions.series import DAILY
 from barloom.jobs.saved_models import SavedModels
+from barloom.learning.classifiers import Settings
 from barloom.learning.inspection import loss_curves, stump_rules
-from barloom.learning.pooled import apply_pooled_forest, fit_pooled_forest
+from barloom.learning.pooled import ROWS_PER_TREE, apply_pooled_forest, fit_pooled_forest
 from barloom.learning.similarity import similar_days
-from barloom.learning.training import TrainingData, fit_and_score, prepare
+from barloom.learning.training import TrainingData, prepare, train_and_score
+from barloom.learning.tuning import cross_validate
 from barloom.operators import evaluation
 from barloom.operators.backtest import summarize_backtest, with_equity
 from barloom.operators.splits import split_by_class, split_by_time
@@ -23,41 +26,42 @@ SIGNAL_COLUMNS = ("target", "prediction", *PROBABILITIES)
 
 def decision_tree_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals for the test rows from one decision tree per symbol."""
-    return _signals(_training_data(spark, data_dir), "decision_tree")
+    return _signals(spark, data_dir, "decision_tree")
 
 
 def random_forest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals for the test rows from a forest of 100 trees per symbol."""
-    return _signals(_training_data(spark, data_dir), "random_forest")
+    return _signals(spark, data_dir, "random_forest")
 
 
 def gradient_boosting_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals for the test rows from 100 steps of gradient boosting per symbol."""
-    return _signals(_training_data(spark, data_dir), "gradient_boosting")
+    return _signals(spark, data_dir, "gradient_boosting")
 
 
 def adaboost_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals for the test rows from up to 50 boosted stumps per symbol."""
-    return _signals(_training_data(spark, data_dir), "adaboost")
+    return _signals(spark, data_dir, "adaboost")
 
 
 def knn_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals for the test rows from the symbol's five nearest real training rows."""
-    scaled = _training_data(spark, data_dir).scaled
-    return _signals(TrainingData(scaled, scaled.where("NOT is_test")), "knn")
+    return _signals(spark, data_dir, "knn", balanced=False)
 
 
 def ensemble_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals for the test rows from all five models and from their soft vote."""
-    predictions = _all_predictions(_training_data(spark, data_dir))
-    return predictions.select(*BAR_KEY, "model_name", *SIGNAL_COLUMNS)
+    sheet = train_and_score(_split(spark, data_dir), test_only=True)
+    return to_predictions(with_vote(sheet)).select(*BAR_KEY, "model_name", *SIGNAL_COLUMNS)
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train five models and their ensemble per symbol, and compare them on the test rows."""
-    data = _training_data(spark, data_dir)
-    sizes = data.scaled.groupBy("symbol").agg(F.count_if(~F.col("is_test")).alias("n_train"))
-    metrics = evaluation.with_winners(evaluation.weighted_metrics(_all_predictions(data)))
+    n_train = F.count_if(~F.col("is_test")).over(DAILY.whole)
+    split = _split(spark, data_dir).withColumn("n_train", n_train)
+    sheet = materialize(train_and_score(split, test_only=True))
+    sizes = sheet.select("symbol", "n_train").distinct()
+    metrics = evaluation.with_winners(evaluation.weighted_metrics(to_predictions(with_vote(sheet))))
     return metrics.join(sizes, "symbol").select(
         *evaluation.MODEL_KEY,
         "n_train",
@@ -71,8 +75,8 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_model_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A signal for every day from the base model that did best on the symbol's test rows."""
-    data = _training_data(spark, data_dir, "close_price")
-    predictions = to_predictions(fit_and_score(data.balanced, data.scaled), BASE_MODELS)
+    sheet = train_and_score(_split(spark, data_dir, "close_price"))
+    predictions = to_predictions(sheet, BASE_MODELS)
     return (
         evaluation.mark_winning_predictions(predictions)
         .where("is_best_base")
@@ -87,8 +91,8 @@ def best_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on each symbol's earlier days, and trade the ensemble's signals on the later ones."""
-    data = prepare(split_by_time(design_rows(spark, data_dir, "close_price")))
-    votes = to_predictions(with_vote(fit_and_score(data.balanced, data.test)), [ENSEMBLE])
+    split = split_by_time(design_rows(spark, data_dir, "close_price"))
+    votes = to_predictions(with_vote(train_and_score(split, test_only=True)), [ENSEMBLE])
     return with_equity(votes, signal="prediction").select(
         *BAR_KEY, "close_price", "target", "prediction", "trading_action", "portfolio_value"
     )
@@ -101,9 +105,24 @@ def score_with_saved_models(
     rows, folder = materialize(design_rows(spark, data_dir)), run_folder(spark, "models")
     is_new = F.col("bar_date") >= first_day
     SavedModels(spark, folder).train(rows.where(~is_new))
+    return SavedModels(spark, folder).score(rows.where(is_new)).drop("model_name")
+
+
+def score_with_saved_winners(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_SCORED_DAY
+) -> DataFrame:
+    """Save each symbol's best base model from the days before ``first_day``; score the rest."""
+    rows, folder = materialize(design_rows(spark, data_dir)), run_folder(spark, "winners")
+    is_new = F.col("bar_date") >= first_day
+    SavedModels(spark, folder).train_winners(rows.where(~is_new))
     return SavedModels(spark, folder).score(rows.where(is_new))
 
 
+def cross_validated_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifteen models and settings per symbol, compared by five-fold cross-validation."""
+    return cross_validate(_split(spark, data_dir).where("NOT is_test"))
+
+
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's training and test loss along its gradient boosting."""
     data = _training_data(spark, data_dir)
@@ -115,10 +134,15 @@ def adaboost_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return stump_rules(split_by_class(design_rows(spark, data_dir)).where("NOT is_test"))
 
 
-def pooled_forest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def pooled_forest_signals(
+    spark: SparkSession,
+    data_dir: str,
+    how: Settings = Settings(),
+    rows_per_tree: int = ROWS_PER_TREE,
+) -> DataFrame:
     """Signals for the test rows from one forest over all symbols, for short histories."""
     data = _training_data(spark, data_dir)
-    signals = apply_pooled_forest(data.test, fit_pooled_forest(data.balanced))
+    signals = apply_pooled_forest(data.test, fit_pooled_forest(data.balanced, how, rows_per_tree))
     return signals.select(*BAR_KEY, *SIGNAL_COLUMNS)
 
 
@@ -128,14 +152,14 @@ def pooled_approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFra
     return similar_days(data.test, data.scaled.where("NOT is_test"))
 
 
-def _training_data(spark: SparkSession, data_dir: str, *also: str) -> TrainingData:
-    return prepare(split_by_class(design_rows(spark, data_dir, *also)))
+def _split(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
+    return split_by_class(design_rows(spark, data_dir, *also))
 
 
-def _signals(data: TrainingData, model: str) -> DataFrame:
-    sheet = fit_and_score(data.balanced, data.test, [model])
-    return to_predictions(sheet, [model]).select(*BAR_KEY, *SIGNAL_COLUMNS)
+def _training_data(spark: SparkSession, data_dir: str) -> TrainingData:
+    return prepare(_split(spark, data_dir))
 
 
-def _all_predictions(data: TrainingData) -> DataFrame:
-    return to_predictions(with_vote(fit_and_score(data.balanced, data.test)))
+def _signals(spark: SparkSession, data_dir: str, model: str, balanced: bool = True) -> DataFrame:
+    sheet = train_and_score(_split(spark, data_dir), [model], test_only=True, balanced=balanced)
+    return to_predictions(sheet, [model]).select(*BAR_KEY, *SIGNAL_COLUMNS)

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.columns import BAR_KEY, FEATURES
 from barloom.functions.series import DAILY
-from barloom.learning.balancing import class_neighbours
-from barloom.learning.training import prepare
+from barloom.learning.balancing import balance_classes, class_neighbours
 from barloom.operators.distributions import feature_cut_points
 from barloom.operators.features import class_shares
 from barloom.operators.scaling import describe_scaling, fit_scaling, standardize
@@ -53,7 +52,7 @@ def same_class_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smote_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows, with synthetic ones that make each symbol's classes equally large."""
-    return prepare(split_by_class(design_rows(spark, data_dir))).balanced
+    return balance_classes(scaled_features(spark, data_dir).where("NOT is_test"))
 
 
 def feature_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:

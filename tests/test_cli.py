@@ -54,19 +54,26 @@ def test_loading_into_a_new_folder(tmp_path, command, table):
     assert sorted(pd.read_parquet(tmp_path / "out" / table)["close_price"]) == [5, 6, 7]
 
 
-def test_exporting_quotes(odd_dir, tmp_path):
+def test_exporting_quotes_and_reading_them_by_their_labels(odd_dir, tmp_path):
     run("export-quotes --as-of 2025-06-30 --days 1", odd_dir, tmp_path)
     assert set(read_csv(tmp_path / "quotes_combined")["date"]) == {"2025-06-29"}
+    run(f"close-series --labels {tmp_path}/quote_labels", tmp_path / "quotes_per_symbol", tmp_path)
+    exported = read_csv(tmp_path / "quotes_combined")["close"].dropna()
+    assert sorted(read_csv(tmp_path / "close_series")["close_price"]) == sorted(exported)
 
 
 def test_merging_files_as_they_are_added_to_a_folder(tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    (inbox / "OIL_first.csv").write_text("date,close\n2024-01-02,1\n2024-01-03,2\n")
-    run("merge-files", inbox, tmp_path)
-    (inbox / "OIL_second.csv").write_text("Adj Close,Timestamp\n20,01/03/2024\n")
-    run("merge-files", inbox, tmp_path)
+    labels = tmp_path / "labels.csv"
+    labels.write_text("file,symbol\nfirst.csv,OIL\nsecond.CSV,OIL\n")
+    (inbox / "first.csv").write_text("date,close\n2024-01-02,1\n2024-01-03,2\n")
+    run(f"merge-files --labels {labels}", inbox, tmp_path)
+    (inbox / "second.CSV").write_text("Adj Close,Timestamp\n20,01/03/2024\n")
+    (inbox / "OIL.csv").write_text("date,close\n2024-01-04,300\n")
+    run(f"merge-files --labels {labels}", inbox, tmp_path)
     assert sorted(pd.read_parquet(tmp_path / "file_series")["close_price"]) == [1, 20]
+    assert list(pd.read_parquet(tmp_path / "line_quarantine")["file_name"]) == ["OIL.csv"]
 
 
 def test_saving_a_query(odd_dir, tmp_path):

@@ -1,5 +1,6 @@
 """Splitting, scaling, balancing and fitting in Spark, on classes that are easy to tell apart."""
 
+import hashlib
 import math
 
 import numpy as np
@@ -11,9 +12,12 @@ from pyspark.sql import functions as F
 from barloom.columns import BASE_MODELS, FEATURES, MODELS, PROBABILITIES
 from barloom.jobs.saved_models import SavedModels
 from barloom.learning.balancing import class_neighbours
+from barloom.learning.classifiers import CLASSIFIERS, Settings
+from barloom.learning.fitted import pack, unpack
 from barloom.learning.inspection import loss_curves, stump_rules
 from barloom.learning.pooled import apply_pooled_forest, fit_pooled_forest
-from barloom.learning.training import fit_and_score, prepare
+from barloom.learning.training import fit_and_score, prepare, train_and_score
+from barloom.learning.tuning import cross_validate
 from barloom.operators.splits import split_by_class, split_by_time
 from barloom.operators.voting import to_predictions, with_vote
 from barloom.sources.workspace import materialize
@@ -170,3 +174,66 @@ def test_the_pooled_forest_serves_a_symbol_it_never_saw(data):
 def test_no_training_rows_give_no_pooled_forest(data):
     forest = fit_pooled_forest(data.scaled.limit(0))
     assert apply_pooled_forest(data.test, forest).where("prediction IS NOT NULL").count() == 0
+
+
+def test_the_pooled_forest_ignores_the_layout_and_follows_its_settings(data, setting):
+    how = Settings(forest_size=7)
+    forest = fit_pooled_forest(data.balanced, how, rows_per_tree=200)
+    setting("spark.sql.shuffle.partitions", 29)
+    assert fit_pooled_forest(data.balanced.repartition(3), how, rows_per_tree=200) == forest
+
+    stumps = fit_pooled_forest(data.balanced, how._replace(max_depth=1))
+    deep, shallow = (
+        sum(len(trees.feature) for trees in unpack("random_forest", packed))
+        for packed in (forest, stumps)
+    )
+    assert shallow == 7 * 3 < deep < 7 * 2 * 200
+
+
+def test_one_pass_gives_the_scores_of_the_separate_steps(split, predictions):
+    together = in_order(to_predictions(with_vote(train_and_score(split))))
+    pd.testing.assert_frame_equal(together, predictions, check_exact=True)
+
+
+@pytest.mark.parametrize("name", BASE_MODELS)
+def test_every_kind_of_model_answers_alike_after_saving(name):
+    random, classifier = np.random.default_rng(1), CLASSIFIERS[name]
+    (x, queries), y = random.normal(size=(2, 60, 24)), random.integers(3, size=60)
+    loaded = unpack(name, pack(classifier.fit(x, y, Settings())))
+    assert np.array_equal(classifier.answer(loaded, queries), classifier(x, y, queries, Settings()))
+
+
+def test_saved_winners_are_the_most_accurate_fresh_models(spark, tmp_path):
+    symbols = [clusters(f"S{seed}", (40, 25, 15), (0, 0.4, 0.8), seed) for seed in range(6)]
+    rows = design_frame(spark, *symbols)
+    SavedModels(spark, str(tmp_path)).train_winners(rows)
+    scored = in_order(SavedModels(spark, str(tmp_path)).score(rows))
+
+    fresh = in_order(to_predictions(train_and_score(split_by_class(rows)), BASE_MODELS))
+    fresh["hit"] = fresh["is_test"] & (fresh["prediction"] == fresh["target"])
+    hits = fresh.pivot_table("hit", "symbol", "model_name", "sum")[list(BASE_MODELS)]
+    winners = fresh[fresh["model_name"] == fresh["symbol"].map(hits.idxmax(axis=1))]
+    answers = ["model_name", "prediction", *PROBABILITIES]
+    assert scored[answers].values.tolist() == winners[answers].values.tolist()
+    assert scored["model_name"].nunique() > 1
+
+
+def test_cross_validation_equals_folds_dealt_by_hand(spark):
+    # Equal classes need no synthetic rows, so the nearest neighbour can be found by hand.
+    even = clusters("1:A", (20, 20, 20), (0, 0.3, 0.6), 1)
+    rows = design_frame(spark, even, clusters("FEW", (2, 1, 1), (0, 1, 2), 2))
+    candidates = [("knn", "neighbours", (1, 1)), ("decision_tree", "max_depth", (0,))]
+    result = cross_validate(rows, candidates).orderBy("setting", "is_best").collect()
+
+    even["draw"] = [hashlib.md5(f"42|1:A|{day}".encode()).hexdigest() for day in even["bar_date"]]
+    even = even.sort_values(["target", "draw"])
+    x, y, folds = even[COLUMNS].to_numpy(), even["target"].to_numpy(), np.arange(60) % 5
+    hits = np.zeros(3, int)
+    for row, fold in enumerate(folds):
+        others = x[folds != fold]
+        nearest = np.linalg.norm((others - x[row]) / others.std(axis=0), axis=1).argmin()
+        hits[y[row]] += y[folds != fold][nearest] == y[row]
+    assert result == [
+        ("1:A", "decision_tree", 0, 60, 20, 0, 0, 1 / 3, False),
+        *(("1:A", "knn", 1, 60, *hits, hits.sum() / 60, is_best) for is_best in (False, True)),
+    ]
