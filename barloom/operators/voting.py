@@ -77,10 +77,28 @@ def to_predictions(
     )
 
 
-def labelled_predictions(log: DataFrame, labelled_bars: DataFrame) -> DataFrame:
-    """All six models' predictions from a score log, each with its bar's label and close."""
+def to_calls(sheet: DataFrame, tolerance: float = 0.0) -> DataFrame:
+    """Shrink a sheet to two arrays in the order of ``MODELS``: ``calls`` and ``held_out`` flags."""
+    calls = [
+        likeliest_class([F.col(model)[name] for name in PROBABILITIES], tolerance)
+        for model in MODELS
+    ]
+    flags = [F.col(model)["held_out"] for model in MODELS]
+    return sheet.withColumns({"calls": F.array(*calls), "held_out": F.array(*flags)}).drop(*MODELS)
+
+
+def logged_sheet(log: DataFrame) -> DataFrame:
+    """The sheet of all six models from a score log."""
+    return with_vote(score_sheet(unpack_scores(log)))
+
+
+def labelled_predictions(log: DataFrame, labelled_bars: DataFrame, *also: str) -> DataFrame:
+    """All six models' predictions from a score log, each with its bar's label and close.
+
+    ``also`` may name the probabilities.
+    """
     labels = labelled_bars.select(*BAR_KEY, "target", "close_price")
-    sheet = with_vote(score_sheet(unpack_scores(log))).join(labels, list(BAR_KEY))
+    sheet = logged_sheet(log).join(labels, list(BAR_KEY))
     return to_predictions(sheet, MODELS, LOGGED_TOLERANCE).select(
-        *BAR_KEY, "model_name", "prediction", "held_out", "target", "close_price"
+        *BAR_KEY, "model_name", "prediction", "held_out", "target", "close_price", *also
     )

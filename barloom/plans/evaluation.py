@@ -6,14 +6,15 @@ from barloom.columns import BAR_KEY, ENSEMBLE, PROBABILITIES
 from barloom.operators import evaluation, voting
 from barloom.operators.features import label_bars
 from barloom.operators.report import scorecard
+from barloom.operators.roc import roc_curves
 from barloom.plans.inputs import daily_bars
 from barloom.sources.tables import MODEL_SCORES
 
 
 def soft_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ensemble's probabilities and signal on every day that all five models scored."""
-    sheet = voting.score_sheet(voting.unpack_scores(MODEL_SCORES.read(spark, data_dir)))
-    votes = voting.to_predictions(voting.with_vote(sheet), [ENSEMBLE], voting.LOGGED_TOLERANCE)
+    sheet = voting.logged_sheet(MODEL_SCORES.read(spark, data_dir))
+    votes = voting.to_predictions(sheet, [ENSEMBLE], voting.LOGGED_TOLERANCE)
     return votes.select(*BAR_KEY, *PROBABILITIES, "prediction", "held_out")
 
 
@@ -38,6 +39,12 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.class_metrics(logged_predictions(spark, data_dir))
 
 
+def model_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and class, how hits and false alarms grow as the required probability falls."""
+    log, labelled = MODEL_SCORES.read(spark, data_dir), label_bars(daily_bars(spark, data_dir))
+    return roc_curves(voting.labelled_predictions(log, labelled, *PROBABILITIES))
+
+
 def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six models' metrics and confusion counts side by side, one row per symbol."""
     return scorecard(_metrics(spark, data_dir))

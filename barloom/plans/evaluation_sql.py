@@ -63,6 +63,33 @@ SELECT symbol, model_name, sum(n_actual)::BIGINT AS n_rows, sum(n_correct) / n_r
 FROM ({CLASSIFICATION_REPORT}) GROUP BY symbol, model_name
 """
 
+MODEL_ROC_CURVES = f"""
+WITH scored AS MATERIALIZED (
+    SELECT model_name, class_code, round(p[class_code + 1], 9) AS threshold,
+        target = class_code AS is_positive
+    FROM (({USABLE_SCORES}) UNION ALL ({VOTES})) JOIN ({WINDOWED_BARS}) USING (symbol, bar_date),
+        {CLASS_CODES} AS classes(class_code)
+    WHERE held_out
+), ranked AS (
+    SELECT *, dense_rank() OVER falling AS point_no,
+        count(*) FILTER (is_positive) OVER falling AS true_positives,
+        count(*) FILTER (NOT is_positive) OVER falling AS false_positives,
+        count(*) FILTER (is_positive) OVER tied AS tied_positives,
+        nullif(count(*) FILTER (is_positive) OVER curve, 0) AS positives,
+        nullif(count(*) FILTER (NOT is_positive) OVER curve, 0) AS negatives
+    FROM scored
+    WINDOW curve AS (PARTITION BY model_name, class_code),
+        falling AS (PARTITION BY model_name, class_code ORDER BY threshold DESC),
+        tied AS (PARTITION BY model_name, class_code, threshold)
+)
+SELECT DISTINCT model_name, class_code, point_no, threshold, true_positives, false_positives,
+    true_positives / positives AS true_positive_rate,
+    false_positives / negatives AS false_positive_rate,
+    avg((true_positives - tied_positives / 2) / positives) FILTER (NOT is_positive)
+        OVER (PARTITION BY model_name, class_code) AS auc
+FROM ranked
+"""
+
 
 def _figures(model: str) -> str:
     metrics = [

@@ -10,8 +10,8 @@ TRADED_ROWS = f"""
 WITH logged AS MATERIALIZED ({LOGGED_PREDICTIONS})
 SELECT features.*, base.prediction AS signal_code, exported.prediction AS predicted_signal
 FROM ({COMPLETE_ROWS}) AS features
-JOIN ({BEST_MODELS}) AS best ON best.symbol = features.symbol
-JOIN logged AS base ON base.symbol = features.symbol AND base.bar_date = features.bar_date
+LEFT JOIN ({BEST_MODELS}) AS best ON best.symbol = features.symbol
+LEFT JOIN logged AS base ON base.symbol = features.symbol AND base.bar_date = features.bar_date
     AND base.model_name = best_base_model
 LEFT JOIN (SELECT * FROM logged WHERE held_out) AS exported ON exported.symbol = features.symbol
     AND exported.bar_date = features.bar_date AND exported.model_name = best_overall_model
@@ -26,7 +26,7 @@ SELECT bar_date, {", ".join((*OHLCV, *PRICE_METRICS, *INDICATORS))}, target, tar
     portfolio_value, trading_action, calendar.* EXCLUDE (bar_date),
     if(target = predicted_signal, 1, 0) AS signal_accuracy, profit_loss, cumulative_return
 FROM traded
-JOIN ({MODEL_SCORECARD}) AS card USING (symbol)
+LEFT JOIN ({MODEL_SCORECARD}) AS card USING (symbol)
 JOIN (SELECT symbol, {PERFORMANCE} FROM traded GROUP BY symbol) AS summary USING (symbol)
 JOIN ({CALENDAR_DIMENSION}) AS calendar USING (bar_date)
 """

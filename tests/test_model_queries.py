@@ -7,6 +7,7 @@ import pytest
 from barloom.columns import BASE_MODELS, CLASSES, MODELS, PROBABILITIES
 from barloom.plans import models, reports, streams, training_data, training_data_sql
 from barloom.plans.catalogue import QUERIES
+from barloom.plans.inputs import FIRST_SCORED_DAY
 from tests.comparing import assert_same_rows, run_sql
 
 KEY = ["symbol", "bar_date"]
@@ -100,7 +101,9 @@ def test_the_report_trades_the_best_signals(spark, odd_dir, ensemble, comparison
     report = reports.trained_report(spark, odd_dir).toPandas()
     assert len(report.columns) == 134
     report = by_key(report)
-    assert report.index.equals(best_signals.index)
+    model_rows = by_key(run_sql(training_data_sql.MODEL_ROWS, odd_dir).to_pandas())
+    assert report.index.equals(model_rows.index)
+    np.testing.assert_allclose(report[model_rows.columns], model_rows, atol=1e-8)
 
     winners = comparison[comparison["is_best_overall"]][["symbol", "model_name"]]
     exported = by_key(ensemble.merge(winners))["prediction"]
@@ -173,3 +176,14 @@ def test_pooled_neighbours_are_mostly_the_nearest(spark, odd_dir, scaled):
     vectors, is_test = scaled.drop(columns=["is_test", "target"]).to_numpy(), scaled["is_test"]
     true = np.linalg.norm(vectors[is_test][:, None] - vectors[~is_test], axis=2)
     assert (found <= np.sort(true, axis=1)[:, [4]] + 1e-6).mean() >= 0.9
+
+
+def test_saved_winners_score_every_later_row_and_beat_guessing(spark, odd_dir):
+    signals = by_key(models.score_with_saved_winners(spark, odd_dir).toPandas())
+    rows = run_sql(training_data_sql.MODEL_ROWS, odd_dir).to_pandas()
+    rows["earlier"] = rows["bar_date"] < FIRST_SCORED_DAY
+    rows["has_model"] = rows.groupby("symbol")["earlier"].transform("sum") >= 2
+    later = by_key(rows[~rows["earlier"]])
+    pd.testing.assert_series_equal(signals["has_model"], later["has_model"])
+    assert signals["model_name"].notna().equals(signals["has_model"])
+    assert mean_recall(signals[signals["has_model"]]) >= 0.45

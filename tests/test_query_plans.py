@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from barloom.operators.report import build_report
+from barloom.jobs.analysis import analyse, report_on_scores
+from barloom.operators.versions import valid_bars
 from barloom.plans.catalogue import QUERIES
 from barloom.plans.inputs import daily_bars
-from barloom.sources.workspace import materialize
+from barloom.sources.tables import DAILY_BARS, MODEL_SCORES
+from tests.made_up import bars, counted, frame, walk
 
 # One shuffle picks the latest versions; the others are what the query adds to that.
 SHUFFLES = {
@@ -65,17 +67,23 @@ def test_all_indicators_share_three_sorts(plan_of):
     assert operators(plan_of("model_rows")).count("Sort") == 3
 
 
-@pytest.fixture
-def without_broadcasts(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+@pytest.mark.parametrize(("name", "shuffles"), [("smote_balance", 2), ("ensemble_signals", 3)])
+def test_balancing_and_fitting_read_the_bars_once(plan_of, name, shuffles):
+    steps = operators(plan_of(name))
+    assert [steps.count(step) for step in ("Scan", "FlatMapGroupsInArrow")] == [1, 1]
+    assert steps.count("Exchange") == shuffles
+
+
+def test_the_whole_analysis_reads_the_bars_once(spark):
+    downloads, reads = counted(frame(spark, DAILY_BARS, bars("A", walk(70, 1))))
+    assert analyse(valid_bars(downloads)).count() == 21
+    assert reads.value == 70
 
 
-@pytest.mark.usefixtures("without_broadcasts")
-def test_the_report_joins_add_no_shuffle_of_the_bars(spark, odd_dir, capsys):
-    predictions = materialize(QUERIES["logged_predictions"](spark, odd_dir))
-    build_report(daily_bars(spark, odd_dir), predictions).explain("formatted")
+def test_the_report_joins_add_no_shuffle_of_the_bars(spark, odd_dir, capsys, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    report = report_on_scores(daily_bars(spark, odd_dir), MODEL_SCORES.read(spark, odd_dir))
+    report.explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
     assert sum("close_price" in columns for columns in shuffled) == 1
     assert not any("rsi" in columns for columns in shuffled)
