@@ -52,8 +52,8 @@ class _Pages:
 
     def beliefs(self, weights: Weights) -> tuple[np.ndarray, np.ndarray]:
         """The marginals of nodes and of parent-child pairs."""
-        scores = self.features @ weights["nodes"], weights["edges"][self.kinds] + weights["any_edge"]
-        return marginals(self.parents, self.levels, *scores)
+        edge_scores = weights["edges"][self.kinds] + weights["any_edge"]
+        return marginals(self.parents, self.levels, self.features @ weights["nodes"], edge_scores)
 
     def _inside(self, flags: np.ndarray) -> np.ndarray:
         """Whether a node or one of its ancestors has a flag."""
@@ -143,7 +143,8 @@ def fit_page_model(examples: list[tuple[str, list[str]]]) -> PageModel:
     pages = _Pages(html for html, _ in examples)
     states = np.eye(len(STATES))[_states(pages, [set(content) for _, content in examples])]
     kinds = np.eye(len(Kind))[pages.kinds].T
-    pairs = states[pages.parents, :, None] * states[:, None, :] * (1 - kinds[Kind.ROOT, :, None, None])
+    pairs = states[pages.parents, :, None] * states[:, None, :]
+    pairs[pages.kinds == Kind.ROOT] = 0
     weights = {
         "nodes": np.zeros((pages.features.shape[1], len(STATES))),
         "edges": np.zeros((len(Kind), len(STATES), len(STATES))),
@@ -162,7 +163,8 @@ def fit_page_model(examples: list[tuple[str, list[str]]]) -> PageModel:
 
 def _states(pages: _Pages, contents: list[set[str]]) -> np.ndarray:
     """Label all nodes from the text blocks. The lowest node above all content is content too."""
-    held = pages.below(np.array([text in contents[page] for page, text in zip(pages.page, pages.texts)]))
+    listed = [text in contents[page] for page, text in zip(pages.page, pages.texts)]
+    held = pages.below(np.array(listed))
     states = np.where(held > 0, CONTENT, BOILERPLATE)
     wraps = ~np.isin(pages.kinds, (*TEXT_KINDS, Kind.ROOT))
     states[pages.parents[wraps & (held > 0) & (held == held[pages.roots])]] = FRAME

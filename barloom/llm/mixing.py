@@ -23,7 +23,7 @@ SPACES = r"\x20\x09-\x0D"
 
 @dataclass(frozen=True)
 class Mix:
-    """``budget`` is the size of the mix over that of the corpus. No word comes over ``epochs`` times."""
+    """The mix is ``budget`` times the corpus, and has no word more than ``epochs`` times."""
 
     budget: float = 1.5
     epochs: int = 2

@@ -52,7 +52,7 @@ VOID_TAGS = frozenset("area base col embed img input link meta source track wbr"
 # Elements whose content a reader never sees as text. Without an end tag, the first kind runs to
 # the end of the page, as it does in a browser.
 RAW_TAGS = frozenset("script style textarea".split())
-UNSEEN_TAGS = RAW_TAGS | set("button iframe noscript object select svg template title video".split())
+UNSEEN_TAGS = RAW_TAGS | {*"button iframe noscript object select svg template title video".split()}
 # Open elements that a start tag ends, innermost first, because their end tags may be left out.
 IMPLIED_ENDS = {
     "li": ("p", "li"),

@@ -123,7 +123,8 @@ def _evidence(dictionaries: Dictionaries, texts: list[bytes]) -> np.ndarray:
     bad, good = dictionaries.compressed_sizes(texts)
     repetitive = np.log(sizes / (np.minimum(bad, good) + DAMPING_BYTES / 2))
     constant = np.ones(len(texts))
-    return np.column_stack([100 * (bad - good) / sizes, DAMPING_BYTES / sizes, repetitive, constant])
+    difference = 100 * (bad - good) / sizes
+    return np.column_stack([difference, DAMPING_BYTES / sizes, repetitive, constant])
 
 
 def _calibrate(evidence: np.ndarray, examples: Examples, ridge: float = 0.01) -> np.ndarray:

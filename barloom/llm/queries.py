@@ -31,7 +31,7 @@ URL_RULES = (
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that contain a benchmark item or a paraphrase, one row per document and item."""
+    """One row for each document and benchmark item that it contains, verbatim or paraphrased."""
     return find_leaks(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
 
 
@@ -60,7 +60,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow or block each page's URL, by rule or else by the trained model."""
-    judged = judge_urls(PAGES.read(spark, data_dir), train_url_model(starter_urls(spark)), URL_RULES)
+    model = train_url_model(starter_urls(spark))
+    judged = judge_urls(PAGES.read(spark, data_dir), model, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 

@@ -8,7 +8,7 @@ ALL_BITS = np.uint64(2**64 - 1)
 def common_subsequences(
     patterns: np.ndarray, regions: np.ndarray, spans: np.ndarray, needed: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per row, the most words of a pattern that ``span`` successive words of a region keep in order.
+    """Per row, the most words of a pattern that any ``span`` words of a region have in order.
 
     Returns that number and where the subsequence begins in the region; both are 0 for rows that
     stay below ``needed``. Rows hold word hashes and are padded with 0; patterns have up to 64.

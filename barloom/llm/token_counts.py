@@ -103,7 +103,9 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     lines = map(bytes.split, ranks.splitlines())
     merges = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding(
+        "byte-level BPE", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={}
+    )
 
 
 def _parts(text: str) -> Iterator[str]:

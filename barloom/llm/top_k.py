@@ -49,7 +49,9 @@ def quantise(vector: Column | str, scale: int) -> Column:
     return F.when(finite, F.transform(doubles, lambda x: F.floor(scale * x)))
 
 
-def top_k(queries: DataFrame, candidates: DataFrame, k: int, layout: Layout = Layout()) -> DataFrame:
+def top_k(
+    queries: DataFrame, candidates: DataFrame, k: int, layout: Layout = Layout()
+) -> DataFrame:
     """The ``k`` best candidates of each query, as ``(query_id, rank, vec_id, score)``.
 
     Both tables have a ``vec_id`` and an integer ``vector``. Ranks start at 1, ties go to the
@@ -120,7 +122,7 @@ def _score_lists(
     reach = width * math.prod(np.abs(side.astype(float)).max(initial=0) for side in (left, right))
     # Doubles are exact on integers below 2**53. Beyond them, Python's own integers take over.
     exact = float if reach * slices < 2**52 else object
-    left, right = (np.array_split(side[:, :width].astype(exact), slices, 1) for side in (left, right))
+    left, right = (np.array_split(m[:, :width].astype(exact), slices, 1) for m in (left, right))
     step = max(SCORES_AT_ONCE // (slices * len(candidates)), 1)
     for start in range(0, len(queries), step):
         lists = [ours[start : start + step] @ theirs.T for ours, theirs in zip(left, right)]
@@ -161,7 +163,9 @@ def _above_cutoff(
     return _best(query[reached], candidate[reached], scores[reached], k)
 
 
-def _resolved(lists: np.ndarray, query: np.ndarray, candidate: np.ndarray) -> tuple[np.ndarray, ...]:
+def _resolved(
+    lists: np.ndarray, query: np.ndarray, candidate: np.ndarray
+) -> tuple[np.ndarray, ...]:
     totals = lists[:, query, candidate].sum(axis=0)
     return query, candidate, np.clip(totals, LOWEST, HIGHEST).astype(np.int64)
 

@@ -6,6 +6,7 @@ worst window, so abuse at the end of a long text weighs as much as in a short on
 the same rule: a document's label is applied to the window that currently scores highest.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -131,32 +132,35 @@ def fit_toxicity(examples: Examples, seed: int = 42) -> ToxicityModel:
 
 
 def _windows(texts: pa.Array, evidence: Evidence, labels: np.ndarray | None = None) -> _Windows:
-    """Encode texts slice by slice. ``labels`` is given for the texts behind the evidence."""
-    parts, terms_so_far = [], 0
-    for rows in slices(texts):
-        terms = find_terms(texts[rows], per_text=labels is not None)
-        parts.append(
-            (
-                terms.sequence + terms_so_far,
-                terms.text_lengths,
-                evidence.features(terms, None if labels is None else labels[rows]),
-                (terms.hashes % EMBEDDING_ROWS).astype(np.uint16),
-                (terms.grams[0] % EMBEDDING_ROWS).astype(np.uint16),
-                terms.gram_counts,
-            )
-        )
-        terms_so_far += len(terms.hashes)
-    sequence, lengths, features, word_rows, gram_rows, gram_counts = map(np.hstack, zip(*parts))
-
+    """Cut texts into windows. ``labels`` is given for the texts behind the evidence."""
+    columns = [np.hstack(parts) for parts in zip(*_encoded(texts, evidence, labels))]
+    sequence, lengths, *inputs, gram_counts = columns
     overlap = WINDOW_WORDS - STRIDE_WORDS
     text, number = unroll(np.maximum(-((overlap - lengths) // STRIDE_WORDS), lengths > 0))
     # A text's last window is moved back, so that it is full if the text is long enough.
     first = np.minimum(number * STRIDE_WORDS, np.maximum(lengths[text] - WINDOW_WORDS, 0))
-    places = first + np.arange(WINDOW_WORDS)[:, None]
-    spelled = sequence.take((np.cumsum(lengths) - lengths)[text] + places, mode="clip")
-    gram_starts = np.cumsum(gram_counts) - gram_counts
-    present = places < lengths[text]
-    return _Windows(spelled, present, text, features, word_rows, gram_rows, gram_starts, gram_counts)
+    starts, steps = (np.cumsum(lengths) - lengths)[text] + first, np.arange(WINDOW_WORDS)
+    terms = np.array([sequence.take(starts + step, mode="clip") for step in steps])
+    gram_starts = np.cumsum(gram_counts, dtype=np.int32) - gram_counts
+    return _Windows(terms, steps[:, None] < lengths[text], text, *inputs, gram_starts, gram_counts)
+
+
+def _encoded(
+    texts: pa.Array, evidence: Evidence, labels: np.ndarray | None
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Slice by slice: the texts as term numbers, their lengths, and the inputs of the terms."""
+    terms_so_far = 0
+    for rows in slices(texts):
+        terms = find_terms(texts[rows], per_text=labels is not None)
+        yield (
+            terms.sequence + terms_so_far,
+            terms.text_lengths,
+            evidence.features(terms, None if labels is None else labels[rows]),
+            (terms.hashes % EMBEDDING_ROWS).astype(np.uint16),
+            (terms.grams[0] % EMBEDDING_ROWS).astype(np.uint16),
+            terms.gram_counts.astype(np.int32),
+        )
+        terms_so_far += len(terms.hashes)
 
 
 def _suspicion(windows: _Windows) -> np.ndarray:

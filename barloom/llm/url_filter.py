@@ -72,7 +72,7 @@ def host_and_path(url: Column | str) -> dict[str, Column]:
 
 
 def train_url_model(labelled: DataFrame, max_examples: int = 50_000) -> UrlModel:
-    """Fit the regression to ``(url, blocked)`` rows, or to ``max_examples`` drawn from them by hash.
+    """Fit the regression to ``(url, blocked)`` rows, of which it draws ``max_examples`` at most.
 
     Rows with a null are ignored, and repeated rows count once. Without examples, all score 0.5.
     """
@@ -105,7 +105,7 @@ def train_url_model(labelled: DataFrame, max_examples: int = 50_000) -> UrlModel
 def judge_urls(
     pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5
 ) -> DataFrame:
-    """Add or replace ``host``, ``path``, ``rule``, ``block_score`` and ``verdict`` for each ``url``.
+    """Add or replace each ``url``'s ``host``, ``path``, ``rule``, ``block_score`` and ``verdict``.
 
     The longest rule that fits decides, the first listed among equally long ones. Without one,
     ``rule`` is null and the verdict is "block" if the score exceeds ``threshold``, else "allow".

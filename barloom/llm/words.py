@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts are worked on in slices of about this size, which bounds a task's memory.
-SLICE_BYTES = 2**20
+SLICE_BYTES = 2**19
 SPACE = 0x20
 LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 

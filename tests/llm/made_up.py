@@ -37,7 +37,8 @@ def edited(text: str, edits: int, seed: int, replacements: Sequence[str] = VOCAB
 def junk(count: int, seed: int) -> str:
     """A link list, symbol noise or stuttering."""
     parts = words(count, seed)
-    return (" | ".join(parts), "$$$ ".join(parts), " ".join(sorted(parts[: count // 10] * 10)))[seed % 3]
+    stutter = sorted(parts[: count // 10] * 10)
+    return (" | ".join(parts), "$$$ ".join(parts), " ".join(stutter))[seed % 3]
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None], *more: tuple) -> DataFrame:

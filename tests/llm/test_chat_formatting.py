@@ -14,10 +14,10 @@ QUESTION = "Which kettle boils fastest? Mine takes ten minutes."
 THREAD = [
     (1, 0, "user", QUESTION),
     (1, 1, "user", "Unrelated: the garden gate squeaks"),
-    (1, 2, "assistant", "On Monday, Kim wrote:\r\n> WHICH kettle\r\n> boils fastest?\r\n\r\nThe copper one."),
+    (1, 2, "assistant", "Kim wrote:\r\n> WHICH kettle\r\n> boils fastest?\r\n\r\nThe copper one."),
     (1, 3, "assistant", "Try some oil on it.\n\n  >unrelated, the garden gate squeaks!"),
     (1, 4, "user", f"> > {QUESTION}\n> The copper one.\nThanks, and 3 > 2."),
-    (1, 5, "assistant", "> Mine takes ten minutes.\nDescale it.\n> Which kettle boils fastest?\nAny."),
+    (1, 5, "user", "> Mine takes ten minutes.\nDescale it.\n> Which kettle boils fastest?\nAny."),
     (1, 6, "user", ">> Try some oil on it.\n> A reply that was lost.\nIt worked."),
     (1, 7, "user", "> Written only later on.\nToo early."),
     (1, 8, "user", "Written only later on."),

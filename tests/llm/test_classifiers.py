@@ -20,7 +20,7 @@ def examples(texts: list[str], labels: list[int]) -> Examples:
 
 def abusive_and_clean(seeds: range) -> Examples:
     labels = [seed % 4 == 0 for seed in seeds]
-    texts = [edited(prose(20 + s % 200, s), 2 * toxic, s, INSULTS) for s, toxic in zip(seeds, labels)]
+    texts = [edited(prose(20 + s % 200, s), 2 * bad, s, INSULTS) for s, bad in zip(seeds, labels)]
     return examples(texts, labels)
 
 
@@ -42,7 +42,8 @@ def quality():
 
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(1)
-    weights = {name: random.normal(size=w.shape) for name, w in initial_weights(3, 2, random).items()}
+    shapes = {name: values.shape for name, values in initial_weights(3, 2, random).items()}
+    weights = {name: random.normal(size=shape) for name, shape in shapes.items()}
     inputs, present = random.normal(size=(5, 3, 2)), np.arange(5)[:, None] < [5, 3]
     by_logit = np.array([1.0, -2.0])
     by_weights, by_inputs = Reading(weights, inputs, present, learning=True).gradients(by_logit)
@@ -85,7 +86,8 @@ def test_odd_texts_get_defined_scores_whatever_their_batch(spark, toxicity, qual
     texts = [None, "", " ", "😀", "x" * 2_000_000, prose(50, 1), prose(50, 1)]
     docs = documents(spark, texts).repartition(3)
     for model in (toxicity, quality):
-        scores = [score for _, score in sorted(docs.select("doc_id", model.score("text")).collect())]
+        scored = sorted(docs.select("doc_id", model.score("text")).collect())
+        scores = [score for _, score in scored]
         assert scores == pytest.approx(list(model.probabilities(pa.array(texts))), abs=1e-6)
         assert scores[:2] == [0, 0]
         assert all(0 <= score <= 1 for score in scores)
@@ -108,7 +110,7 @@ def test_degenerate_examples_still_give_a_model(fit, texts):
 def test_the_sample_is_bounded_and_ignores_odd_labels(spark):
     docs = documents(spark, ["x" * 999, None, *(f"text {number:03}" for number in range(2, 100))])
     rows = [(number, number % 2, None) for number in range(96)]
-    odd = [(2, 0, None), (96, None, 1), (97, 2, 1), (98, 0, 1), (98, 1, 1), (500, 1, 1), (None, 1, 1)]
+    odd = [(2, 0, 1), (96, None, 1), (97, 2, 1), (98, 0, 1), (98, 1, 1), (500, 1, 1), (None, 1, 1)]
     labels = spark.createDataFrame(rows + odd, LABELS.schema).withColumn("label", F.lit("mine"))
     everything = labelled_sample(docs.union(docs), labels, "quality", SampleBound())
     assert (len(everything.texts), everything.prior) == (96, 0.5)
@@ -122,6 +124,8 @@ def test_the_sample_is_bounded_and_ignores_odd_labels(spark):
 )
 def test_held_out_recall_on_the_supplied_documents(spark, supplied, query, label):
     data = str(supplied / "sf0.1")
-    scored = query(spark, data).where("held_out").join(LABELS.read(spark, data), "doc_id").toPandas()
+    held_out = query(spark, data).where("held_out")
+    scored = held_out.join(LABELS.read(spark, data), "doc_id").toPandas()
     assert (scored["predicted"] == scored[label]).groupby(scored[label]).mean().min() >= 0.9
-    assert set(scored["doc_id"]).isdisjoint(queries.training_labels(spark, data).toPandas()["doc_id"])
+    learnt_from = queries.training_labels(spark, data).toPandas()
+    assert set(scored["doc_id"]).isdisjoint(learnt_from["doc_id"])

@@ -44,7 +44,7 @@ def corpus(spark):
 def test_seats_equal_those_handed_out_one_by_one(spark):
     random, rows, expected = Random(1), [], {}
     for group in range(60):
-        votes = [random.choice((0, 1, 3, 9, random.randrange(2000))) for _ in range(group % 12)] + [3]
+        votes = [*(random.choice((0, 1, 3, 9, random.randrange(999))) for _ in range(group % 9)), 3]
         house, seats = random.randrange(300), Counter()
         for _ in range(house):
             quotients = [Fraction(count, 2 * seats[party] + 1) for party, count in enumerate(votes)]

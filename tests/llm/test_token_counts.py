@@ -75,4 +75,5 @@ def test_an_empty_table_has_an_empty_histogram(spark):
 def test_the_query_counts_the_supplied_documents(spark, supplied):
     data = str(supplied / "sf0.001")
     expected = Counter(encoded_lengths(row.text for row in DOCUMENTS.read(spark, data).collect()))
-    assert dict(queries.token_histogram(spark, data).select("length", "documents").collect()) == expected
+    histogram = queries.token_histogram(spark, data)
+    assert dict(histogram.select("length", "documents").collect()) == expected

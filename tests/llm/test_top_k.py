@@ -29,7 +29,7 @@ def test_results_equal_those_of_all_pairs(spark, layout, k):
     random = Random(1)
     vectors = {i: [random.randint(-4, 4) for _ in range(7)] for i in range(-10, 70)}
     vectors |= dict.fromkeys(range(100, 140), [3] * 7)
-    vectors |= {200: [0] * 7, 201: [], 202: [5], 203: [1] * 9, 204: [2**55 + 1], 205: [-(2**62)] * 7}
+    vectors |= dict(enumerate([[0] * 7, [], [5], [1] * 9, [2**55 + 1], [-(2**62)] * 7], 200))
     unusable = [(None, [9] * 7), (300, None), (301, [9, None]), (0, vectors[0]), (1, [99])]
     rows = spark.createDataFrame([*vectors.items(), *unusable], SCHEMA)
     rows = rows.withColumn("cutoff", F.lit("mine"))
@@ -45,7 +45,7 @@ def test_the_query_equals_its_sql(spark, supplied):
 def test_only_finite_vectors_are_quantised(spark):
     given = [[0.5, -0.01], [], None, [1.0, None], [math.nan], [-math.inf]]
     rows = spark.createDataFrame([(vector,) for vector in given], "x array<float>")
-    assert [row[0] for row in rows.select(quantise("x", 64)).collect()] == [[32, -1], [], *[None] * 4]
+    assert rows.select(quantise("x", 64)).collect() == [([32, -1],), ([],), *[(None,)] * 4]
 
 
 def test_nothing_to_find(spark):

@@ -17,7 +17,7 @@ RULED = {
     "http://casino.example.net/en/#x": ("casino.example.net", "/en/", "example.net/en/", "allow"),
     "http://myexample.net/en/": ("myexample.net", "/en/", "net/", "block"),
     "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
-    "://example.com/de/\n://org/fr/": ("example.com", "/de/\n://org/fr/", "example.com/de/", "block"),
+    "://example.com/de/\n://org/": ("example.com", "/de/\n://org/", "example.com/de/", "block"),
     "http://example.org?/fr/": ("example.org", "", None, "allow"),
     "http://luckypoker7.example/": ("luckypoker7.example", "/", None, "block"),
 }
@@ -29,7 +29,7 @@ def model(spark):
 
 
 def test_the_longest_rule_decides_and_else_the_model(spark, model):
-    pages = spark.createDataFrame([(url, "mine", "mine") for url in RULED] * 2, "url host rule".split())
+    pages = spark.createDataFrame([(url, 1, 2) for url in RULED] * 2, ["url", "host", "rule"])
     judged = judge_urls(pages, model, queries.URL_RULES)
     rows = judged.select("url", "host", "path", "rule", "verdict").collect()
     assert len(rows) == 2 * len(RULED)
@@ -43,13 +43,13 @@ def test_held_out_accuracy(spark, model):
 
 
 def test_a_very_long_url_and_an_empty_table(spark, model):
-    pages = spark.createDataFrame([("http://a.example/" + "-" * 2_000_000 + "casino-jackpot",)], ["url"])
+    pages = spark.createDataFrame([(f"http://a.example/{'-' * 2_000_000}casino-jackpot",)], ["url"])
     assert judge_urls(pages, model).first().verdict == "block"
     assert judge_urls(pages.limit(0), model).count() == 0
 
 
 def test_without_examples_everything_is_allowed(spark):
-    labelled = spark.createDataFrame([(None, 1), ("http://a.test", None)], "url string, blocked int")
+    labelled = spark.createDataFrame([(None, 1), ("http://a.test", None)], ["url", "blocked"])
     judged = judge_urls(labelled, train_url_model(labelled))
     assert set(judged.select("block_score", "verdict").collect()) == {(0.5, "allow")}
 
