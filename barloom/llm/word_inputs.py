@@ -14,7 +14,7 @@ from barloom.llm.words import Words, plain_words, scramble, slices, unroll
 
 # Character n-grams, in bytes, of a word with a space at either end.
 GRAM_SIZES = (4, 6, 8)
-GRAM_BITS = 21
+GRAM_BITS = 20
 EVIDENCE_FEATURES = 3 + len(GRAM_SIZES)
 # Until it is seen more often, a word is thought to occur this many times at the common rate.
 PRIOR_COUNT = 8
@@ -40,6 +40,12 @@ class Terms:
         """Each term's first column in ``grams``."""
         return np.cumsum(self.gram_counts) - self.gram_counts
 
+    def repeats(self) -> np.ndarray:
+        """For each entry of ``grams``, how often the terms of its text have that bucket."""
+        keys = (self.texts.repeat(self.gram_counts) << GRAM_BITS) + self.grams
+        numbers = pa.array(keys.ravel()).dictionary_encode().indices.to_numpy()
+        return np.bincount(numbers).astype(np.uint32)[numbers].reshape(keys.shape)
+
 
 def find_terms(texts: pa.Array, per_text: bool = False) -> Terms:
     """Split texts into terms. With ``per_text``, each text has terms of its own."""
@@ -64,7 +70,7 @@ def _grams(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Evidence:
-    """In how many training texts of each label the known words and the n-gram buckets occur."""
+    """Per label, the training texts with each word, and their distinct words with each n-gram."""
 
     vocabulary: np.ndarray
     word_counts: np.ndarray
@@ -83,7 +89,8 @@ class Evidence:
         grams = self.gram_counts.take(terms.grams, axis=0)
         if own_labels is not None:
             own = np.eye(2, dtype=words.dtype)[own_labels[terms.texts]]
-            words, grams = words - own, grams - own.repeat(terms.gram_counts, axis=0)
+            words = words - own
+            grams = grams - own.repeat(terms.gram_counts, axis=0) * terms.repeats()[:, :, None]
         telling = np.maximum.reduceat(self._lift(grams), terms.gram_starts, axis=1)
         lifts = np.vstack([self._lift(words), telling])
         return np.vstack([4 * lifts, 0.5 * np.log1p(words.T, dtype=np.float32)])
@@ -97,17 +104,15 @@ class Evidence:
 
 def count_evidence(texts: pa.Array, labels: np.ndarray) -> Evidence:
     """Count the words and n-grams of a training sample."""
-    count_type = np.min_scalar_type(len(texts))
-    gram_counts, hashes, marks = np.zeros((2**GRAM_BITS, 2), count_type), [], []
+    gram_counts, hashes, marks = np.zeros((2**GRAM_BITS, 2), np.uint32), [], []
     for rows in slices(texts):
         terms = find_terms(texts[rows], per_text=True)
         hashes.append(terms.hashes)
         marks.append(labels[rows][terms.texts])
-        occurrences = (terms.texts.repeat(terms.gram_counts) << GRAM_BITS) + terms.grams
-        text, bucket = np.divmod(pa.array(occurrences.ravel()).unique().to_numpy(), 2**GRAM_BITS)
-        np.add.at(gram_counts.ravel(), 2 * bucket + labels[rows][text], count_type.type(1))
+        cells = 2 * terms.grams + marks[-1].repeat(terms.gram_counts)
+        np.add.at(gram_counts.ravel(), cells.ravel(), np.uint32(1))
     vocabulary, word = np.unique(np.concatenate(hashes), return_inverse=True)
     marks = np.concatenate(marks)
-    word_counts = np.bincount(2 * word + marks, minlength=2 * len(vocabulary)).astype(count_type)
+    word_counts = np.bincount(2 * word + marks, minlength=2 * len(vocabulary)).astype(np.uint32)
     common_rate = float((marks.sum() + 1) / (len(marks) + 2))
     return Evidence(vocabulary, word_counts.reshape(-1, 2), gram_counts, common_rate)
