@@ -80,6 +80,8 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A character reference with more digits than Python converts. Like "&#0", it stands for U+FFFD.
+ENDLESS_NUMBER = re.compile(r"&#[0-9]{999,}")
 
 
 @dataclass
@@ -149,7 +151,7 @@ class _Reader:
                 self._counts[ended] -= 1
 
     def text(self, raw: str) -> None:
-        self._pieces.append(unescape(raw))
+        self._pieces.append(unescape(ENDLESS_NUMBER.sub("&#0", raw)))
         if self._in_link:
             self._linked += len(raw)
 
