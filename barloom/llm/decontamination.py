@@ -25,13 +25,14 @@ from barloom.llm.latent_index import (
     build_index,
     profile_corpus,
 )
-from barloom.llm.subsequences import common_subsequences
+from barloom.llm.subsequences import common_runs, common_subsequences
 from barloom.llm.tasks import broadcast_if_small, readable
 from barloom.llm.words import plain_words, slices, unroll
 from barloom.operators.running import with_running_sums
 from barloom.sources.workspace import materialize
 
 ITEM_PASSAGE_WORDS = 24
+ITEM_STRIDE_WORDS = 12
 # An item that comes without an answer is taken to end in it.
 CLOSING_WORDS = 4
 SHARD_BYTES = 128 * 2**10
@@ -48,14 +49,15 @@ class LeakRule:
     """When a document leaks an item.
 
     It must have ``overlap`` of the words of one of the item's passages in order, within a stretch
-    of ``spread`` times the passage's length; ``overlap_with_answer`` is enough if it also has the
-    answer. Fewer than ``min_words`` common words can be chance: shorter items must occur whole,
-    and those under ``min_item_words`` match nothing.
+    of ``spread`` times the passage's length. ``overlap_with_answer`` is enough if it also has the
+    answer, or ``verbatim_words`` of the passage in a row. Fewer than ``min_words`` common words can
+    be chance: shorter items must occur whole, and those under ``min_item_words`` match nothing.
     """
 
     overlap: float = 0.7
     overlap_with_answer: float = 0.5
     spread: float = 1.5
+    verbatim_words: int = 13
     min_words: int = 8
     min_item_words: int = 4
 
@@ -124,13 +126,13 @@ def _shards(benchmark: DataFrame, answer: str | None, shard_bytes: int) -> Itera
 
 
 def _items(shard: pa.Table, rule: LeakRule) -> _Items:
-    """Cover each item with as few full passages as possible, spaced evenly."""
+    """Cover each item with full passages that overlap by half or more, spaced evenly."""
     words, given = (plain_words(shard[name].combine_chunks()) for name in ("text", "answer"))
     hashes, lengths = words.hashes(), words.counts
-    counts = -(-lengths // ITEM_PASSAGE_WORDS) * (lengths >= rule.min_item_words)
+    slack = np.maximum(lengths - ITEM_PASSAGE_WORDS, 0)
+    counts = (1 + np.ceil(slack / ITEM_STRIDE_WORDS).astype(int)) * (lengths >= rule.min_item_words)
     item, number = unroll(counts)
-    slack = np.maximum(lengths[item] - ITEM_PASSAGE_WORDS, 0)
-    first = slack * number // np.maximum(counts[item] - 1, 1)
+    first = slack[item] * number // np.maximum(counts[item] - 1, 1)
     places = first[:, None] + np.arange(ITEM_PASSAGE_WORDS)
     passages = hashes.take(words.bounds[item, None] + places, mode="clip")
     answers = [
@@ -184,8 +186,11 @@ def _confirmed(
         np.minimum(np.maximum(np.ceil(share * lengths - 1e-9), rule.min_words), lengths)
         for share in (rule.overlap_with_answer, rule.overlap)
     )
-    spans = np.ceil(rule.spread * lengths).astype(int)
-    common, start = common_subsequences(patterns, blocks.around(block, 2, 3), spans, with_answer)
+    regions, spans = blocks.around(block, 2, 3), np.ceil(rule.spread * lengths).astype(int)
+    common, start = common_subsequences(patterns, regions, spans, with_answer)
+    copied = common >= without_answer
+    doubtful = np.flatnonzero((common > 0) & ~copied)
+    copied[doubtful] = common_runs(patterns[doubtful], regions[doubtful]) >= rule.verbatim_words
 
     text, item = blocks.texts[block], items.owners[passage]
     answered, open_text, content = np.zeros(len(block), bool), None, b""
@@ -204,4 +209,4 @@ def _confirmed(
         "cosine": cosine.astype(float).round(3),
         "answer_found": answered,
     }
-    return pa.record_batch(found).filter(answered | (common >= without_answer))
+    return pa.record_batch(found).filter(answered | copied)

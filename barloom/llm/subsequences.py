@@ -40,6 +40,16 @@ def common_subsequences(
     return lengths * enough, starts * enough
 
 
+def common_runs(patterns: np.ndarray, regions: np.ndarray) -> np.ndarray:
+    """Per row, the most words in a row that a pattern and a region have in common."""
+    ending_here = np.zeros((len(regions), regions.shape[1] + 1), np.uint8)
+    longest = np.zeros(len(regions), np.uint8)
+    for word in patterns.T[:, :, None]:
+        ending_here[:, 1:] = (ending_here[:, :-1] + 1) * ((regions == word) & (word != 0))
+        longest = np.maximum(longest, ending_here.max(axis=1))
+    return longest
+
+
 def _advance(state: np.ndarray, matches: np.ndarray) -> np.ndarray:
     """One column of the bit-parallel table (Hyyrö, 2004); its zero bits count the subsequence."""
     matched = state & matches

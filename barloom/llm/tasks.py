@@ -11,7 +11,7 @@ from barloom.llm.words import slices
 
 # Rows of a few numbers each; their hash table stays near 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
-PIECE_CELLS = 2**15
+PIECE_CELLS = 2**14
 TASKS_PER_SUBTOTAL = 512
 
 

@@ -63,10 +63,12 @@ def test_planted_leaks_are_found_and_clean_documents_left_alone(spark):
         (f"{prose(37, 6)} “{',\n'.join(items[1].upper().split())}”", 1),
         (f"{edited(items[1], 9, 1)} {prose(80, 7)}", 1),
         (" ".join(items[2].split()[100:150]), 2),
+        *((" ".join(items[2].split()[first : first + 13]), 2) for first in range(200, 212)),
         (f"{reworded} {prose(30, 8)} It is forty-two.", 3),
     ]
     backwards = " ".join(question[::-1])
-    clean = [reworded, "It is forty-two.", backwards, prose(3000, 9), None, "", "ba ke"]
+    fragment = " ".join(items[2].split()[300:312])
+    clean = [reworded, "It is forty-two.", backwards, fragment, prose(3000, 9), None, "", "ba ke"]
     answers = F.when(F.col("item_id") == 3, "Forty two")
     docs = documents(spark, [text for text, _ in leaking] + clean)
     leaks = find_leaks(docs, benchmark(spark, items).withColumn("solution", answers), "solution")
