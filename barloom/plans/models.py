@@ -58,9 +58,9 @@ def ensemble_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train five models and their ensemble per symbol, and compare them on the test rows."""
     n_train = F.count_if(~F.col("is_test")).over(DAILY.whole)
-    split = _split(spark, data_dir).withColumn("n_train", n_train)
+    split = _split(spark, data_dir).withColumn("trained_on", n_train)
     sheet = materialize(train_and_score(split, test_only=True))
-    sizes = sheet.select("symbol", "n_train").distinct()
+    sizes = sheet.select("symbol", F.col("trained_on").alias("n_train")).distinct()
     metrics = evaluation.with_winners(evaluation.weighted_metrics(to_predictions(with_vote(sheet))))
     return metrics.join(sizes, "symbol").select(
         *evaluation.MODEL_KEY,
