@@ -8,6 +8,8 @@ Nulls, repeated rows and further columns pass through a stage as its operator de
 empty table stays empty. A null or empty text does not get past the first stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from barloom.llm.queries import (
 )
 from barloom.llm.tables import BENCHMARK, DOCUMENTS
 from barloom.llm.toxicity import train_toxicity
+from barloom.session import create_session
 from barloom.sources.workspace import run_folder
 
 
@@ -76,3 +79,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         kept.write.parquet(f"{output}/{name}")
         docs = spark.read.schema(kept.schema).parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    args = parser.parse_args()
+    run(create_session(), args.data, args.output)
