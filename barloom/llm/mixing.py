@@ -6,8 +6,8 @@
 3. A shard's documents are shuffled by a seed into a ring of blocks. Its quota is taken in one run
    from a seeded block on, so that at most two of its documents are cut.
 
-A source is as many shards as it needs, so no task holds a large one. Only tables with a few rows
-per source pass through a single task.
+A source is as many shards as it needs, so no task holds a large one. What meets in a single task
+is a few rows per source, or a few per shard of one source.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barloom.llm.tasks import broadcast_if_small
 from barloom.sources.workspace import materialize
 
 SPACES = r"\x20\x09-\x0D"
@@ -28,7 +29,7 @@ class Mix:
     budget: float = 1.5
     epochs: int = 2
     block_words: int = 32
-    shard_documents: int = 500
+    shard_documents: int = 1000
     seed: int = 42
 
 
@@ -59,10 +60,7 @@ def plan_mixture(
     sources = materialize(sources.withColumn("house", house))
     sources = materialize(apportion(sources, [], "origin", "target", "house", "blocks"))
 
-    draw = F.xxhash64(F.lit(mix.seed), "doc_id")
-    dealt = sized.join(sources.select("origin", "shards"), "origin").select(
-        *sized.columns, draw.alias("draw"), F.pmod(draw, F.col("shards")).alias("shard")
-    )
+    dealt = _dealt_to_shards(sized, sources, mix)
     shards = dealt.groupBy("origin", "shard").agg(F.sum("size").alias("shard_size"))
     shards = materialize(shards.join(sources, "origin"))
     shards = apportion(shards, ["origin"], "shard", "shard_size", "blocks", "quota")
@@ -164,6 +162,18 @@ def _with_targets(sources: DataFrame, mix: Mix) -> DataFrame:
     )
 
 
+def _dealt_to_shards(sized: DataFrame, sources: DataFrame, mix: Mix) -> DataFrame:
+    draw = F.xxhash64(F.lit(mix.seed), "doc_id")
+    return sized.join(broadcast_if_small(sources.select("origin", "shards")), "origin").select(
+        "doc_id",
+        "size",
+        # Built anew, or Spark would leave all of a source's shards where a shuffled join put them.
+        F.struct("origin.source").alias("origin"),
+        draw.alias("draw"),
+        F.pmod(draw, F.col("shards")).alias("shard"),
+    )
+
+
 def _select_blocks(dealt: DataFrame, mix: Mix) -> DataFrame:
     """Lay each shard's quota over its ring of documents, and measure what covers each of them."""
     size, ring = F.col("size"), F.greatest("shard_size", F.lit(1))
