@@ -9,8 +9,8 @@ of candidates has one score list per slice.
    of it in some list, so each block collects the entries above that uniform threshold.
 3. Their upper bounds rule some out, and the remaining partial scores are resolved exactly.
 
-The lists of one block are kept in the same task, so per query only about 5k scores are shuffled
-however many blocks there are, where a plain search would shuffle k for every block.
+The lists of one block are kept in the same task. So with many blocks, a query shuffles one score
+per block and a few times k more, where a plain search would shuffle k for every block.
 """
 
 import math
