@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.sources.workspace import materialize
+from barloom.llm.tasks import compact, summarise
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,14 +16,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     downward = links.where("node != root").select(
         F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
     )
-    links = materialize(downward.distinct())
+    links = compact(downward.distinct())
     while not _is_flat(links):
-        links = materialize(_small_star(_large_star(links)).distinct())
+        links = compact(_small_star(_large_star(links)).distinct())
     return links
 
 
 def _lowest(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+    return summarise(links, ["node"], lowest=F.min("root"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

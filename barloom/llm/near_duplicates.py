@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from barloom.learning.groups import apply_to_groups
 from barloom.llm.components import connected_components
 from barloom.llm.sketches import Resemblance, link_tile, shingle_sets
-from barloom.llm.tasks import broadcast_if_small
+from barloom.llm.tasks import broadcast_if_small, compact, summarise
 from barloom.llm.words import slices
 from barloom.sources.workspace import materialize
 
@@ -47,9 +47,9 @@ def find_near_duplicates(
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     sketches = materialize(_sketches(texts, how))
     filled = sketches.where("n_shingles > 0")
-    copies = materialize(_copies(filled))
+    copies = compact(_copies(filled))
     copied = broadcast_if_small(copies.select("doc_id", "fingerprint"))
-    members = materialize(_pools(filled.join(copied, copied.columns, "left_anti"), how))
+    members = compact(_pools(filled.join(copied, copied.columns, "left_anti"), how))
     links = _verified_links(members, texts, how, block_documents)
     components = connected_components(links.union(copies.select("doc_id", "original")))
     return (
@@ -72,14 +72,14 @@ def drop_near_duplicates(docs: DataFrame, how: Resemblance = Resemblance()) -> D
     Of rows that share that id, the one with the first text stays. Rows without an id all stay.
     """
     groups = find_near_duplicates(docs, how)
-    affected = materialize(groups.where("NOT kept OR n_rows > 1").select("doc_id", "kept"))
+    affected = compact(groups.where("NOT kept OR n_rows > 1").select("doc_id", "kept"))
     single = docs.join(broadcast_if_small(affected.select("doc_id")), "doc_id", "left_anti")
     repeated = affected.where("kept").select("doc_id")
     if not repeated.isEmpty():
         rows = docs.join(broadcast_if_small(repeated), "doc_id", "left_semi")
         first = F.min_by(F.struct("*"), F.struct("text", F.to_json(F.struct("*"))))
         single = single.unionByName(rows.groupBy("doc_id").agg(first.alias("row")).select("row.*"))
-    return single.to(docs.schema)
+    return single.to(docs.schema.toNullable())
 
 
 def _sets_by_slice(
@@ -117,8 +117,8 @@ def _full_sets(texts: DataFrame, how: Resemblance) -> DataFrame:
 def _copies(sketches: DataFrame) -> DataFrame:
     """The documents whose set equals that of an ``original`` with a smaller id."""
     prints = sketches.select("doc_id", "fingerprint")
-    originals = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("original"))
-    return prints.join(originals, "fingerprint").where("doc_id > original")
+    originals = summarise(prints, ["fingerprint"], original=F.min("doc_id"), count=F.count("*"))
+    return prints.join(originals.where("count > 1"), "fingerprint").where("doc_id > original")
 
 
 def _inverted_lists(sketches: DataFrame, how: Resemblance) -> DataFrame:
@@ -127,7 +127,7 @@ def _inverted_lists(sketches: DataFrame, how: Resemblance) -> DataFrame:
     Most documents have more values to themselves than that, and are listed nowhere.
     """
     retained = sketches.select("doc_id", "n_shingles", F.explode("sketch").alias("value"))
-    shared = retained.groupBy("value").count().where("count > 1")
+    shared = summarise(retained, ["value"], count=F.count("*")).where("count > 1")
     share, whole = how.ratio
     differences = F.expr(f"n_shingles * {whole - share} DIV {share}")
     misses = F.least(differences, F.lit(how.tolerated_misses()))
@@ -140,7 +140,7 @@ def _inverted_lists(sketches: DataFrame, how: Resemblance) -> DataFrame:
         .where("length > 0")
         .select("doc_id", "n_shingles", F.slice("shared.value", 1, "length").alias("listed"))
     )
-    return materialize(rarest).select("doc_id", "n_shingles", F.explode("listed").alias("value"))
+    return compact(rarest).select("doc_id", "n_shingles", F.explode("listed").alias("value"))
 
 
 def _pools(sketches: DataFrame, how: Resemblance) -> DataFrame:
@@ -149,7 +149,7 @@ def _pools(sketches: DataFrame, how: Resemblance) -> DataFrame:
     Near copies meet in dozens of lists. Pooling them lets a set travel once and not once per list.
     """
     lists = _inverted_lists(sketches, how)
-    heads = lists.groupBy("value").agg(F.min("doc_id").alias("pool"), F.count("*").alias("length"))
+    heads = summarise(lists, ["value"], pool=F.min("doc_id"), length=F.count("*"))
     return (
         lists.join(heads.where("length > 1"), "value")
         .groupBy("pool", "doc_id")
@@ -164,7 +164,7 @@ def _verified_links(
     members: DataFrame, texts: DataFrame, how: Resemblance, block_documents: int
 ) -> DataFrame:
     """Links that connect all near copies within each pool."""
-    suspects = broadcast_if_small(members.select("doc_id"))
+    suspects = broadcast_if_small(members.select("doc_id").distinct())
     sets = materialize(_full_sets(texts.join(suspects, "doc_id", "left_semi"), how))
     tolerated = how.tolerated_misses()
 
@@ -178,14 +178,14 @@ def _verified_links(
             "node long, root long",
         )
 
-    blocks = members.groupBy("pool").agg(F.ceil(F.sum("places") / block_documents).alias("blocks"))
-    members = materialize(members.join(blocks, "pool"))
+    blocks = summarise(members, ["pool"], blocks=F.ceil(F.sum("places") / block_documents))
+    members = compact(members.join(blocks, "pool"))
     within = link(_single_blocks(members))
     divided = members.where("blocks > 1")
     if divided.count() == 0:
         return within
     known = connected_components(within)
-    placed = materialize(_with_component(divided, known))
+    placed = compact(_with_component(divided, known))
     return known.union(link(_block_pairs(placed, block_documents)))
 
 
@@ -204,18 +204,13 @@ def _block_pairs(members: DataFrame, block_documents: int) -> DataFrame:
 
     Those outsiders fill the pool's first blocks, and the largest component the others.
     """
-    outside = F.sum("places") - F.max("places")
-    layout = (
-        members.groupBy("pool", "component")
-        .agg(F.sum("places").alias("places"))
-        .groupBy("pool")
-        .agg(
-            F.max(F.struct("places", "component"))["component"].alias("largest"),
-            F.ceil(outside / block_documents).alias("outer"),
-            F.ceil(F.max("places") / block_documents).alias("inner"),
-        )
-        .where("outer > 0")
-    )
+    layout = summarise(
+        members.groupBy("pool", "component").agg(F.sum("places").alias("places")),
+        ["pool"],
+        largest=F.max(F.struct("places", "component"))["component"],
+        outer=F.ceil((F.sum("places") - F.max("places")) / block_documents),
+        inner=F.ceil(F.max("places") / block_documents),
+    ).where("outer > 0")
     settled, outer = F.col("component") == F.col("largest"), F.col("outer")
     block = F.when(settled, outer + _block_among("inner")).otherwise(_block_among("outer"))
     partners = F.when(settled, outer).otherwise(outer + F.col("inner"))

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.words import slices
+from barloom.sources.workspace import cached, materialize
 
 # Rows of a few numbers each; their hash table stays near 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
+ROWS_PER_TASK = 50_000
 PIECE_CELLS = 2**14
 TASKS_PER_SUBTOTAL = 512
 
@@ -41,6 +43,16 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
 
 
+def compact(rows: DataFrame) -> DataFrame:
+    """Materialize a table of narrow rows, in no more partitions than their number calls for.
+
+    Passing through the cache also gives the checkpoint its true size. It would otherwise inherit an
+    estimate that every join multiplies, until a loop spends its time on planning with huge numbers.
+    """
+    with cached(rows) as computed:
+        return materialize(computed.coalesce(1 + computed.count() // ROWS_PER_TASK))
+
+
 def summarise(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """One row of aggregates per key, to be joined to a table in which a key may be hot.
 
