@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.types import StructType
 
 # Fitting takes about a second per symbol. Many small tasks keep the cores evenly loaded.
-FITTING_TASKS_PER_CORE = 6
+FITTING_TASKS_PER_CORE = 12
 
 
 def apply_to_groups(
