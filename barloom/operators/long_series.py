@@ -24,6 +24,8 @@ from barloom.sources.workspace import materialize
 MIN_SEGMENT_ROWS = 4000
 # Segments are at least this many times their look-back, which limits the repeated work.
 SEGMENT_TO_LOOK_BACK = 4
+# Most series fit into one such segment, and then need no pass for their borders.
+SMOOTHING_SEGMENT_ROWS = 40_000
 
 
 def in_segments(
@@ -45,7 +47,7 @@ def in_segments(
 
 
 def number_rows(bars: DataFrame, series: Series, name: str) -> DataFrame:
-    """Number each series from 0 without sorting it in one place.
+    """Number each series from 0 without sorting it in one place, and add its ``_series_rows``.
 
     Bars are ranked within their day; only the daily counts are accumulated along the series. They
     are joined to the bars where the ranking left them. Both steps read one checkpoint.
@@ -56,7 +58,11 @@ def number_rows(bars: DataFrame, series: Series, name: str) -> DataFrame:
     offsets = (
         bars.groupBy(*in_day.keys)
         .count()
-        .select(*in_day.keys, (F.sum("count").over(days.so_far) - F.col("count")).alias("_before"))
+        .select(
+            *in_day.keys,
+            (F.sum("count").over(days.so_far) - F.col("count")).alias("_before"),
+            F.sum("count").over(days.whole).alias("_series_rows"),
+        )
     )
     return (
         bars.withColumn("_in_day", in_day.row_no() - 1)
@@ -92,7 +98,7 @@ def long_smoothed_indicators(
     The recursions are linear. So each segment first sums up what its own bars add, a pass over
     these summaries gives the state at every border, and each segment continues from there.
     """
-    size = segment_rows or MIN_SEGMENT_ROWS
+    size = segment_rows or SMOOTHING_SEGMENT_ROWS
     if size < periods.slow:
         raise ValueError(f"A segment needs at least {periods.slow} rows")
     segments, series = _segments(bars, INTRADAY, size, 1), INTRADAY.within("_segment")
@@ -102,7 +108,8 @@ def long_smoothed_indicators(
         numbered = rows.withColumns({"bar_no": F.col("_position") + 1, **carried})
         return advance_smoothers(numbered, series, periods)
 
-    borders = _border_states(advance(segments, lambda _: F.lit(0.0)), periods, size)
+    followed = segments.where((F.col("_segment") + 1) * size < F.col("_series_rows"))
+    borders = _border_states(advance(followed, lambda _: F.lit(0.0)), periods, size)
     continued = advance(segments.join(borders.hint("shuffle_hash"), [*series.keys], "left"), F.col)
     return read_smoothers(_without_copies(continued), periods)
 
@@ -118,7 +125,7 @@ def _segments(bars: DataFrame, series: Series, size: int, look_back: int) -> Dat
 
 
 def _without_copies(segments: DataFrame) -> DataFrame:
-    return segments.where("NOT _is_copy").drop("_position", "_segment", "_is_copy")
+    return segments.where("NOT _is_copy").drop("_position", "_series_rows", "_segment", "_is_copy")
 
 
 def _border_states(from_zero: DataFrame, periods: Periods, size: int) -> DataFrame:

@@ -18,6 +18,8 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Only CSV headers change case here, which is not worth loading the Unicode tables for.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Listing a few years of monthly folders directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Lets Python workers reuse NumPy's temporary memory rather than hand it back each time.
     "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 * 2**20),

@@ -109,7 +109,8 @@ def test_chained_days_equal_one_backtest(ragged, threshold):
 def test_the_rsi_stands_still_with_the_close_across_many_segments(spark):
     moving = walk(300, 6, step=0.001)
     rows = frame(spark, INTRADAY_BARS, bars("A", moving + moving[-1:] * 50_000, seconds([50_300])))
-    rsi = long_smoothed_indicators(rows).select("bar_time", "rsi").toArrow().sort_by("bar_time")
+    result = long_smoothed_indicators(rows, segment_rows=4000).select("bar_time", "rsi")
+    rsi = result.toArrow().sort_by("bar_time")
     move = pd.Series(moving).diff().fillna(0)
     gain, loss = (recursion(side.clip(lower=0), 1 / 14).iloc[-1] for side in (move, -move))
     np.testing.assert_allclose(rsi["rsi"][299:], 100 * gain / (gain + loss), rtol=1e-12)
