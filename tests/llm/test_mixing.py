@@ -100,3 +100,11 @@ def test_the_query_meets_its_targets_without_python(spark, supplied, capsys):
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_a_corpus_without_words_gives_an_empty_mix(spark, texts):
     assert mix_documents(documents(spark, texts), (1,)).count() == 0
+
+
+def test_a_hot_source_is_spread_over_tasks_without_any_broadcast(corpus, setting, monkeypatch):
+    monkeypatch.setattr("barloom.llm.tasks.MAX_BROADCAST_ROWS", -1)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    plan = plan_mixture(corpus, (1,), SMALL_SHARDS).withColumn("task", F.spark_partition_id())
+    assert plan.toPandas().query("source == 'hot'")["task"].value_counts(normalize=True).max() < 0.6
