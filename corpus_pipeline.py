@@ -28,26 +28,33 @@ from barloom.llm.toxicity import train_toxicity
 from barloom.session import create_session
 from barloom.sources.workspace import run_folder
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the compression classifier rejects. It learns from the labelled raw documents."""
+    _use_small_batches(spark)
     model = train_quality(DOCUMENTS.read(spark, sf_dir), training_labels(spark, sf_dir))
     return docs.where(model.score("text") >= QUALITY_THRESHOLD)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the recurrent network finds toxic. It learns from the labelled raw documents."""
+    _use_small_batches(spark)
     model = train_toxicity(DOCUMENTS.read(spark, sf_dir), training_labels(spark, sf_dir))
     return docs.where(model.score("text") < TOXICITY_THRESHOLD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its 5-word shingles."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item or a paraphrase of one."""
+    _use_small_batches(spark)
     return drop_leaks(docs, BENCHMARK.read(spark, sf_dir))
 
 
@@ -81,6 +88,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches, unless the session says otherwise.
+
+    A task holds several copies of its batch, all of them outside the executor's heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 if __name__ == "__main__":
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
