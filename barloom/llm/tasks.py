@@ -49,7 +49,8 @@ def compact(rows: DataFrame) -> DataFrame:
     Passing through the cache also gives the checkpoint its true size. It would otherwise inherit an
     estimate that every join multiplies, until a loop spends its time on planning with huge numbers.
     """
-    with cached(rows) as computed:
+    # Stored first, because adaptive execution does not even out the last stage of a cached plan.
+    with cached(materialize(rows)) as computed:
         return materialize(computed.coalesce(1 + computed.count() // ROWS_PER_TASK))
 
 
