@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.reply_trees import NODE, depth_first_order
-from barloom.llm.tasks import summarise
+from barloom.llm.tasks import compact, summarise
 from barloom.sources.workspace import materialize
 
 QUOTE_MARKS = r"[ \t]*+>[> \t]*+"
@@ -43,10 +43,11 @@ def link_replies(messages: DataFrame) -> DataFrame:
     keyed = messages.select(
         F.struct("conv_id").alias("tree"), node.alias("node"), "role", text.alias("text")
     )
-    keyed = materialize(keyed.withColumn("text", _without_attributions(F.col("text"))).distinct())
-    nodes = materialize(keyed.select(NODE).join(_parents(keyed), NODE, "left"))
+    parsed = materialize(_parsed(keyed))
+    nodes = compact(parsed.select(NODE).distinct().join(_parents(parsed), NODE, "left"))
     placed = nodes.join(depth_first_order(nodes.drop("quote_level")), NODE)
-    return keyed.join(placed, NODE).select(
+    bodies = parsed.select(*NODE, "role", "content").dropDuplicates(NODE)
+    return bodies.join(placed, NODE).select(
         "tree.conv_id",
         "position",
         "depth",
@@ -54,7 +55,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
         "role",
         F.col("parent.turn").alias("reply_to"),
         "quote_level",
-        _without_quotes(F.col("text")).alias("content"),
+        "content",
     )
 
 
@@ -82,14 +83,14 @@ def format_chats(linked: DataFrame, messages_per_part: int = 256) -> DataFrame:
     )
 
 
-def _parents(messages: DataFrame) -> DataFrame:
+def _parents(parsed: DataFrame) -> DataFrame:
     """The ``parent`` of each message that has one, and the ``quote_level`` that shows it."""
-    passages = materialize(_passages(messages))
+    written = parsed.select(*NODE, F.explode("written").alias("hash"))
     # One author per passage, so that a line which everybody repeats joins to a single row.
-    authors = summarise(passages.where("level = 0"), ["tree", "hash"], parent=F.min("node"))
+    authors = summarise(written, ["tree", "hash"], parent=F.min("node"))
     strongest = F.max(F.struct(-F.col("level"), "length", "parent", "level"))
     return (
-        passages.where("level > 0")
+        parsed.select(*NODE, F.inline("quoted"))
         .join(authors, ["tree", "hash"])
         .where("parent.turn < node.turn")
         .groupBy(*NODE, "level", "parent")
@@ -99,39 +100,52 @@ def _parents(messages: DataFrame) -> DataFrame:
     )
 
 
-def _passages(messages: DataFrame) -> DataFrame:
-    """The ``hash`` and ``length`` of every line and sentence, at its quote ``level`` (own is 0).
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each message's own ``content``, and the passages that it has ``written`` and ``quoted``."""
+    text = F.col("text")
+    unattributed = F.when(text.contains(">"), F.regexp_replace(text, ATTRIBUTION, ">"))
 
-    Sentences are found again after a mail program has wrapped the lines anew, and lines where
-    there is no punctuation. Only letters and digits count, in lower case.
-    """
-
-    def parsed(line: Column) -> Column:
+    def with_level(line: Column) -> Column:
         marks = F.regexp_extract(line, f"^{QUOTE_MARKS}|", 0)
         return F.struct(F.regexp_count(marks, F.lit(">")).alias("level"), line.alias("line"))
 
-    def at_level(line: Column) -> Column:
-        return F.when(line["level"] == F.col("level"), line["line"]).otherwise("")
-
-    lines = F.transform(F.split("text", "\n"), parsed)
-    sentences = F.split(F.array_join("lines", "\n"), r"[.!?]\s|\n[> \t]*+\n")
-    letters = F.lower(F.regexp_replace("passage", r"[^\p{L}\p{N}]+", ""))
+    own_lines = F.regexp_replace(text, rf"(?dm)^{QUOTE_MARKS}.*\n*", "")
+    quote_levels = F.array_remove(F.array_distinct("lines.level"), 0)
     return (
-        messages.select(*NODE, lines.alias("lines"))
-        .withColumn("level", F.explode(F.array_distinct("lines.level")))
-        .withColumn("lines", F.transform("lines", at_level))
-        .select(*NODE, "level", F.explode(F.array_union("lines", sentences)).alias("passage"))
-        .select(*NODE, "level", F.explode(F.array(letters)).alias("letters"))
-        .where(F.length("letters") >= MIN_PASSAGE_CHARACTERS)
+        messages.withColumn("text", unattributed.otherwise(text))
+        .withColumn("lines", F.transform(F.split(text, "\n"), with_level))
         .select(
-            *NODE, "level", F.xxhash64("letters").alias("hash"), F.length("letters").alias("length")
+            *NODE,
+            "role",
+            F.btrim(own_lines, F.lit(" \t\n")).alias("content"),
+            _passages(F.lit(0))["hash"].alias("written"),
+            F.flatten(F.transform(quote_levels, _passages)).alias("quoted"),
         )
     )
 
 
-def _without_attributions(text: Column) -> Column:
-    return F.when(text.contains(">"), F.regexp_replace(text, ATTRIBUTION, ">")).otherwise(text)
+def _passages(level: Column) -> Column:
+    """The ``hash`` and ``length`` of every line and sentence at a quote level; own text is 0.
 
+    Sentences are found again after a mail program has wrapped the lines anew, and lines where
+    there is no punctuation. Only letters and digits count, in lower case.
+    """
 
-def _without_quotes(text: Column) -> Column:
-    return F.btrim(F.regexp_replace(text, rf"(?dm)^{QUOTE_MARKS}.*\n*", ""), F.lit(" \t\n"))
+    def at_level(line: Column) -> Column:
+        return F.when(line["level"] == level, line["line"]).otherwise("")
+
+    def hashed(letters: Column) -> Column:
+        size = F.length(letters).alias("length")
+        return F.struct(level.alias("level"), F.xxhash64(letters).alias("hash"), size)
+
+    def cut(text: Column) -> Column:
+        lines = F.split(F.regexp_replace(text, "[.!?]", ""), "\n")
+        sentences = F.split(F.replace(F.regexp_replace(text, "\n\n", "."), F.lit("\n")), "[.!?]")
+        return F.array_union(lines, sentences)
+
+    level_text = F.array_join(F.transform("lines", at_level), "\n")
+    bare = F.lower(F.regexp_replace(level_text, r"[^\p{L}\p{N}.!?\n]+", ""))
+    # As the element of an array, the normalised text is computed once for both ways of cutting.
+    passages = F.flatten(F.transform(F.array(bare), cut))
+    telling = F.filter(passages, lambda letters: F.length(letters) >= MIN_PASSAGE_CHARACTERS)
+    return F.transform(telling, hashed)

@@ -8,8 +8,8 @@ that is covered with every pass. No task ever holds a conversation or a path.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.llm.tasks import compact
 from barloom.operators.running import with_running_sums
-from barloom.sources.workspace import materialize
 
 NODE = ["tree", "node"]
 
@@ -24,7 +24,7 @@ def depth_first_order(nodes: DataFrame) -> DataFrame:
     sizes = nodes.select(*NODE, F.lit(1).alias("size"))
     for jump in jumps:
         handed_up = sizes.join(jump, NODE).select("tree", "ancestor", "size")
-        sizes = materialize(sizes.union(handed_up).groupBy(NODE).agg(F.sum("size").alias("size")))
+        sizes = compact(sizes.union(handed_up).groupBy(NODE).agg(F.sum("size").alias("size")))
 
     siblings = with_running_sums(
         nodes.join(sizes, NODE), ["tree", "parent"], ["node"], {"reach": F.col("size")}
@@ -35,7 +35,7 @@ def depth_first_order(nodes: DataFrame) -> DataFrame:
     for jump in jumps:
         above = jump.join(places.withColumnRenamed("node", "ancestor"), ["tree", "ancestor"])
         sums = (F.sum(name).alias(name) for name in ("position", "depth"))
-        places = materialize(places.union(above.select(places.columns)).groupBy(NODE).agg(*sums))
+        places = compact(places.union(above.select(places.columns)).groupBy(NODE).agg(*sums))
     return places
 
 
@@ -43,7 +43,7 @@ def _jumps(nodes: DataFrame) -> list[DataFrame]:
     """Tables of each node's ``ancestor`` at distance 1, 2, 4 and so on, while any has one."""
     jump = nodes.where("parent IS NOT NULL").select(*NODE, F.col("parent").alias("ancestor"))
     jumps = []
-    while (jump := materialize(jump)).count():
+    while (jump := compact(jump)).count():
         jumps.append(jump)
         onward = jump.toDF("tree", "ancestor", "further")
         jump = jump.join(onward, ["tree", "ancestor"]).select(*NODE, "further").toDF(*jump.columns)
