@@ -64,14 +64,14 @@ class _Windows:
 
     def logits(self, weights: Weights) -> np.ndarray:
         """The network's output for every window."""
-        terms = np.arange(len(self.word_rows))
-        inputs = np.empty((INPUTS, len(terms)), np.float32)
+        terms = np.arange(len(self.word_rows), dtype=np.int32)
+        inputs = np.empty((INPUTS, len(terms)), np.float16)
         for part in np.array_split(terms, 1 + len(terms) // TERMS_PER_PASS):
             inputs[:, part] = self.inputs(weights, part)
         logits = np.empty(len(self.texts))
         for start in range(0, len(logits), WINDOWS_PER_PASS):
             part = slice(start, start + WINDOWS_PER_PASS)
-            steps = inputs.take(self.terms[:, part], axis=1).swapaxes(0, 1)
+            steps = inputs.take(self.terms[:, part], axis=1).astype(np.float32).swapaxes(0, 1)
             logits[part] = Reading(weights, steps, self.present[:, part]).logits
         return logits
 
@@ -155,7 +155,7 @@ def _encoded(
         yield (
             terms.sequence + terms_so_far,
             terms.text_lengths,
-            evidence.features(terms, None if labels is None else labels[rows]),
+            evidence.features(terms, None if labels is None else labels[rows]).astype(np.float16),
             (terms.hashes % EMBEDDING_ROWS).astype(np.uint16),
             (terms.grams[0] % EMBEDDING_ROWS).astype(np.uint16),
             terms.gram_counts.astype(np.int32),
@@ -165,7 +165,7 @@ def _encoded(
 
 def _suspicion(windows: _Windows) -> np.ndarray:
     """A first guess at each window's toxicity, from the evidence of its most telling words."""
-    telling = windows.evidence[:-2].sum(axis=0) ** 4
+    telling = windows.evidence[:-2].sum(axis=0, dtype=np.float32) ** 4
     return (telling[windows.terms] * windows.present).sum(axis=0)
 
 

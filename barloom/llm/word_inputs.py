@@ -42,9 +42,11 @@ class Terms:
 
     def repeats(self) -> np.ndarray:
         """For each entry of ``grams``, how often the terms of its text have that bucket."""
-        keys = (self.texts.repeat(self.gram_counts) << GRAM_BITS) + self.grams
-        numbers = pa.array(keys.ravel()).dictionary_encode().indices.to_numpy()
-        return np.bincount(numbers).astype(np.uint32)[numbers].reshape(keys.shape)
+        texts, repeats = self.texts.repeat(self.gram_counts) << GRAM_BITS, []
+        for buckets in self.grams:
+            _, key, counts = np.unique(texts + buckets, return_inverse=True, return_counts=True)
+            repeats.append(counts[key])
+        return np.array(repeats, np.uint32)
 
 
 def find_terms(texts: pa.Array, per_text: bool = False) -> Terms:
@@ -111,8 +113,9 @@ def count_evidence(texts: pa.Array, labels: np.ndarray) -> Evidence:
         marks.append(labels[rows][terms.texts])
         cells = 2 * terms.grams + marks[-1].repeat(terms.gram_counts)
         np.add.at(gram_counts.ravel(), cells.ravel(), np.uint32(1))
-    vocabulary, word = np.unique(np.concatenate(hashes), return_inverse=True)
-    marks = np.concatenate(marks)
-    word_counts = np.bincount(2 * word + marks, minlength=2 * len(vocabulary)).astype(np.uint32)
-    common_rate = float((marks.sum() + 1) / (len(marks) + 2))
-    return Evidence(vocabulary, word_counts.reshape(-1, 2), gram_counts, common_rate)
+    vocabulary = np.sort(np.unique_counts(np.concatenate(hashes)).values)
+    word_counts = np.zeros((len(vocabulary), 2), np.uint32)
+    for words, mark in zip(hashes, marks):
+        np.add.at(word_counts.ravel(), 2 * np.searchsorted(vocabulary, words) + mark, np.uint32(1))
+    zeros, ones = word_counts.sum(axis=0).tolist()
+    return Evidence(vocabulary, word_counts, gram_counts, (ones + 1) / (zeros + ones + 2))
