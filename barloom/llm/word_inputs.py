@@ -95,13 +95,16 @@ class Evidence:
             grams = grams - own.repeat(terms.gram_counts, axis=0) * terms.repeats()[:, :, None]
         telling = np.maximum.reduceat(self._lift(grams), terms.gram_starts, axis=1)
         lifts = np.vstack([self._lift(words), telling])
-        return np.vstack([4 * lifts, 0.5 * np.log1p(words.T, dtype=np.float32)])
+        return np.vstack([8 * lifts, 0.5 * np.log1p(words.T, dtype=np.float32)])
 
     def _lift(self, counts: np.ndarray) -> np.ndarray:
-        """The smoothed share of label 1, rescaled: 0 up to the common rate, 1 for certainty."""
+        """The smoothed share of label 1, rescaled: 0 up to the common rate, 1 for certainty.
+
+        It is squared, or the many words that lean a little by chance would drown the telling few.
+        """
         zeros, ones = counts[..., 0].astype(np.float32), counts[..., 1].astype(np.float32)
         expected = zeros * (self.common_rate / (1 - self.common_rate))
-        return np.maximum(ones - expected, 0) / (zeros + ones + PRIOR_COUNT)
+        return np.square(np.maximum(ones - expected, 0) / (zeros + ones + PRIOR_COUNT))
 
 
 def count_evidence(texts: pa.Array, labels: np.ndarray) -> Evidence:
