@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.llm.id_filters import drop_ids
 from barloom.llm.latent_index import (
     BLOCK_WORDS,
     Blocks,
@@ -26,7 +27,7 @@ from barloom.llm.latent_index import (
     profile_corpus,
 )
 from barloom.llm.subsequences import common_runs, common_subsequences
-from barloom.llm.tasks import broadcast_if_small, readable
+from barloom.llm.tasks import readable
 from barloom.llm.words import plain_words, slices, unroll
 from barloom.operators.running import with_running_sums
 from barloom.sources.workspace import materialize
@@ -105,9 +106,7 @@ def find_leaks(
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, answer: str | None = None) -> DataFrame:
     """The documents that leak no item. Rows that share an id, or lack one, stay or go together."""
     leaks = find_leaks(docs, benchmark, answer)
-    leaking = materialize(leaks.select("doc_id").distinct())
-    same = docs["doc_id"].eqNullSafe(leaking["doc_id"])
-    return docs.join(broadcast_if_small(leaking), same, "left_anti")
+    return drop_ids(docs, materialize(leaks.select("doc_id").distinct()))
 
 
 def _shards(benchmark: DataFrame, answer: str | None, shard_bytes: int) -> Iterator[pa.Table]:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from barloom.learning.groups import apply_to_groups
 from barloom.llm.components import connected_components
+from barloom.llm.id_filters import drop_ids, keep_ids
 from barloom.llm.sketches import Resemblance, link_tile, shingle_sets
 from barloom.llm.tasks import broadcast_if_small, compact, summarise
 from barloom.llm.words import slices
@@ -73,10 +74,10 @@ def drop_near_duplicates(docs: DataFrame, how: Resemblance = Resemblance()) -> D
     """
     groups = find_near_duplicates(docs, how)
     affected = compact(groups.where("NOT kept OR n_rows > 1").select("doc_id", "kept"))
-    single = docs.join(broadcast_if_small(affected.select("doc_id")), "doc_id", "left_anti")
+    single = drop_ids(docs, affected.select("doc_id"))
     repeated = affected.where("kept").select("doc_id")
     if not repeated.isEmpty():
-        rows = docs.join(broadcast_if_small(repeated), "doc_id", "left_semi")
+        rows = keep_ids(docs, repeated)
         first = F.min_by(F.struct("*"), F.struct("text", F.to_json(F.struct("*"))))
         single = single.unionByName(rows.groupBy("doc_id").agg(first.alias("row")).select("row.*"))
     return single.to(docs.schema.toNullable())
@@ -164,8 +165,8 @@ def _verified_links(
     members: DataFrame, texts: DataFrame, how: Resemblance, block_documents: int
 ) -> DataFrame:
     """Links that connect all near copies within each pool."""
-    suspects = broadcast_if_small(members.select("doc_id").distinct())
-    sets = materialize(_full_sets(texts.join(suspects, "doc_id", "left_semi"), how))
+    suspects = keep_ids(texts, members.select("doc_id").distinct())
+    sets = materialize(_full_sets(suspects, how))
     tolerated = how.tolerated_misses()
 
     def link(tiles: DataFrame) -> DataFrame:

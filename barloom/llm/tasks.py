@@ -35,12 +35,17 @@ def readable(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Whether a count shows that a stored table of keys is small enough for every executor."""
+    return keys.count() <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Mark a stored table of keys for broadcast if a count shows that it is small.
 
     Joining it then moves no texts. A larger table is left to a shuffled join with equal results.
     """
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
+    return F.broadcast(keys) if fits_broadcast(keys) else keys
 
 
 def compact(rows: DataFrame) -> DataFrame:

@@ -104,7 +104,9 @@ def test_the_query_finds_exactly_the_items_in_the_supplied_documents(spark, supp
     assert pairs(queries.benchmark_leaks(spark, data)) == set(zip(*expected.to_pydict().values()))
 
 
-def test_dropping_keeps_the_other_rows_as_they_are(spark):
+@pytest.mark.parametrize("broadcast_rows", [-1, 1000])
+def test_dropping_keeps_the_other_rows_as_they_are(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("barloom.llm.tasks.MAX_BROADCAST_ROWS", broadcast_rows)
     item = prose(30, 1)
     odd = [(None, item, None, None, None), (7, item, "xx", "s0", 1), (8, None, "xx", "s0", 1)] * 2
     docs = documents(spark, [prose(40, 2), item], *odd).withColumn("item_id", F.lit("mine"))
