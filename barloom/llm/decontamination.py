@@ -4,8 +4,8 @@ Items are cut into passages. A latent semantic index proposes the corpus passage
 and two exact checks decide: how many of the passage's words the document has in the same order,
 and whether it gives the item's answer. Case, punctuation and white space do not matter.
 
-The corpus is scanned and never shuffled. The index travels to it, one bounded shard of the
-benchmark at a time.
+The corpus is scanned and never shuffled. Each bounded shard of the benchmark has an index, and as
+many of them as fit into ``SCAN_INDEX_BYTES`` travel to the corpus together.
 """
 
 from collections.abc import Iterator
@@ -21,6 +21,7 @@ from barloom.llm.id_filters import drop_ids
 from barloom.llm.latent_index import (
     BLOCK_WORDS,
     Blocks,
+    Corpus,
     LatentIndex,
     Retrieval,
     build_index,
@@ -37,6 +38,7 @@ ITEM_STRIDE_WORDS = 12
 # An item that comes without an answer is taken to end in it.
 CLOSING_WORDS = 4
 SHARD_BYTES = 128 * 2**10
+SCAN_INDEX_BYTES = 64 * 2**20
 CANDIDATES_PER_CHECK = 2048
 
 LEAK_SCHEMA = (
@@ -93,11 +95,9 @@ def find_leaks(
     texts = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
     corpus = profile_corpus(texts, retrieval)
     found = [docs.sparkSession.createDataFrame([], LEAK_SCHEMA).limit(0)]
-    for shard in _shards(benchmark, answer, shard_bytes):
-        items = _items(shard, rule)
-        if len(items.passages):
-            index = build_index(items.passages, corpus, retrieval)
-            found.append(materialize(_search(texts, items, index, rule, retrieval)))
+    shards = (_items(shard, rule) for shard in _shards(benchmark, answer, shard_bytes))
+    for indexed in _scans(shards, corpus, retrieval):
+        found.append(materialize(_search(texts, indexed, rule, retrieval)))
     keys, measures = found[0].columns[:2], found[0].columns[2:]
     best = reduce(DataFrame.union, found).groupBy(keys).agg(F.max(F.struct(measures)).alias("best"))
     return best.select(*keys, "best.*")
@@ -144,15 +144,34 @@ def _items(shard: pa.Table, rule: LeakRule) -> _Items:
     return _Items(passages * (places < lengths[item, None]), item, ids, answers)
 
 
+def _scans(
+    shards: Iterator[_Items], corpus: Corpus, retrieval: Retrieval
+) -> Iterator[list[tuple[_Items, LatentIndex]]]:
+    """Index the shards, in groups that exceed ``SCAN_INDEX_BYTES`` by one index at most."""
+    indexed = []
+    for items in shards:
+        if len(items.passages):
+            indexed.append((items, build_index(items.passages, corpus, retrieval)))
+        if sum(index.nbytes for _, index in indexed) >= SCAN_INDEX_BYTES:
+            yield indexed
+            indexed = []
+    if indexed:
+        yield indexed
+
+
 def _search(
-    texts: DataFrame, items: _Items, index: LatentIndex, rule: LeakRule, retrieval: Retrieval
+    texts: DataFrame,
+    indexed: list[tuple[_Items, LatentIndex]],
+    rule: LeakRule,
+    retrieval: Retrieval,
 ) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"]):
-                blocks = Blocks.of(batch["text"][rows])
-                for candidates in _regrouped(index.candidates(blocks, retrieval)):
-                    yield _confirmed(batch["doc_id"][rows], blocks, items, rule, *candidates)
+                doc_ids, blocks = batch["doc_id"][rows], Blocks.of(batch["text"][rows])
+                for items, index in indexed:
+                    for candidates in _regrouped(index.candidates(blocks, retrieval)):
+                        yield _confirmed(doc_ids, blocks, items, rule, *candidates)
 
     return texts.mapInArrow(search, LEAK_SCHEMA)
 

@@ -93,6 +93,11 @@ class LatentIndex:
     term_vectors: np.ndarray
     sought: np.ndarray
 
+    @property
+    def nbytes(self) -> int:
+        """The memory that the index takes in a task."""
+        return self.columns.nbytes + self.term_vectors.nbytes + self.sought.nbytes
+
     def candidates(self, blocks: Blocks, how: Retrieval) -> Iterator[tuple[np.ndarray, ...]]:
         """Runs of candidates: a corpus passage's first block, a sought passage, their cosine."""
         lengths = _lengths(self.sought)

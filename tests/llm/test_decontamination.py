@@ -13,6 +13,7 @@ from barloom.llm.tables import BENCHMARK
 from barloom.llm.words import plain_words
 from tests.comparing import run_sql
 from tests.llm.made_up import documents, edited, failing_once, prose
+from tests.made_up import counted
 
 
 def longest_common(ours, theirs) -> int:
@@ -96,6 +97,19 @@ def test_recall_against_checking_every_document_for_every_item(spark, rank, shar
     assert len(found) >= 0.95 * len(expected) > 200
 
 
+def test_shards_share_a_scan_as_far_as_their_indexes_fit(spark, monkeypatch):
+    items = [prose(40, seed) for seed in range(2)]
+
+    def scans() -> float:
+        docs, reads = counted(documents(spark, items))
+        assert pairs(find_leaks(docs, benchmark(spark, items), shard_bytes=50)) == {(0, 0), (1, 1)}
+        return reads.value / len(items)
+
+    together = scans()
+    monkeypatch.setattr("barloom.llm.decontamination.SCAN_INDEX_BYTES", 1)
+    assert scans() == together + 1
+
+
 def test_the_query_finds_exactly_the_items_in_the_supplied_documents(spark, supplied):
     data = str(supplied / "sf0.01")
     plain = r"regexp_replace(lower({}.text), '[^\pL\pN]+', '', 'g')".format
