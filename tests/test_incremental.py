@@ -1,6 +1,8 @@
 """An update costs what its load costs, and still gives the result of a full recomputation."""
 
+import re
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from barloom.operators.versions import valid_bars
 from barloom.plans import streams_sql
 from barloom.plans.inputs import fixed_labels
 from barloom.sources import tables
+from barloom.sources.store import BY_MONTH
 from barloom.streaming.per_symbol import IndicatorBoard, Portfolios, SignalAlerts
 from barloom.streaming.rollups import DailyRollup, ModelAccuracy
 from barloom.streaming.stores import LiveBars
@@ -126,6 +129,19 @@ def test_scores_open_only_the_labels_of_their_months(spark, tmp_path):
     assert live.read().collect() == [("knn", day(31), 1, 1, 1.0)]
 
 
+def test_a_rollup_pushes_the_touched_days_into_its_scan(spark, tmp_path, capsys):
+    rows = bars("A", [1, 2, 3, 4, 5], seconds([3, 2]))
+    live = DailyRollup(spark, str(tmp_path), BY_MONTH)
+    live.table = Mock()
+    for load in (rows[:4], rows[4:]):
+        live.apply(frame(spark, tables.INTRADAY_BARS, load))
+    _, recomputed = live.table.replace.call_args.args
+    last_day = rows[4][1].date()
+    assert recomputed.select("bar_date", "n_bars").collect() == [(last_day, 2)]
+    recomputed.explain("formatted")
+    assert re.search(rf"PushedFilters: .*\(bar_date,{last_day}\)", capsys.readouterr().out)
+
+
 def test_a_log_compacts_each_partition_by_its_own_count(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("barloom.sources.version_log.COMPACT_EVERY", 3)
     log = DailyRollup(spark, str(tmp_path)).log

@@ -2,6 +2,9 @@
 
 import hashlib
 import math
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -190,6 +193,24 @@ def test_the_pooled_forest_ignores_the_layout_and_follows_its_settings(data, set
     assert shallow == 7 * 3 < deep < 7 * 2 * 200
 
 
+def test_the_pooled_forest_is_the_same_on_one_core(data, tmp_path):
+    data.balanced.write.parquet(str(tmp_path / "rows"))
+    script = """
+import sys
+from pathlib import Path
+from barloom.learning.classifiers import Settings
+from barloom.learning.pooled import fit_pooled_forest
+from barloom.session import create_session
+spark = create_session({"spark.master": "local[1]", "spark.sql.shuffle.partitions": "1"})
+forest = fit_pooled_forest(spark.read.parquet(f"{sys.argv[1]}/rows"), Settings(forest_size=7), 200)
+Path(sys.argv[1], "forest").write_bytes(b"".join(forest))
+"""
+    root = Path(__file__).parents[1]
+    subprocess.run([sys.executable, "-c", script, tmp_path], cwd=root, check=True, timeout=300)
+    forest = fit_pooled_forest(data.balanced, Settings(forest_size=7), 200)
+    assert (tmp_path / "forest").read_bytes() == b"".join(forest)
+
+
 def test_one_pass_gives_the_scores_of_the_separate_steps(split, predictions):
     together = in_order(to_predictions(with_vote(train_and_score(split))))
     pd.testing.assert_frame_equal(together, predictions, check_exact=True)

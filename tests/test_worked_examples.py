@@ -179,6 +179,28 @@ def test_measuring_and_trading_two_models(given):
     )
 
 
+def test_the_scorecard_puts_models_side_by_side(given):
+    # Labelled Hold, Buy, Sell and Sell.
+    run = given(
+        daily_bars=[bar("A", day(i), price) for i, price in enumerate((100, 80, 100, 120))],
+        model_scores=[
+            *(score("A", i, "knn", call) for i, call in enumerate((HOLD, BUY, SELL, HOLD))),
+            score("A", 1, "adaboost", SELL),
+        ],
+    )
+    expected = {
+        "knn_accuracy": 3 / 4,
+        "knn_precision": (1 / 2 + 1 + 2) / 4,
+        "knn_f1": (2 / 3 + 1 + 2 * 2 / 3) / 4,
+        "knn_cm_1_0": 1,
+        "knn_cm_0_1": 0,
+        "adaboost_accuracy": 0,
+        "adaboost_cm_2_1": 1,
+        "random_forest_accuracy": None,
+    }
+    assert_rows(run("model_scorecard").select(*expected), tuple(expected.values()))
+
+
 def test_a_roc_curve_with_a_tie(given):
     # Labelled Hold, Sell, Hold and Sell. Of the four pairs, three are ranked rightly and one ties.
     days = [(100, 0.1), (110, 0.9), (110, 0.5), (120, 0.5 + 1e-12)]
