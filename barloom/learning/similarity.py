@@ -2,32 +2,48 @@
 
 The searched rows are divided into small cells by a tree of k-means centres. A query follows its
 nearest centres down the tree, and is compared exactly with the rows of the cells it ends in. The
-number of cells grows with the data, so the centres are a table too and are never broadcast.
+tree is bounded and broadcast, so rows find their cells where they lie. The cells of one parent form
+a region: a searched row is shuffled once, and a query once for each region that it visits.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.columns import BAR_KEY, FEATURES, SEED
 from barloom.functions.draws import uniform
-from barloom.learning.groups import apply_to_groups, apply_to_pairs
+from barloom.learning.groups import FITTING_TASKS_PER_CORE, apply_to_groups, apply_to_pairs
 from barloom.learning.vectors import NEIGHBOURS, nearest
 from barloom.sources.workspace import materialize
 
 NEIGHBOUR_KEY = ("neighbour_symbol", "neighbour_date")
 NEIGHBOUR = (*NEIGHBOUR_KEY, "neighbour_target")
-# Rows of either side that one task compares. A fuller cell is searched in several blocks.
-BLOCK_ROWS = 16384
-MAX_BROADCAST_CELLS = 100_000
+# Rows of either side that one task holds. A fuller region is searched in several blocks.
+BLOCK_ROWS = 2**19
+SAMPLE_PER_BLOCK = 1024
+QUERIES_AT_A_TIME = 2**15
+# So many centres take 50 MB. Beyond that, the cells grow instead of their number.
+MAX_CELLS = 2**18
+COARSE_CELLS = 1024
+MAX_BROADCAST_KEYS = 100_000
 SAMPLE_PER_CENTRE = 40
 K_MEANS_PASSES = 10
 
 
+class _Level(NamedTuple):
+    """The cells on one level of the tree, each with its parent's position on the level above."""
+
+    names: list[str]
+    parents: np.ndarray
+    centres: np.ndarray
+
+
 def similar_days(
     queries: DataFrame,
     searched: DataFrame,
@@ -39,38 +55,58 @@ def similar_days(
     """For each row of ``queries``, ``k`` near rows of ``searched`` with their true distances.
 
     Each query visits ``probes`` cells of about ``cell_rows`` rows; raising either finds more of
-    the truly nearest rows at proportionally more cost.
+    the truly nearest rows at proportionally more cost. Beyond ``COARSE_CELLS`` cells it visits a
+    few more. Both frames are read several times; materialize them if they are costly.
     """
     vector = F.array(*FEATURES).alias("vector")
     queries = queries.select(*BAR_KEY, vector)
-    # Of identical rows only the first k can be anyone's neighbours, and no cell could part them.
-    distinct = _first_per(searched, FEATURES, BAR_KEY, k)
-    points = distinct.select(*BAR_KEY, "target", vector).toDF(*NEIGHBOUR, "vector")
-    points = materialize(points.withColumn("cell", F.lit("")))
-    visits = queries.withColumn("cell", F.lit(""))
-    beam = max(probes, k)
-
-    for child_rows in _cell_sizes(points.count(), cell_rows, max_branching):
-        centres = materialize(_fit_centres(points, child_rows, 2 * max_branching))
-        placed = _search_cells(points, (*NEIGHBOUR, "vector"), centres, 1)
-        points = materialize(placed.select(*NEIGHBOUR, "vector", F.col("child").alias("cell")))
-        near = _search_cells(visits, BAR_KEY, centres, beam)
-        followed = _first_per(near, BAR_KEY, ["distance", "child"], beam)
-        followed = materialize(followed.select(*BAR_KEY, F.col("child").alias("cell")))
-        visits = queries.join(followed.hint("merge"), list(BAR_KEY))
-
-    found = _search_cells(visits, BAR_KEY, points, k)
+    points = _first_copies(searched, k).select(*BAR_KEY, "target", vector)
+    points = points.toDF(*NEIGHBOUR, "vector")
+    tree = _fit_tree(points, cell_rows, max_branching)
+    beam = max(probes, k) + _further_probes(len(tree.value[-1].names))
+    found = _search_regions(queries, points, tree, beam, k)
     ranked = _first_per(found, BAR_KEY, ["distance", *NEIGHBOUR_KEY], k)
     return ranked.select(*BAR_KEY, "neighbour_rank", *NEIGHBOUR, "distance")
 
 
+def _first_copies(rows: DataFrame, k: int) -> DataFrame:
+    """Of identical rows only the first k can be anyone's neighbours, and no cell could part them.
+
+    Hashes are counted first, so that only the rows with a crowded one are shuffled and compared.
+    """
+    hashed = rows.withColumn("digest", F.xxhash64(*FEATURES))
+    crowded = _as_lookup(hashed.groupBy("digest").count().where(F.col("count") > k))
+    firsts = _first_per(hashed.join(crowded, "digest", "left_semi"), FEATURES, BAR_KEY, k)
+    others = hashed.join(crowded, "digest", "left_anti")
+    return others.select(rows.columns).union(firsts.select(rows.columns))
+
+
+def _fit_tree(points: DataFrame, cell_rows: int, max_branching: int) -> Broadcast:
+    """The levels of the tree, from its single root down."""
+    context = points.sparkSession.sparkContext
+    levels = [_Level([""], np.zeros(1, np.intp), np.zeros((1, len(FEATURES))))]
+    for child_rows in _cell_sizes(points.count(), cell_rows, max_branching):
+        placed = points.withColumn("cell", F.lit(""))
+        if len(levels) > 1:
+            placed = _routed(points, context.broadcast(levels), 1)
+        centres = _fit_centres(placed, child_rows, 2 * max_branching).toArrow().sort_by("child")
+        parents = np.searchsorted(levels[-1].names, centres["cell"].to_pylist())
+        levels = [*levels, _Level(centres["child"].to_pylist(), parents, _matrix(centres))]
+    return context.broadcast(levels)
+
+
 def _cell_sizes(rows: int, cell_rows: int, max_branching: int) -> list[float]:
     """The intended cell size on each level of the tree; no levels if one cell holds everything."""
-    cells = max(rows / cell_rows, 1)
+    cells = min(max(rows / cell_rows, 1), MAX_CELLS)
     levels = math.ceil(math.log(cells, max_branching))
     return [rows / cells ** (level / levels) for level in range(1, levels + 1)]
 
 
+def _further_probes(cells: int) -> int:
+    """In a finer tree a cell has more neighbours. Two probes for each doubling make up for that."""
+    return max(0, math.ceil(2 * math.log2(cells / COARSE_CELLS)))
+
+
 def _first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("neighbour_rank", rank).where(F.col("neighbour_rank") <= k)
@@ -101,46 +137,114 @@ def _fit_centres(points: DataFrame, child_rows: float, most: int) -> DataFrame:
     return apply_to_groups(sample, ["cell"], k_means, schema)
 
 
-def _search_cells(queries: DataFrame, kept: Sequence[str], points: DataFrame, k: int) -> DataFrame:
-    """Pair each query's ``kept`` columns with its ``k`` nearest points per block of its cell."""
-    labels = [name for name in points.columns if name not in ("cell", "vector")]
+def _routed(rows: DataFrame, tree: Broadcast, beam: int) -> DataFrame:
+    """Each row once per ``region`` of its ``beam`` nearest cells, with its ``cells`` in there.
+
+    ``cell`` is the name of the first of these.
+    """
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels = tree.value
+        names = pa.array(levels[-1].names)
+        for batch in batches:
+            x = _matrix(pa.table(batch))
+            row, cell = np.arange(len(x)), np.zeros(len(x), np.intp)
+            for level in levels[1:]:
+                row, cell, _ = _nearest_in_cells(x, row, cell, level.centres, level.parents, beam)
+            row, cell = np.divmod(np.sort(row * len(names) + cell), len(names))
+            region = levels[-1].parents[cell]
+            firsts = np.flatnonzero(np.diff(row * len(names) + region, prepend=-1))
+            cells = pa.ListArray.from_arrays(np.append(firsts, len(cell)), cell)
+            added = [pa.array(region[firsts]), cells, names.take(cell[firsts])]
+            yield pa.record_batch([*batch.take(row[firsts]).columns, *added], list(fields))
+
+    fields = dict(rows.dtypes) | {"region": "bigint", "cells": "array<bigint>", "cell": "string"}
+    return rows.mapInArrow(route, ", ".join(map(" ".join, fields.items())))
+
+
+def _search_regions(
+    queries: DataFrame, points: DataFrame, tree: Broadcast, beam: int, k: int
+) -> DataFrame:
+    """Pair each query with the ``k`` nearest points of its cells, per block of each region."""
 
     def search(queries: pa.Table, points: pa.Table) -> pa.Table:
-        points = points.sort_by([(name, "ascending") for name in labels])
-        found, distances = nearest(_matrix(queries), _matrix(points), k)
-        left = queries.select(kept).take(np.arange(len(queries)).repeat(found.shape[1]))
-        right = points.select(labels).take(found.ravel())
-        columns = [*left.columns, *right.columns, distances.ravel()]
-        return pa.table(columns, [*kept, *labels, "distance"])
-
-    def block_counts(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(name))
-
-    layout = _as_lookup(
-        block_counts(queries, "query_block").join(block_counts(points, "point_block"), "cell")
-    )
+        points = points.sort_by([(name, "ascending") for name in NEIGHBOUR])
+        known, homes, pairs = _matrix(points), _visits(points)[1], []
+        for start in range(0, max(len(queries), 1), QUERIES_AT_A_TIME):
+            some = queries.slice(start, QUERIES_AT_A_TIME)
+            row, point, distance = _nearest_in_cells(_matrix(some), *_visits(some), known, homes, k)
+            left, right = some.select(BAR_KEY).take(row), points.select(NEIGHBOUR).take(point)
+            pairs.append(pa.table([*left.columns, *right.columns, distance], list(fields)))
+        return pa.concat_tables(pairs)
+
+    def block_counts(side: DataFrame, beam: int, name: str) -> DataFrame:
+        # An estimate will do, because the number of blocks has no effect on what is found.
+        share = min(SAMPLE_PER_BLOCK / BLOCK_ROWS, 1.0)
+        regions = _routed(side.sample(share, SEED), tree, beam).groupBy("region")
+        return regions.agg(F.ceil(F.count("*") / (share * BLOCK_ROWS)).alias(name))
+
+    counts = block_counts(queries, beam, "query_block")
+    layout = _as_lookup(counts.join(block_counts(points, 1, "point_block"), "region", "full"))
 
     def in_blocks(side: DataFrame, identity: Sequence[str], own: str, other: str) -> DataFrame:
         return (
-            side.join(layout, "cell")
+            side.drop("cell")
+            .join(layout, "region", "left")
+            .fillna(1, [own, other])
             .withColumn(own, F.pmod(F.xxhash64(*identity), F.col(own)))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         )
 
-    fields = [*queries.select(*kept).dtypes, *points.select(*labels).dtypes, ("distance", "double")]
+    fields = dict(queries.select(*BAR_KEY).dtypes + points.select(*NEIGHBOUR).dtypes)
+    fields["distance"] = "double"
     return apply_to_pairs(
-        in_blocks(queries, kept, "query_block", "point_block"),
-        in_blocks(points, labels, "point_block", "query_block"),
-        ["cell", "query_block", "point_block"],
+        in_blocks(_routed(queries, tree, beam), BAR_KEY, "query_block", "point_block"),
+        in_blocks(_routed(points, tree, 1), NEIGHBOUR, "point_block", "query_block"),
+        ["region", "query_block", "point_block"],
         search,
-        ", ".join(f"{name} {kind}" for name, kind in fields),
+        ", ".join(map(" ".join, fields.items())),
+        FITTING_TASKS_PER_CORE,
     )
 
 
-def _as_lookup(per_cell: DataFrame) -> DataFrame:
-    """Broadcast a table of cells if it has few rows; with many, a join by cell spreads well."""
-    per_cell = materialize(per_cell)
-    return per_cell.hint("broadcast" if per_cell.count() <= MAX_BROADCAST_CELLS else "shuffle_hash")
+def _nearest_in_cells(
+    x: np.ndarray, row: np.ndarray, cell: np.ndarray, points: np.ndarray, homes: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, point and distance of each row's ``k`` nearest points; ties go to the first point.
+
+    Each ``row`` of ``x``, in rising order, visits a ``cell``. ``homes`` are the points' cells.
+    """
+    turn = np.arange(len(row)) - np.searchsorted(row, row)
+    width = k * (turn.max(initial=0) + 1)
+    found, distances = np.full((len(x), width), len(points)), np.full((len(x), width), np.inf)
+    members = _positions(homes)
+    for visited, visits in _positions(cell).items():
+        if visited in members:
+            index, distance = nearest(x[row[visits]], points[members[visited]], k)
+            places = row[visits, None], k * turn[visits, None] + np.arange(index.shape[1])
+            found[places], distances[places] = members[visited][index], distance
+    best = np.lexsort((found, distances))[:, :k]
+    found, distances = (np.take_along_axis(values, best, 1) for values in (found, distances))
+    is_point = found < len(points)
+    return is_point.nonzero()[0], found[is_point], distances[is_point]
+
+
+def _positions(values: np.ndarray) -> dict[int, np.ndarray]:
+    order = values.argsort(kind="stable")
+    distinct, firsts = np.unique(values[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(order, firsts[1:])))
+
+
+def _as_lookup(per_key: DataFrame) -> DataFrame:
+    """Broadcast a table of keys if it has few rows; with many, a join by key spreads well."""
+    per_key = materialize(per_key)
+    return per_key.hint("broadcast" if per_key.count() <= MAX_BROADCAST_KEYS else "shuffle_hash")
+
+
+def _visits(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    cells = table["cells"].combine_chunks()
+    row = np.arange(len(cells)).repeat(cells.value_lengths().to_numpy())
+    return row, cells.flatten().to_numpy()
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
