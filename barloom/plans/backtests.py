@@ -6,6 +6,7 @@ from barloom.columns import BAR_KEY
 from barloom.operators import backtest, performance
 from barloom.operators.features import label_bars
 from barloom.plans.inputs import daily_bars, trade_signals
+from barloom.sources.sizing import spread_symbols
 
 # The sizes of move, in percent, that the sweep tries as buy and as sell threshold.
 SWEPT_MOVES = (0.5, 1.0, 2.0, 3.0)
@@ -74,5 +75,5 @@ def label_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelling rule's backtest for 16 pairs of buy and sell thresholds."""
-    changes = label_bars(daily_bars(spark, data_dir))
+    changes = label_bars(spread_symbols(daily_bars(spark, data_dir)))
     return backtest.sweep_thresholds(changes, [-move for move in SWEPT_MOVES], SWEPT_MOVES)
