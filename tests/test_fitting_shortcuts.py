@@ -32,7 +32,9 @@ def test_newton_trees(rows, l2):
     weights, targets = 2 * chance * (1 - chance), one_hot(y).T - chance
     data, growth = bin_features(x), Growth(6, l2=l2, min_weight=1.0)
     trees, leaves = NewtonTrees(data, 3, growth).grow(weights, targets)
-    assert_same_trees(trees, grow(data, weights, targets[None], growth))
+    expected = grow(data, weights, targets[None], growth)
+    assert_same_trees(trees, expected)
+    assert (trees.value == expected.value).all()
     assert (trees.value[leaves] == trees.answers(x)).all()
 
 
