@@ -29,7 +29,9 @@ BY_SYMBOL = r"hashpartitioning\(symbol#\d+, (?:target#\d+, )?(\d+)\)"
 
 
 @pytest.mark.parametrize("name", PER_SYMBOL)
-def test_every_shuffle_by_symbol_follows_the_size_of_the_files(spark, tmp_path, setting, capsys, name):
+def test_every_shuffle_by_symbol_follows_the_size_of_the_files(
+    spark, tmp_path, setting, capsys, name
+):
     data_dir = tmp_path / "100% odd+name"
     for symbol in "AB":
         folder = write_rows(data_dir, DAILY_BARS, bars(symbol, walk(60, 1)))
