@@ -14,6 +14,7 @@ from tests.made_up import LATER, bar, bars, day, walk, write_rows
 
 FROM_MODEL_ROWS = (
     "feature_quantile_bins",
+    "knn_signals",
 )
 
 
