@@ -16,6 +16,7 @@ FROM_MODEL_ROWS = (
     "feature_quantile_bins",
     "knn_signals",
     "decision_tree_signals",
+    "scaled_features",
 )
 
 
