@@ -17,6 +17,7 @@ FROM_MODEL_ROWS = (
     "knn_signals",
     "decision_tree_signals",
     "scaled_features",
+    "smote_balance",
 )
 
 
