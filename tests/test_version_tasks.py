@@ -19,6 +19,7 @@ FROM_MODEL_ROWS = (
     "scaled_features",
     "smote_balance",
     "scaler_statistics",
+    "adaboost_rounds",
 )
 
 
