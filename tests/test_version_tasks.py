@@ -20,6 +20,7 @@ FROM_MODEL_ROWS = (
     "smote_balance",
     "scaler_statistics",
     "adaboost_rounds",
+    "stratified_split",
 )
 
 
