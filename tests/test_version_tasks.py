@@ -22,6 +22,7 @@ FROM_MODEL_ROWS = (
     "adaboost_rounds",
     "stratified_split",
     "chronological_split",
+    "model_rows",
 )
 
 
