@@ -23,6 +23,7 @@ FROM_MODEL_ROWS = (
     "stratified_split",
     "chronological_split",
     "model_rows",
+    "class_balance",
 )
 
 
