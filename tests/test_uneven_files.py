@@ -11,7 +11,10 @@ from barloom.sources.sizing import SHARES_PER_VERSION_TASK, TASK_BYTES_SETTING
 from barloom.sources.tables import DAILY_BARS
 from tests.made_up import bar, bars, day, walk, write_rows
 
-FROM_MODEL_ROWS = ("knn_signals",)
+FROM_MODEL_ROWS = (
+    "knn_signals",
+    "decision_tree_signals",
+)
 TASK_BYTES = 10_000
 
 
