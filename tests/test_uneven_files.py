@@ -14,6 +14,7 @@ from tests.made_up import bar, bars, day, walk, write_rows
 FROM_MODEL_ROWS = (
     "knn_signals",
     "decision_tree_signals",
+    "scaled_features",
 )
 TASK_BYTES = 10_000
 
