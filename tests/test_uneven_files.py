@@ -15,6 +15,7 @@ FROM_MODEL_ROWS = (
     "knn_signals",
     "decision_tree_signals",
     "scaled_features",
+    "smote_balance",
 )
 TASK_BYTES = 10_000
 
