@@ -17,6 +17,7 @@ FROM_MODEL_ROWS = (
     "scaled_features",
     "smote_balance",
     "scaler_statistics",
+    "adaboost_rounds",
 )
 TASK_BYTES = 10_000
 
