@@ -18,6 +18,7 @@ FROM_MODEL_ROWS = (
     "smote_balance",
     "scaler_statistics",
     "adaboost_rounds",
+    "stratified_split",
 )
 TASK_BYTES = 10_000
 
