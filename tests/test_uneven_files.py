@@ -20,6 +20,7 @@ FROM_MODEL_ROWS = (
     "adaboost_rounds",
     "stratified_split",
     "chronological_split",
+    "model_rows",
 )
 TASK_BYTES = 10_000
 
