@@ -21,6 +21,7 @@ FROM_MODEL_ROWS = (
     "stratified_split",
     "chronological_split",
     "model_rows",
+    "class_balance",
 )
 TASK_BYTES = 10_000
 
