Search same_class_neighbours without reshuffling the scaled rows

Symptom: same_class_neighbours wrote and read 459 MB of shuffle for 0.05 GB of daily bars.
Evidence: 288 MB of that was a third shuffle, which moved all 24 scaled features by symbol and class although each symbol's rows were already in one task.
Fix: Search each symbol in the task that scaled it and separate its classes there, which needs neither that shuffle nor its sort. The number of tasks still follows the input's size.
Effect: at 1 GB of input CPU 2008 -> 1728 s, shuffle 4.72 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 258 -> 222 MB; at 6 GB of input CPU 10626 -> 9698 s, shuffle 28.80 -> 11.53 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 3.05 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2130 -> 1389 s, shuffle 4.72 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 258 -> 222 MB.

@@ -15,6 +15,7 @@ from barloom.functions.draws import uniform
 from barloom.functions.series import DAILY
 from barloom.learning.groups import apply_to_groups
 from barloom.learning.vectors import NEIGHBOURS, feature_matrix, nearest
+from barloom.sources.sizing import spread_symbols
 
 CLASS_KEY = ("symbol", "target")
 NEIGHBOUR_SCHEMA = (
@@ -28,7 +29,10 @@ BALANCED_SCHEMA = (
 
 
 def class_neighbours(training: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-    """Each row's ``k`` nearest other rows of its symbol and class; ties go to the earlier date."""
+    """Each row's ``k`` nearest other rows of its symbol and class; ties go to the earlier date.
+
+    Rows that ``spread_symbols`` has already divided into tasks are not shuffled again.
+    """
 
     def search(members: pa.Table) -> pa.Table:
         members = members.sort_by("bar_date")
@@ -43,8 +47,16 @@ def class_neighbours(training: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
             .append_column("distance", pa.array(distances.ravel()))
         )
 
-    members = training.select(*CLASS_KEY, "bar_date", *FEATURES)
-    return apply_to_groups(members, CLASS_KEY, search, NEIGHBOUR_SCHEMA)
+    # Grouping by class in Spark would add a sort of the wide rows to the task that scales them.
+    def search_classes(rows: pa.Table) -> pa.Table:
+        classes = rows["target"].unique()
+        class_no = pc.index_in(rows["target"], classes, skip_nulls=False)
+        return pa.concat_tables(
+            search(rows.filter(pc.equal(class_no, number))) for number in range(len(classes))
+        )
+
+    rows = spread_symbols(training.select(*CLASS_KEY, "bar_date", *FEATURES))
+    return apply_to_groups(rows, ["symbol"], search_classes, NEIGHBOUR_SCHEMA, in_place=True)
 
 
 def balance_classes(training: DataFrame, k: int = NEIGHBOURS, seed: int = SEED) -> DataFrame:

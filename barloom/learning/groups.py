@@ -18,8 +18,14 @@ def apply_to_groups(
     task: Callable[[pa.Table], pa.Table],
     schema: StructType | str,
     tasks_per_core: int = 1,
+    in_place: bool = False,
 ) -> DataFrame:
-    """Run ``task`` on the rows of each key."""
+    """Run ``task`` on the rows of each key.
+
+    ``in_place`` keeps the tasks that the rows are in, provided that they are partitioned by key.
+    """
+    if in_place:
+        return rows.groupBy(*keys).applyInArrow(task, schema)
     return _spread(rows, keys, _partitions(rows, tasks_per_core)).applyInArrow(task, schema)
 
 
